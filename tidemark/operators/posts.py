@@ -348,15 +348,16 @@ def upsert_accounts(accounts_with_fetch: DataFrame, stored: DataFrame | None = N
     return latest_per_key(rows, ACCOUNT_KEY, ["fetched_at", "fetch_id"])
 
 
-def lookup_posts(stored: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Stored posts whose (account_id, id) is in ``pairs``; pushed down as a filter."""
-    if not pairs:
-        return stored.limit(0).select("account_id", "id", "created_at", "content", "favourites_count")
-    cond = None
-    for acc, pid in pairs:
-        c = (F.col("account_id") == acc) & (F.col("id") == pid)
-        cond = c if cond is None else cond | c
-    return stored.filter(cond).select("account_id", "id", "created_at", "content", "favourites_count")
+def lookup_posts(stored: DataFrame, pairs) -> DataFrame:
+    """Stored posts whose (account_id, id) is among ``pairs`` (a list of string
+    pairs, or a DataFrame of account_id and id); a semi join, so any number of
+    keys works."""
+    if not isinstance(pairs, DataFrame):
+        pairs = stored.sparkSession.createDataFrame([tuple(p) for p in pairs],
+                                                    "account_id string, id string")
+    keys = broadcast_if_small(pairs.select("account_id", "id").distinct())
+    return stored.join(keys, ["account_id", "id"], "left_semi").select(
+        "account_id", "id", "created_at", "content", "favourites_count")
 
 
 def lookup_accounts(stored: DataFrame, ids: Sequence[str] = (), usernames: Sequence[str] = ()) -> DataFrame:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: dict[str, str] = {}
+
 # Settings every job expects: UTC times, adaptive execution (runtime join
 # selection, partition coalescing and skew splitting), and JSON duplicate keys
 # resolved as "last one wins", like the feeds' own decoders.
@@ -44,9 +48,32 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 
 
 def apply_required_conf(spark: SparkSession) -> None:
-    """Set the runtime-settable options on an existing session."""
+    """Set the runtime-settable options on an existing session and make the
+    package importable by the Python workers that run pandas functions."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application (``addPyFile``).
+
+    Installing the package on the cluster makes this unnecessary; it is kept so
+    that a plain session can run the pandas-backed operators.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tidemark-pkg-"), "tidemark.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED[app] = out
 
 
 def checkpoint_root(spark: SparkSession) -> str:
