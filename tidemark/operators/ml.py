@@ -14,10 +14,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tidemark.operators.ordered import number_rows
+from tidemark.operators.sizing import cut_lineage
 
 N_FEATURES = 5
 KEY = "product_id"
@@ -159,9 +159,9 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
     data = (rows.join(counts, keys)
             .select(*keys, *[F.col(features)[i].alias(f"x{i}") for i in range(N_FEATURES)],
                     F.col("label").cast("double").alias("y"), (c * weight).alias("cw"), "_n"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = cut_lineage(data)
     try:
-        key_rows = counts.select(*keys, "_n").collect()
+        key_rows = data.groupBy(*keys).agg(F.first("_n").alias("_n")).collect()
         state = {tuple(r[k] for k in keys): {"theta": np.zeros(N_FEATURES + 1), "n": r["_n"],
                                              "loss": math.inf, "step": None, "t": 1.0,
                                              "done": False}
@@ -178,12 +178,8 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
                 break
             trial = {k: (s["theta"] if s["step"] is None else s["base"] + s["t"] * s["step"])
                      for k, s in live.items()}
-            params = spark.createDataFrame(
-                [(*k, *map(float, th)) for k, th in trial.items()], param_schema)
-            if len(trial) <= MAX_BROADCAST_MODELS:
-                params = F.broadcast(params)
             sums = {tuple(r[k] for k in keys): r for r in
-                    _newton_sums(data.join(params, keys), keys).collect()}
+                    _newton_sums(_with_params(spark, data, keys, trial, param_schema), keys).collect()}
             for k, s in live.items():
                 r = sums[k]
                 th = trial[k]
@@ -213,6 +209,25 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
         data.unpersist()
 
 
+# Up to this many keys the parameters travel inside the query as a literal map.
+MAX_LITERAL_KEYS = 10_000
+
+
+def _with_params(spark, data: DataFrame, keys, trial: dict, param_schema) -> DataFrame:
+    """Attach each key's trial parameters (w0..w4, b) to its rows."""
+    if len(keys) == 1 and len(trial) <= MAX_LITERAL_KEYS:
+        pairs = []
+        for k, th in trial.items():
+            pairs += [F.lit(k[0]), F.array(*[F.lit(float(v)) for v in th])]
+        theta = F.element_at(F.create_map(*pairs), F.col(keys[0]))
+        return data.select("*", *[theta[i].alias(f"w{i}") for i in range(N_FEATURES)],
+                           theta[N_FEATURES].alias("b"))
+    params = spark.createDataFrame([(*k, *map(float, th)) for k, th in trial.items()], param_schema)
+    if len(trial) <= MAX_BROADCAST_MODELS:
+        params = F.broadcast(params)
+    return data.join(params, list(keys))
+
+
 def _model_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
     return T.StructType(list(rows.select(*keys).schema.fields) + [
         T.StructField("coefficients", T.ArrayType(T.DoubleType())),

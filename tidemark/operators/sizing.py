@@ -17,3 +17,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` so later jobs start from it rather than its whole plan.
+
+    Uses a reliable checkpoint in the session's shared checkpoint folder when one
+    is configured (it survives executor loss); otherwise the rows are persisted
+    in memory and on disk, and rebuilt from lineage if an executor is lost.
+    """
+    from pyspark import StorageLevel
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
