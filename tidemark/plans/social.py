@@ -57,6 +57,11 @@ def warehouse_rows(spark: SparkSession, root: str, accounts_dir: str | None = No
     return po.warehouse_posts(valid)
 
 
+def warehouse_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Author rows for the warehouse: 0/1 flags, empty text for nulls, integer ms."""
+    return po.warehouse_accounts(_valid(spark, root))
+
+
 def search_documents(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Index documents with text creation times; with ``index_dir`` written as JSON."""
     docs = po.search_documents(_flat(spark, root))
