@@ -94,20 +94,26 @@ def archive_rows(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quality_report(frames_with_source: DataFrame) -> DataFrame:
     """Per connection and outcome: distinct frames, redelivered copies and the
-    archive rows they produce.  Outcomes: unreadable, rejected, archived, no_ticks."""
+    archive rows they produce.  Outcomes: unreadable, rejected, archived, no_ticks.
+
+    Archive rows are counted from the validated events array (tickers of update
+    events of ticker-channel frames), so each frame is parsed once.
+    """
     per_frame = frames_with_source.groupBy("frame_id").agg(
         F.first("source").alias("source"), F.first("frame").alias("frame"),
         F.count(F.lit(1)).alias("_rows"))
     validated = validate_frames(per_frame, keep=("source", "_rows"))
-    tickers = (flatten_tickers(validated).groupBy("frame_id").agg(F.count(F.lit(1)).alias("_tickers")))
-    joined = validated.select("frame_id", "source", "_rows", "readable", "valid").join(
-        tickers, "frame_id", "left")
-    n = F.coalesce(F.col("_tickers"), F.lit(0))
+    updates = F.filter("events", lambda e: as_string(node(e, "$.type")) == "update")
+    rows_of = F.aggregate(updates, F.lit(0).cast("bigint"), lambda acc, e: acc + F.size(
+        F.try_variant_get(e, "$.tickers", "array<variant>")).cast("bigint"))
+    n = F.when(F.col("valid") & (F.col("channel") == "ticker"), rows_of).otherwise(F.lit(0).cast("bigint"))
     outcome = (F.when(~F.col("readable"), "unreadable").when(~F.col("valid"), "rejected")
-               .when(n > 0, "archived").otherwise("no_ticks"))
-    return (joined.withColumn("outcome", outcome).groupBy("source", "outcome")
+               .when(F.col("_tickers") > 0, "archived").otherwise("no_ticks"))
+    counted = evaluate_once(validated, F.col("source"), F.col("_rows"), F.col("readable"),
+                            F.col("valid"), n.alias("_tickers"))
+    return (counted.withColumn("outcome", outcome).groupBy("source", "outcome")
             .agg(F.count(F.lit(1)).alias("frames"), (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
-                 F.sum(n).alias("tickers")))
+                 F.sum("_tickers").alias("tickers")))
 
 
 def route_by_symbol(distinct_frames: DataFrame) -> DataFrame:

@@ -25,10 +25,24 @@ TABLE_COLUMNS = {
 
 
 def read_table(spark: SparkSession, root: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` from folder ``root``, projecting ``columns`` at the scan."""
+               columns: Sequence[str] | None = None, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from folder ``root``, projecting ``columns`` at the scan.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has cores
+    (a small table in one large row group) is spread round-robin, so the
+    parsing that follows uses every core.  Large tables already scan in many
+    splits and are left alone.
+    """
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def frames(spark: SparkSession, root: str, with_source: bool = False) -> DataFrame:
