@@ -97,21 +97,24 @@ def quality_report(frames_with_source: DataFrame) -> DataFrame:
     archive rows they produce.  Outcomes: unreadable, rejected, archived, no_ticks.
 
     Archive rows are counted from the validated events array (tickers of update
-    events of ticker-channel frames), so each frame is parsed once.
+    events of ticker-channel frames), so no frame is flattened.
     """
-    per_frame = frames_with_source.groupBy("frame_id").agg(
-        F.first("source").alias("source"), F.first("frame").alias("frame"),
-        F.count(F.lit(1)).alias("_rows"))
-    validated = validate_frames(per_frame, keep=("source", "_rows"))
+    validated = validate_frames(frames_with_source, keep=("source",))
     updates = F.filter("events", lambda e: as_string(node(e, "$.type")) == "update")
     rows_of = F.aggregate(updates, F.lit(0).cast("bigint"), lambda acc, e: acc + F.size(
         F.try_variant_get(e, "$.tickers", "array<variant>")).cast("bigint"))
     n = F.when(F.col("valid") & (F.col("channel") == "ticker"), rows_of).otherwise(F.lit(0).cast("bigint"))
     outcome = (F.when(~F.col("readable"), "unreadable").when(~F.col("valid"), "rejected")
                .when(F.col("_tickers") > 0, "archived").otherwise("no_ticks"))
-    counted = evaluate_once(validated, F.col("source"), F.col("_rows"), F.col("readable"),
+    counted = evaluate_once(validated, F.col("frame_id"), F.col("source"), F.col("readable"),
                             F.col("valid"), n.alias("_tickers"))
-    return (counted.withColumn("outcome", outcome).groupBy("source", "outcome")
+    # Copies of a frame are identical, so they are counted after validation, on
+    # the narrow per-frame results instead of shuffling the frame text.
+    per_frame = counted.groupBy("frame_id").agg(
+        F.first("source").alias("source"), F.first("readable").alias("readable"),
+        F.first("valid").alias("valid"), F.first("_tickers").alias("_tickers"),
+        F.count(F.lit(1)).alias("_rows"))
+    return (per_frame.withColumn("outcome", outcome).groupBy("source", "outcome")
             .agg(F.count(F.lit(1)).alias("frames"), (F.sum("_rows") - F.count(F.lit(1))).alias("copies"),
                  F.sum("_tickers").alias("tickers")))
 

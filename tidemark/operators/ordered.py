@@ -17,7 +17,7 @@ one task for a third of the data.  These helpers keep every task bounded:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -33,7 +33,8 @@ def _cols(names: str | Sequence[str]) -> list[str]:
 
 def number_rows(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str],
                 bucket: Column, name: str = "rn", dedupe: bool = False,
-                base: Column | None = None) -> DataFrame:
+                base: Column | None = None,
+                coarse: Callable[[Column], Column] | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``keys`` by ``order``.
 
     ``order`` must identify a row within its key (ties are numbered arbitrarily).
@@ -57,11 +58,22 @@ def number_rows(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[
     else:
         data = data.withColumn("_local", F.row_number().over(w))
     counts = data.groupBy(*keys, b).agg(F.max("_local").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy(b)
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))).drop("_n")
+    before = Window.unboundedPreceding
+    if coarse is None:
+        offsets = counts.withColumn(
+            "_offset",
+            F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy(b).rowsBetween(before, -1)),
+                       F.lit(0))).drop("_n")
+    else:
+        c = "_coarse"
+        counts = counts.withColumn(c, coarse(F.col(b)))
+        tops = counts.groupBy(*keys, c).agg(F.sum("_n").alias("_cn"))
+        tops = tops.withColumn("_coff", F.coalesce(F.sum("_cn").over(
+            Window.partitionBy(*keys).orderBy(c).rowsBetween(before, -1)), F.lit(0))).drop("_cn")
+        inner = counts.withColumn("_ioff", F.coalesce(F.sum("_n").over(
+            Window.partitionBy(*keys, c).orderBy(b).rowsBetween(before, -1)), F.lit(0)))
+        offsets = inner.join(tops, [*keys, c]).select(
+            *keys, b, (F.col("_coff") + F.col("_ioff")).alias("_offset"))
     out = data.join(offsets, on=[*keys, b], how="inner")
     number = F.col("_offset") + F.col("_local")
     if base is not None:

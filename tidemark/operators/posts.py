@@ -265,7 +265,7 @@ def rank_posts(distinct: DataFrame) -> DataFrame:
     bucket = F.struct((-F.coalesce(F.col("favourites_count"), F.lit(-1))).alias("f"),
                       F.col("window_end").alias("w"))
     ranked = number_rows(distinct.withColumn("_all", F.lit(0)), ["_all"], _rank_order(), bucket,
-                         name="position")
+                         name="position", coarse=lambda b: b["f"])
     return ranked.select("position", "window_end", "id", "content", "favourites_count")
 
 
