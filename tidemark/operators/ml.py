@@ -216,18 +216,30 @@ MAX_LITERAL_KEYS = 10_000
 def _with_params(spark, data: DataFrame, keys, trial: dict, param_schema) -> DataFrame:
     """Attach each key's trial parameters (w0..w4, b) to its rows."""
     if len(keys) == 1 and len(trial) <= MAX_LITERAL_KEYS:
-        pairs = []
-        for k, th in trial.items():
-            pairs += [F.lit(k[0]), F.array(*[F.lit(float(v)) for v in th])]
-        theta = F.element_at(F.create_map(*pairs), F.col(keys[0]))
-        return data.select("*", *[theta[i].alias(f"w{i}") for i in range(N_FEATURES)],
-                           theta[N_FEATURES].alias("b"))
+        entries = ", ".join(f"{_sql_literal(k[0])}, array({', '.join(_double_literal(v) for v in th)})"
+                            for k, th in trial.items())
+        theta = f"element_at(map({entries}), `{keys[0]}`)"
+        return data.selectExpr("*", *[f"{theta}[{i}] AS w{i}" for i in range(N_FEATURES)],
+                               f"{theta}[{N_FEATURES}] AS b")
     params = spark.createDataFrame([(*k, *map(float, th)) for k, th in trial.items()], param_schema)
     if len(trial) <= MAX_BROADCAST_MODELS:
         params = F.broadcast(params)
     return data.join(params, list(keys))
 
 
+def _double_literal(v) -> str:
+    v = float(v)
+    if not math.isfinite(v):
+        raise ArithmeticError("the logistic fit diverged (non-finite parameter)")
+    return f"{v!r}D"
+
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _model_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
     return T.StructType(list(rows.select(*keys).schema.fields) + [
         T.StructField("coefficients", T.ArrayType(T.DoubleType())),
@@ -236,22 +248,21 @@ def _model_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
 
 
 def _newton_sums(data: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: weighted loss, gradient and Hessian sums at the joined parameters."""
-    z = sum(F.col(f"x{i}") * F.col(f"w{i}") for i in range(N_FEATURES)) + F.col("b")
-    p = 1.0 / (1.0 + F.exp(-F.col("_z")))
-    s = 2.0 * F.col("y") - 1.0
-    # log(1 + exp(-s z)) computed stably.
-    softplus = F.greatest(-s * F.col("_z"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("_z"))))
-    d = data.withColumn("_z", z).withColumn("_p", p) \
-        .withColumn("_r", F.col("cw") * (F.col("_p") - F.col("y"))) \
-        .withColumn("_q", F.col("cw") * F.col("_p") * (1.0 - F.col("_p")))
-    aggs = [F.sum(F.col("cw") * softplus).alias("loss"), F.sum("_r").alias("gb"),
-            F.sum("_q").alias("hbb")]
-    aggs += [F.sum(F.col("_r") * F.col(f"x{i}")).alias(f"g{i}") for i in range(N_FEATURES)]
-    aggs += [F.sum(F.col("_q") * F.col(f"x{i}")).alias(f"hb{i}") for i in range(N_FEATURES)]
-    aggs += [F.sum(F.col("_q") * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"h{i}_{j}")
-             for i, j in _pairs()]
-    return d.groupBy(*keys).agg(*aggs)
+    """Per key: weighted loss, gradient and Hessian sums at the joined parameters.
+
+    Written as SQL expressions so the plan is built with a handful of calls.
+    """
+    z = " + ".join(f"x{i} * w{i}" for i in range(N_FEATURES)) + " + b"
+    d = data.selectExpr("*", f"{z} AS _z").selectExpr(
+        "*", "1.0 / (1.0 + exp(-_z)) AS _p",
+        # log(1 + exp(-s z)) with s = 2y - 1, computed stably
+        "greatest(-(2.0 * y - 1.0) * _z, 0.0) + log1p(exp(-abs(_z))) AS _sp")
+    d = d.selectExpr("*", "cw * (_p - y) AS _r", "cw * _p * (1.0 - _p) AS _q")
+    aggs = ["sum(cw * _sp) AS loss", "sum(_r) AS gb", "sum(_q) AS hbb"]
+    aggs += [f"sum(_r * x{i}) AS g{i}" for i in range(N_FEATURES)]
+    aggs += [f"sum(_q * x{i}) AS hb{i}" for i in range(N_FEATURES)]
+    aggs += [f"sum(_q * x{i} * x{j}) AS h{i}_{j}" for i, j in _pairs()]
+    return d.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
 # --------------------------------------------------------------------------- scoring & reports
