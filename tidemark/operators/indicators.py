@@ -212,15 +212,6 @@ def trading_signals(numbered: DataFrame, window: int = 20, num_std: float = 2.0,
                     F.struct("upper_band", "sma", "lower_band", "momentum").alias("metadata")))
 
 
-def signal_json(signals: DataFrame) -> DataFrame:
-    """Signals as JSON messages: timestamp as ISO text, metadata nested."""
-    return signals.select(
-        ORDER, KEY,
-        F.to_json(F.struct(KEY, "signal_type", "price",
-                           F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
-                           "confidence", "metadata")).alias("value"))
-
-
 # --------------------------------------------------------------------------- RSI messages
 
 RSI_OVERBOUGHT = 70.0

@@ -28,6 +28,12 @@ def resume_cursor(spark: SparkSession, root: str) -> DataFrame:
     return fh.resume_cursor(read_table(spark, root, "repo_commits", ["seq"]))
 
 
-def key_github_events(spark: SparkSession, root: str) -> DataFrame:
-    """Each landed code-hosting event keyed by its id."""
-    return ev.key_events(read_table(spark, root, "github_events", ["landing_id", "payload"]))
+def key_github_events(spark: SparkSession, root: str, publish_to: str | None = None,
+                      kafka_options: dict | None = None, topic: str = "github_events") -> DataFrame:
+    """Each landed code-hosting event keyed by its id; with ``publish_to`` (or
+    ``kafka_options``) sent gzip-compressed to the events topic."""
+    out = ev.key_events(read_table(spark, root, "github_events", ["landing_id", "payload"]))
+    if publish_to or kafka_options:
+        from tidemark.sources.topics import write_topic
+        write_topic(out.select("key", "value"), publish_to, topic, kafka_options, compression="gzip")
+    return out

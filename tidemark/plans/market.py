@@ -17,10 +17,17 @@ def _as_of(value: datetime | str | None):
     return None if value is None else F.lit(value).cast("timestamp")
 
 
-def moving_average_5s(spark: SparkSession, root: str) -> DataFrame:
-    """Per symbol, the mean price over 5-second windows sliding by 1 second."""
+def moving_average_5s(spark: SparkSession, root: str, publish_to: str | None = None,
+                      kafka_options: dict | None = None) -> DataFrame:
+    """Per symbol, the mean price over 5-second windows sliding by 1 second; with
+    ``publish_to`` (or ``kafka_options``) each result goes as compact JSON to its
+    symbol's ``-ma5s`` topic."""
     ticks = tk.distinct_frames(tk.any_ticks(frames(spark, root), require_ts=True))
-    return ind.moving_average(ticks)
+    out = ind.moving_average(ticks)
+    if publish_to or kafka_options:
+        from tidemark.sources.topics import moving_average_messages
+        publish(out, moving_average_messages, publish_to, kafka_options=kafka_options)
+    return out
 
 
 def replay_moving_average(spark: SparkSession, root: str) -> DataFrame:
@@ -34,19 +41,34 @@ def replay_moving_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_rsi(spark: SparkSession, root: str, symbols: Sequence[str] | None = None,
-               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per symbol, RSI over the last 101 arrived ticks, from the 101st tick on."""
+               chunk_rows: int = DEFAULT_CHUNK_ROWS, publish_to: str | None = None,
+               topic: str = "rsi") -> DataFrame:
+    """Per symbol, RSI over the last 101 arrived ticks, from the 101st tick on;
+    with ``publish_to`` each row goes as compact JSON to the RSI topic."""
     ticks = tk.any_ticks(frames(spark, root)).drop("ts")
     if symbols:
         ticks = ticks.filter(F.col("product_id").isin(list(symbols)))
-    return ind.rsi(ind.number_ticks(ticks), chunk_rows=chunk_rows)
+    out = ind.rsi(ind.number_ticks(ticks), chunk_rows=chunk_rows)
+    if publish_to:
+        from tidemark.sources.topics import rsi_messages as messages
+        publish(out, messages, publish_to, topic)
+    return out
 
 
 def rsi_messages(rsi: DataFrame) -> DataFrame:
-    """RSI rows as compact JSON messages for the RSI topic."""
+    """RSI rows as compact JSON messages for the RSI topic (frame_id kept)."""
     return rsi.select("frame_id", F.to_json(F.struct("product_id", "price", "rsi14")).alias("value"))
 
 
+def publish(df: DataFrame, messages, target: str | None = None, topic: str | None = None,
+            kafka_options: dict | None = None, compression: str | None = None) -> DataFrame:
+    """Write ``messages(df)`` to topics and return ``df`` (for jobs that both
+    publish and report their rows)."""
+    from tidemark.sources.topics import write_topic
+    write_topic(messages(df), target, topic, kafka_options, compression)
+    return df
+
+
 def _priced_channel_ticks(spark: SparkSession, root: str) -> DataFrame:
     t = tk.channel_ticks(frames(spark, root)).filter(F.col("price").isNotNull())
     return ind.number_ticks(t)
@@ -65,10 +87,16 @@ def momentum(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_ROW
 
 
 def trading_signals(spark: SparkSession, root: str, num_std: float = 2.0,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Bollinger-band buy signals confirmed by 4-tick momentum."""
-    return ind.trading_signals(_priced_channel_ticks(spark, root), num_std=num_std,
-                               chunk_rows=chunk_rows)
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS, publish_to: str | None = None,
+                    topic: str = "signals") -> DataFrame:
+    """Bollinger-band buy signals confirmed by 4-tick momentum; with
+    ``publish_to`` each signal goes as JSON to the signals topic."""
+    out = ind.trading_signals(_priced_channel_ticks(spark, root), num_std=num_std,
+                              chunk_rows=chunk_rows)
+    if publish_to:
+        from tidemark.sources.topics import signal_messages
+        publish(out, signal_messages, publish_to, topic)
+    return out
 
 
 def ohlc_candles(spark: SparkSession, root: str, as_of: datetime | str | None = None,

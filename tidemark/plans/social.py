@@ -24,18 +24,23 @@ def _flat(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame
 
 
 def normalize_posts(spark: SparkSession, root: str, as_of: datetime | str | None = None,
-                    quarantine_dir: str | None = None) -> DataFrame:
+                    quarantine_dir: str | None = None, publish_to: str | None = None,
+                    topic: str = "posts") -> DataFrame:
     """Validate every fetched status and encode the valid ones as normalized JSON.
 
     With ``quarantine_dir``, invalid rows (fetch_id, server, status) are written
-    there as Parquet.
+    there as Parquet; with ``publish_to`` valid statuses go to the posts topic.
     """
     landed = _landed(spark, root)
     norm = po.normalize(landed, None if as_of is None else F.lit(as_of).cast("timestamp"))
+    out = po.normalized_rows(norm)
     if quarantine_dir:
         rejects = norm.filter(~F.col("valid")).select("fetch_id").join(landed, "fetch_id")
         rejects.write.mode("append").parquet(quarantine_dir)
-    return po.normalized_rows(norm)
+    if publish_to:
+        from tidemark.sources.topics import write_topic
+        write_topic(out.filter("valid").select(F.col("id").alias("key"), "value"), publish_to, topic)
+    return out
 
 
 def project_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +100,15 @@ def recent_posts(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     return po.recent_posts(_valid(spark, root), n)
 
 
-def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Every fetched status from every server, unchanged, duplicates kept."""
-    return _landed(spark, root).select("fetch_id", "server", F.col("status").alias("value"))
+def merge_feeds(spark: SparkSession, root: str, publish_to: str | None = None,
+                topic: str = "posts") -> DataFrame:
+    """Every fetched status from every server, unchanged, duplicates kept; with
+    ``publish_to`` all go to one posts topic."""
+    out = _landed(spark, root).select("fetch_id", "server", F.col("status").alias("value"))
+    if publish_to:
+        from tidemark.sources.topics import write_topic
+        write_topic(out.select("value"), publish_to, topic)
+    return out
 
 
 def incremental_posts(spark: SparkSession, root: str, cursor_dir: str | None = None) -> DataFrame:

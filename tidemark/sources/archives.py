@@ -80,20 +80,3 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, id_col: str = "i
 def table_messages(rows: DataFrame, id_col: str = "id") -> DataFrame:
     """Rows of the relational archive as flat JSON messages without their id."""
     return flat_messages(rows.drop(id_col)).select("value")
-
-
-def write_topic(messages: DataFrame, target: str, topic: str | None = None,
-                kafka_options: dict | None = None) -> None:
-    """Send ``value`` (and ``key``, ``topic`` when present) to a topic.
-
-    With ``kafka_options`` (which must name ``kafka.bootstrap.servers``) the rows
-    go to Kafka; otherwise ``target`` is a folder holding one subfolder per topic.
-    """
-    out = messages if topic is None else messages.withColumn("topic", F.lit(topic))
-    if kafka_options:
-        w = out.select(*[c for c in ("key", "value", "topic") if c in out.columns]).write.format("kafka")
-        for k, v in kafka_options.items():
-            w = w.option(k, v)
-        w.save()
-    else:
-        out.write.mode("append").partitionBy("topic").parquet(target)
