@@ -353,8 +353,12 @@ def lookup_posts(stored: DataFrame, pairs) -> DataFrame:
     pairs, or a DataFrame of account_id and id); a semi join, so any number of
     keys works."""
     if not isinstance(pairs, DataFrame):
+        accounts = sorted({p[0] for p in pairs})
         pairs = stored.sparkSession.createDataFrame([tuple(p) for p in pairs],
                                                     "account_id string, id string")
+        # An IN filter on the partition key reaches the Parquet scan and skips
+        # row groups; the semi join then matches exact pairs.
+        stored = stored.filter(F.col("account_id").isin(accounts))
     keys = broadcast_if_small(pairs.select("account_id", "id").distinct())
     return stored.join(keys, ["account_id", "id"], "left_semi").select(
         "account_id", "id", "created_at", "content", "favourites_count")

@@ -32,63 +32,63 @@ SNAPSHOT_NUMBERS = ("price", "volume_24_h", "low_24_h", "high_24_h",
                     "price_percent_chg_24_h", "best_bid", "best_ask")
 
 
-def parse_frames(frames: DataFrame, snapshot_fields: bool = False,
-                 ticker_time: bool = False) -> DataFrame:
-    """Read the envelope fields every tick reader needs, parsing each frame once.
+def parse_frames(frames: DataFrame, fields: set[str]) -> DataFrame:
+    """Read the requested envelope fields, parsing each frame once.
 
-    Output: frame_id, received_at, is_json, channel, event_type, product_id,
-    price, env_ts (envelope timestamp or null), and optionally the snapshot
-    fields and ``ticker_ts`` (the ticker's own ``time``).
+    ``fields`` names what to compute, from: received_at, channel, event_type,
+    product_id, price, env_ts (envelope timestamp), ticker_ts (the ticker's own
+    ``time``) and the snapshot fields.  Only those are computed and carried, so
+    the scan reads ``received_at`` only when it is asked for.
     """
-    parsed = evaluate_once(frames, F.col("frame_id"), F.col("received_at"),
-                           json_object(F.col("frame")).alias("_v"))
-    parsed = evaluate_once(parsed, F.col("frame_id"), F.col("received_at"), F.col("_v"),
+    keep = [F.col("frame_id")] + ([F.col("received_at")] if "received_at" in fields else [])
+    names = ["frame_id"] + (["received_at"] if "received_at" in fields else [])
+    parsed = evaluate_once(frames, *keep, json_object(F.col("frame")).alias("_v"))
+    parsed = evaluate_once(parsed, *[F.col(n) for n in names], F.col("_v"),
                            node(F.col("_v"), FIRST_TICKER).alias("_t"))
-    t = F.col("_t")
-    cols = [
-        "frame_id", "received_at",
-        F.col("_v").isNotNull().alias("is_json"),
-        as_string(node(F.col("_v"), "$.channel")).alias("channel"),
-        as_string(node(F.col("_v"), "$.events[0].type")).alias("event_type"),
-        as_nonempty_string(node(t, "$.product_id")).alias("product_id"),
-        as_number(node(t, "$.price")).alias("price"),
-        iso_timestamp(as_string(node(F.col("_v"), "$.timestamp"))).alias("env_ts"),
-    ]
-    if snapshot_fields:
-        cols += [as_number(node(t, f"$.{k}")).alias(k) for k in SNAPSHOT_NUMBERS[1:]]
-        cols += [as_string(node(t, "$.low_52_w")).alias("low_52_w"),
-                 as_string(node(t, "$.high_52_w")).alias("high_52_w")]
-    if ticker_time:
-        cols.append(iso_timestamp(as_string(node(t, "$.time"))).alias("ticker_ts"))
-    return evaluate_once(parsed, *[F.col(c) if isinstance(c, str) else c for c in cols])
+    v, t = F.col("_v"), F.col("_t")
+    exprs = {
+        "channel": as_string(node(v, "$.channel")),
+        "event_type": as_string(node(v, "$.events[0].type")),
+        "product_id": as_nonempty_string(node(t, "$.product_id")),
+        "price": as_number(node(t, "$.price")),
+        "env_ts": iso_timestamp(as_string(node(v, "$.timestamp"))),
+        "ticker_ts": iso_timestamp(as_string(node(t, "$.time"))),
+        "low_52_w": as_string(node(t, "$.low_52_w")),
+        "high_52_w": as_string(node(t, "$.high_52_w")),
+    }
+    for k in SNAPSHOT_NUMBERS[1:]:
+        exprs[k] = as_number(node(t, f"$.{k}"))
+    cols = [F.col(n) for n in names] + [exprs[k].alias(k) for k in exprs if k in fields]
+    return evaluate_once(parsed, *cols)
 
 
 def any_ticks(frames: DataFrame, require_ts: bool = False) -> DataFrame:
-    """Priced ticks of any JSON frame: frame_id, product_id, price, ts.
-
-    ``ts`` is the envelope timestamp; with ``require_ts`` frames without a
-    readable one give no tick.  Copies of a frame_id are not removed here.
-    """
-    p = parse_frames(frames)
+    """Priced ticks of any JSON frame: frame_id, product_id, price, and ``ts`` (the
+    envelope timestamp) with ``require_ts``, which drops frames without one.
+    Copies of a frame_id are not removed here."""
+    fields = {"product_id", "price"} | ({"env_ts"} if require_ts else set())
+    p = parse_frames(frames, fields)
     cond = F.col("product_id").isNotNull() & F.col("price").isNotNull()
     if require_ts:
         cond = cond & F.col("env_ts").isNotNull()
-    return p.filter(cond).select("frame_id", "product_id", "price",
-                                 F.col("env_ts").alias("ts"))
+        return p.filter(cond).select("frame_id", "product_id", "price", F.col("env_ts").alias("ts"))
+    return p.filter(cond).select("frame_id", "product_id", "price")
 
 
-def channel_ticks(frames: DataFrame, snapshot_fields: bool = False) -> DataFrame:
+def channel_ticks(frames: DataFrame, snapshot_fields: bool = False, with_ts: bool = True) -> DataFrame:
     """Ticks of ticker-channel JSON objects, priced or not.
 
     ``ts`` is the envelope timestamp, or the arrival time when it is missing or
     unreadable.  Output: frame_id, product_id, price (nullable), ts, and the
     snapshot fields when asked.
     """
-    p = parse_frames(frames, snapshot_fields=snapshot_fields)
     extra = ([*SNAPSHOT_NUMBERS[1:], "low_52_w", "high_52_w"] if snapshot_fields else [])
+    fields = {"channel", "product_id", "price", *extra} | (
+        {"env_ts", "received_at"} if with_ts else set())
+    p = parse_frames(frames, fields)
+    ts = [F.coalesce("env_ts", "received_at").alias("ts")] if with_ts else []
     return (p.filter((F.col("channel") == "ticker") & F.col("product_id").isNotNull())
-            .select("frame_id", "product_id", "price",
-                    F.coalesce("env_ts", "received_at").alias("ts"), *extra))
+            .select("frame_id", "product_id", "price", *ts, *extra))
 
 
 def update_ticks(frames: DataFrame, ticker_time: bool = False) -> DataFrame:
@@ -97,7 +97,8 @@ def update_ticks(frames: DataFrame, ticker_time: bool = False) -> DataFrame:
     Output: frame_id, product_id, price, and with ``ticker_time`` the ticker's own
     time cut to whole seconds as ``ts_ms`` (ticks without one are dropped).
     """
-    p = parse_frames(frames, ticker_time=ticker_time)
+    fields = {"event_type", "product_id", "price"} | ({"ticker_ts"} if ticker_time else set())
+    p = parse_frames(frames, fields)
     cond = ((F.col("event_type") == "update") & F.col("product_id").isNotNull()
             & F.col("price").isNotNull())
     cols = ["frame_id", "product_id", "price"]

@@ -69,21 +69,21 @@ def publish(df: DataFrame, messages, target: str | None = None, topic: str | Non
     return df
 
 
-def _priced_channel_ticks(spark: SparkSession, root: str) -> DataFrame:
-    t = tk.channel_ticks(frames(spark, root)).filter(F.col("price").isNotNull())
+def _priced_channel_ticks(spark: SparkSession, root: str, with_ts: bool = True) -> DataFrame:
+    t = tk.channel_ticks(frames(spark, root), with_ts=with_ts).filter(F.col("price").isNotNull())
     return ind.number_ticks(t)
 
 
 def bollinger_bands(spark: SparkSession, root: str, num_std: float = 2.0,
                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per symbol and priced tick, 20-tick mean and population-deviation bands."""
-    return ind.bollinger_bands(_priced_channel_ticks(spark, root), num_std=num_std,
+    return ind.bollinger_bands(_priced_channel_ticks(spark, root, with_ts=False), num_std=num_std,
                                chunk_rows=chunk_rows)
 
 
 def momentum(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per symbol and priced tick, price minus the price four ticks earlier."""
-    return ind.momentum(_priced_channel_ticks(spark, root), chunk_rows=chunk_rows)
+    return ind.momentum(_priced_channel_ticks(spark, root, with_ts=False), chunk_rows=chunk_rows)
 
 
 def trading_signals(spark: SparkSession, root: str, num_std: float = 2.0,
@@ -108,7 +108,8 @@ def ohlc_candles(spark: SparkSession, root: str, as_of: datetime | str | None =
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The last arrived ticker of every symbol on the ticker channel."""
-    return ind.latest_snapshot(tk.channel_ticks(frames(spark, root), snapshot_fields=True))
+    return ind.latest_snapshot(tk.channel_ticks(frames(spark, root), snapshot_fields=True,
+                                                with_ts=False))
 
 
 def lookback_series(spark: SparkSession, root: str, as_of: datetime | str | None = None,

@@ -142,9 +142,16 @@ def upsert_posts(spark: SparkSession, root: str, table_dir: str | None = None) -
     return po.upsert_posts(rows).drop("fetched_at")
 
 
-def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The account table after merging every fetched status's author."""
+def upsert_accounts(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The account table after merging every fetched status's author.
+
+    With ``table_dir`` the merge goes into that stored table, as a new version."""
     rows = po.flat_accounts(_valid(spark, root), keep=["fetched_at", "fetch_id"])
+    if table_dir:
+        from tidemark.sources.versioned import VersionedTable
+        table = VersionedTable(spark, table_dir)
+        table.commit(po.upsert_accounts(rows, table.current()))
+        return table.current().drop("fetched_at")
     return po.upsert_accounts(rows).drop("fetched_at")
 
 

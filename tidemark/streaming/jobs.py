@@ -304,7 +304,7 @@ def run_latest_snapshot(spark: SparkSession, landing: str, table_dir: str, check
     table = VersionedTable(spark, table_dir)
 
     def each(batch: DataFrame, batch_id: int):
-        fresh = ind.latest_snapshot(tk.channel_ticks(batch, snapshot_fields=True))
+        fresh = ind.latest_snapshot(tk.channel_ticks(batch, snapshot_fields=True, with_ts=False))
         prev = table.current(before=batch_id)
         merged = fresh if prev is None else po.latest_per_key(prev.unionByName(fresh),
                                                               ["product_id"], ["frame_id"])
