@@ -142,12 +142,14 @@ def _pairs():
 
 
 def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str] = (KEY,),
-                 c: float = 1.0, tol: float = 1e-10, max_iter: int = 60) -> DataFrame:
+                 c: float = 1.0, tol: float = 1e-8, max_iter: int = 60) -> DataFrame:
     """Fit a class-balanced L2 logistic regression per key, distributed.
 
     Minimises ``0.5 |w|^2 + C sum_i weight_i log(1 + exp(-s_i (w.x_i + b)))`` with
     weight ``n / (2 n_label)`` and ``s`` = +1 for label 1, -1 for 0.  Keys with
     one label give no row.  Output: keys, coefficients, intercept, n_rows.
+    Newton steps converge quadratically, so stopping once a step is below
+    ``tol`` leaves an error of order ``tol**2``.
     """
     spark = rows.sparkSession
     keys = list(keys)

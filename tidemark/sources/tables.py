@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import table_path
+from tidemark.session import apply_required_conf, table_path
 
 # Columns each landed table provides.
 TABLE_COLUMNS = {
@@ -33,6 +33,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     parsing that follows uses every core.  Large tables already scan in many
     splits and are left alone.
     """
+    apply_required_conf(spark)
     df = spark.read.parquet(table_path(root, name))
     df = df.select(*columns) if columns else df
     return spread_small_scan(df) if spread else df
