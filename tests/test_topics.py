@@ -40,3 +40,19 @@ def test_jobs_publish(spark, sf001, workdir):
     norm = social.normalize_posts(spark, sf001, quarantine_dir=os.path.join(workdir, "q"), publish_to=target)
     assert topics.read_topic(spark, target, "posts").count() == norm.filter("valid").count()
     assert spark.read.parquet(os.path.join(workdir, "q")).count() == norm.filter("not valid").count()
+
+
+def test_topic_stream_and_json_table(spark, workdir):
+    from pyspark.sql import functions as F
+    target = os.path.join(workdir, "topics")
+    msgs = spark.createDataFrame([('{"a": 1, "b": "x"}',), ("not json",)], "value string")
+    topics.write_topic(msgs, target, "t1")
+    stream = topics.topic_stream(spark, "t1", target)
+    ck, out = os.path.join(workdir, "ck"), os.path.join(workdir, "out")
+    topics.stream_to_topic(stream.select("value"), ck, out, "t2")
+    copied = topics.read_topic(spark, out, "t2")
+    assert sorted(r.value for r in copied.collect()) == sorted(r.value for r in msgs.collect())
+    table = topics.json_topic_table(copied.withColumn("timestamp", F.current_timestamp()),
+                                    "a INT, b STRING", "t2_table")
+    assert sorted((r.a, r.b) for r in spark.sql("SELECT a, b FROM t2_table").collect()
+                  if r.a is not None) == [(1, "x")]

@@ -99,3 +99,71 @@ def relay(frames: DataFrame, target: str, progress_dir: str, topic: str = "ticke
                 topic, kafka_options)
     progress.commit(spark.createDataFrame([(int(top),)], "last_frame_id bigint"))
     return int(top)
+
+
+# --------------------------------------------------------------------------- streams
+
+def topic_stream(spark: SparkSession, topic: str, target: str | None = None,
+                 kafka_options: dict | None = None, starting: str = "earliest",
+                 max_per_trigger: int | None = None) -> DataFrame:
+    """Stream one topic as ``(key, value, topic, partition, offset, timestamp)``
+    with UTF-8 text values.
+
+    With ``kafka_options`` (``kafka.bootstrap.servers``, TLS settings such as
+    ``kafka.security.protocol``) it reads Kafka from ``starting`` offsets;
+    otherwise it reads the folder topic under ``target``.
+    """
+    if kafka_options:
+        r = (spark.readStream.format("kafka").option("subscribe", topic)
+             .option("startingOffsets", starting))
+        if max_per_trigger:
+            r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        for k, v in kafka_options.items():
+            r = r.option(k, v)
+        return r.load().select(F.col("key").cast("string"), F.col("value").cast("string"),
+                               "topic", "partition", "offset", "timestamp")
+    r = spark.readStream.schema("key STRING, value STRING")
+    if max_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_per_trigger))
+    return (r.parquet(f"{target.rstrip('/')}/topic={topic}")
+            .select("key", "value", F.lit(topic).alias("topic"),
+                    F.lit(0).alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+                    F.current_timestamp().alias("timestamp")))
+
+
+def json_topic_table(messages: DataFrame, schema: str, view: str | None = None) -> DataFrame:
+    """Expose a JSON topic as a typed table (``from_json`` with ``schema``), and as
+    SQL view ``view`` when given.  Text that is not JSON gives all-null fields."""
+    table = messages.select(F.from_json("value", schema).alias("_r"), "timestamp") \
+        .select("_r.*", F.col("timestamp").alias("_received_at"))
+    if view:
+        table.createOrReplaceTempView(view)
+    return table
+
+
+def stream_to_topic(messages: DataFrame, checkpoint: str, target: str | None = None,
+                    topic: str | None = None, kafka_options: dict | None = None,
+                    trigger: str | None = None):
+    """Continuously send a streaming ``value`` (``key``, ``topic``) column to topics,
+    at least once, resuming from ``checkpoint``."""
+    out = messages if topic is None else messages.withColumn("topic", F.lit(topic))
+    cols = [c for c in ("key", "value", "topic") if c in out.columns]
+    if kafka_options:
+        w = out.select(*cols).writeStream.format("kafka")
+        for k, v in kafka_options.items():
+            w = w.option(k, v)
+    else:
+        w = out.select(*cols).writeStream.format("parquet").option("path", target) \
+            .partitionBy("topic")
+    w = w.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
+    q = w.start()
+    if not trigger:
+        q.awaitTermination()
+    return q
+
+
+def console_sink(stream: DataFrame, rows: int = 20):
+    """Print each micro-batch (for watching a stream by hand)."""
+    return stream.writeStream.format("console").option("numRows", str(rows)) \
+        .option("truncate", "false").start()

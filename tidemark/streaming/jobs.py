@@ -363,3 +363,48 @@ def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_d
     stream = without_redeliveries(landing_stream(spark, landing, COMMITS_SCHEMA, max_files),
                                   "seq", "time")
     return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def run_archive_table(spark: SparkSession, landing: str, url: str, table: str,
+                      quarantine_dir: str, checkpoint: str, trigger: str | None = None,
+                      max_files: int | None = None, properties: dict | None = None):
+    """Insert validated ticker rows into a relational table over JDBC, 100 rows
+    per insert batch.
+
+    The table has the 18 archive columns, a surrogate ``id`` (frame_id * 10000 +
+    event * 100 + ticker, positive and distinct) and the ``batch_id`` that wrote
+    it.  A retried micro-batch first deletes the rows of its own batch_id, so a
+    restart never inserts a frame twice.
+    """
+    from tidemark.sources.archives import write_jdbc
+
+    def each(batch: DataFrame, batch_id: int):
+        validated = fr.validate_frames(batch.dropDuplicates(["frame_id"]), keep=("frame",)).persist()
+        rows = fr.flatten_tickers(validated).select(
+            (F.col("frame_id") * 10000 + F.col("_e") * 100 + F.col("_t")).alias("id"),
+            *fr.ARCHIVE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        _delete_batch(spark, url, table, batch_id, properties)
+        write_jdbc(rows, url, table, batch_size=100, properties=properties)
+        _write_batch(validated.filter(~F.col("valid")).select("frame_id", "frame"),
+                     quarantine_dir, batch_id)
+        validated.unpersist()
+    return _start(_frames(spark, landing, max_files).writeStream.foreachBatch(each), checkpoint, trigger)
+
+
+def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int,
+                  properties: dict | None) -> None:
+    """Remove rows an earlier attempt of this batch inserted (no-op for a new table)."""
+    jvm = spark._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        meta = conn.getMetaData().getTables(None, None, table.upper(), None)
+        if meta.next():
+            st = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
+            st.setLong(1, batch_id)
+            st.executeUpdate()
+            st.close()
+    finally:
+        conn.close()
