@@ -118,3 +118,32 @@ def has_key(text_obj: Column, key: str) -> Column:
     """True when a parsed JSON object has the top-level ``key`` (even if null)."""
     return F.coalesce(F.array_contains(F.json_object_keys(F.to_json(text_obj)), key),
                       F.lit(False))
+
+
+# --------------------------------------------------------------------------- SQL text forms
+#
+# The same readers as SQL text, for building wide projections with one call per
+# column (each Column operation above is a round trip to the JVM).
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_node(v: str, path: str) -> str:
+    return f"try_variant_get({v}, {_lit(path)}, 'variant')"
+
+
+def sql_string(n: str) -> str:
+    return f"(CASE WHEN schema_of_variant({n}) = 'STRING' THEN try_variant_get({n}, '$', 'string') END)"
+
+
+def sql_nonempty_string(n: str) -> str:
+    return f"nullif({sql_string(n)}, '')"
+
+
+def sql_number(n: str) -> str:
+    t = f"schema_of_variant({n})"
+    s = f"try_variant_get({n}, '$', 'string')"
+    kinds = ", ".join(f"'{k}'" for k in _NUMBER_TYPES)
+    return (f"(CASE WHEN {t} IN ({kinds}) OR {t} LIKE 'DECIMAL%' THEN try_variant_get({n}, '$', 'double') "
+            f"WHEN {t} = 'STRING' AND {s} RLIKE {_lit(NUMERIC_TEXT)} THEN try_cast({s} AS DOUBLE) END)")

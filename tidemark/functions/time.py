@@ -26,3 +26,9 @@ def epoch_millis(ts: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch, rounded down."""
     return F.unix_seconds(ts)
+
+
+def sql_iso_timestamp(text: str) -> str:
+    """:func:`iso_timestamp` as SQL text."""
+    pattern = ISO_DATETIME.replace("\\", "\\\\").replace("'", "\\'")
+    return f"(CASE WHEN {text} RLIKE '{pattern}' THEN try_cast({text} AS TIMESTAMP) END)"

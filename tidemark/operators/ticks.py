@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.json import (as_nonempty_string, as_number, as_string,
                                      evaluate_once, has_key, json_object, node)
-from tidemark.functions.time import iso_timestamp
+from tidemark.functions.json import sql_node, sql_nonempty_string, sql_number, sql_string
+from tidemark.functions.time import iso_timestamp, sql_iso_timestamp
 
 FIRST_TICKER = "$.events[0].tickers[0]"
 
@@ -45,20 +46,20 @@ def parse_frames(frames: DataFrame, fields: set[str]) -> DataFrame:
     parsed = evaluate_once(frames, *keep, json_object(F.col("frame")).alias("_v"))
     parsed = evaluate_once(parsed, *[F.col(n) for n in names], F.col("_v"),
                            node(F.col("_v"), FIRST_TICKER).alias("_t"))
-    v, t = F.col("_v"), F.col("_t")
+    v, t = "_v", "_t"
     exprs = {
-        "channel": as_string(node(v, "$.channel")),
-        "event_type": as_string(node(v, "$.events[0].type")),
-        "product_id": as_nonempty_string(node(t, "$.product_id")),
-        "price": as_number(node(t, "$.price")),
-        "env_ts": iso_timestamp(as_string(node(v, "$.timestamp"))),
-        "ticker_ts": iso_timestamp(as_string(node(t, "$.time"))),
-        "low_52_w": as_string(node(t, "$.low_52_w")),
-        "high_52_w": as_string(node(t, "$.high_52_w")),
+        "channel": sql_string(sql_node(v, "$.channel")),
+        "event_type": sql_string(sql_node(v, "$.events[0].type")),
+        "product_id": sql_nonempty_string(sql_node(t, "$.product_id")),
+        "price": sql_number(sql_node(t, "$.price")),
+        "env_ts": sql_iso_timestamp(sql_string(sql_node(v, "$.timestamp"))),
+        "ticker_ts": sql_iso_timestamp(sql_string(sql_node(t, "$.time"))),
+        "low_52_w": sql_string(sql_node(t, "$.low_52_w")),
+        "high_52_w": sql_string(sql_node(t, "$.high_52_w")),
     }
     for k in SNAPSHOT_NUMBERS[1:]:
-        exprs[k] = as_number(node(t, f"$.{k}"))
-    cols = [F.col(n) for n in names] + [exprs[k].alias(k) for k in exprs if k in fields]
+        exprs[k] = sql_number(sql_node(t, f"$.{k}"))
+    cols = [F.col(n) for n in names] + [F.expr(exprs[k]).alias(k) for k in exprs if k in fields]
     return evaluate_once(parsed, *cols)
 
 
