@@ -109,3 +109,11 @@ def test_incremental_cursor(spark):
     assert cur == {"https://hub.example": "20", "https://other.example": None}
     again, _ = po.incremental_posts(valid, new)
     assert again.count() == 0
+
+
+def test_nested_text_keeps_original_key_order(spark):
+    s = variant(media_attachments=[{"id": "1", "type": "image", "url": "u", "description": None}, "plain"],
+                card={"url": "c", "title": "t"})
+    post = po.flat_posts(po.valid_posts(po.normalize(landed(spark, [s])))).first()
+    assert post.media_attachments == ['{"id":"1","type":"image","url":"u","description":null}', '"plain"']
+    assert post.card == '{"url":"c","title":"t"}'

@@ -99,10 +99,13 @@ def normalize(landed: DataFrame, as_of: Column | None = None) -> DataFrame:
     """
     default_time = F.col("fetched_at") if as_of is None else as_of
     base = [F.col("fetch_id"), F.col("server"), F.col("fetched_at")]
-    parsed = evaluate_once(landed, *base, json_object(F.col("status")).alias("_v"))
-    parsed = evaluate_once(parsed, *base, F.col("_v"), node(F.col("_v"), "$.account").alias("_a"))
-    typed = evaluate_once(parsed, *base, F.col("_v").isNotNull().alias("_is_json"), F.col("_a"),
-                          *_typed_post(F.col("_v"), default_time))
+    raw = _raw_texts(landed)
+    raw_cols = [F.col(c) for c in raw.columns if c.startswith(("r_", "ra_"))]
+    parsed = evaluate_once(raw, *base, *raw_cols, json_object(F.col("status")).alias("_v"))
+    parsed = evaluate_once(parsed, *base, *raw_cols, F.col("_v"),
+                           node(F.col("_v"), "$.account").alias("_a"))
+    typed = evaluate_once(parsed, *base, *raw_cols, F.col("_v").isNotNull().alias("_is_json"),
+                          F.col("_a"), *_typed_post(F.col("_v"), default_time))
     keep = [c for c in typed.columns if c != "_a"]
     typed = evaluate_once(typed, *[F.col(c) for c in keep], *_typed_account(F.col("_a")))
 
@@ -139,7 +142,46 @@ def normalize(landed: DataFrame, as_of: Column | None = None) -> DataFrame:
     for r in required[1:]:
         valid = valid & r
     valid = F.coalesce(valid, F.lit(False))
-    return typed.select(*base, valid.alias("valid"), F.when(valid, post).alias("post"))
+    texts = F.struct(
+        *[_object_text(c(f"r_{k}"), c(f"p_{k}")).alias(k) for k in ("reblog", "card", "poll", "application")],
+        *[_element_texts(c(f"r_{k}"), c(f"p_{k}")).alias(k)
+          for k in ("emojis", "media_attachments", "mentions", "tags")],
+        *[_object_text(c(f"ra_{k}"), c(f"a_{k}")).alias(f"account_{k}") for k in ("source", "profile")],
+        *[_element_texts(c(f"ra_{k}"), c(f"a_{k}")).alias(f"account_{k}") for k in ("emojis", "fields")])
+    return typed.select(*base, valid.alias("valid"), F.when(valid, post).alias("post"),
+                        F.when(valid, texts).alias("texts"))
+
+
+_RAW_POST = ("reblog", "card", "poll", "application", "emojis", "media_attachments", "mentions",
+             "tags", "account")
+_RAW_ACCOUNT = ("source", "profile", "emojis", "fields")
+
+
+def _raw_texts(landed: DataFrame) -> DataFrame:
+    """Nested values of each status as their original JSON text (key order kept),
+    read in one pass per level with ``json_tuple``."""
+    keep = ["fetch_id", "server", "fetched_at", "status"]
+    top = landed.select(*keep, F.json_tuple("status", *_RAW_POST).alias(*[f"r_{k}" for k in _RAW_POST]))
+    acc = top.select(*keep, *[f"r_{k}" for k in _RAW_POST if k != "account"],
+                     F.json_tuple("r_account", *_RAW_ACCOUNT).alias(*[f"ra_{k}" for k in _RAW_ACCOUNT]))
+    arrays = {"r_emojis", "r_media_attachments", "r_mentions", "r_tags", "ra_emojis", "ra_fields"}
+    return acc.select(*keep, *[F.from_json(c, "array<string>").alias(c) if c in arrays else F.col(c)
+                               for c in acc.columns if c.startswith("r")])
+
+
+def _object_text(raw: Column, value: Column) -> Column:
+    """Compact JSON text of a nested value: the original text of an object or
+    array, JSON text of a scalar, null for JSON null or absent."""
+    return F.when(value.isNull(), F.lit(None).cast("string")) \
+        .when(raw.startswith("{") | raw.startswith("["), raw).otherwise(F.to_json(value))
+
+
+def _element_texts(raw: Column, value: Column) -> Column:
+    """Per element: original text of objects and arrays, JSON text of scalars."""
+    pairs = F.arrays_zip(raw.alias("r"), value.alias("v"))
+    return F.when(value.isNull(), F.lit(None).cast("array<string>")).otherwise(F.transform(
+        pairs, lambda e: F.when(e["r"].startswith("{") | e["r"].startswith("["), e["r"])
+        .otherwise(F.to_json(e["v"]))))
 
 
 def normalized_rows(normalized: DataFrame) -> DataFrame:
@@ -154,14 +196,6 @@ def valid_posts(normalized: DataFrame) -> DataFrame:
     return normalized.filter(F.col("valid"))
 
 
-def _json_list(c: Column) -> Column:
-    return F.transform(c, lambda x: F.to_json(x))
-
-
-def _json_text(c: Column) -> Column:
-    return F.when(c.isNotNull(), F.to_json(c))
-
-
 def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 27-column post table: author id and username lifted, creation time a
     UTC timestamp, nested objects and array elements as compact JSON text."""
@@ -170,10 +204,8 @@ def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "account_id": F.col(s + "account.id"), "username": F.col(s + "account.username"),
         "created_at": F.timestamp_seconds(F.col(s + "created_at")),
     }
-    for k in ("reblog", "card", "poll", "application"):
-        cols[k] = _json_text(F.col(s + k))
-    for k in ("emojis", "media_attachments", "mentions", "tags"):
-        cols[k] = _json_list(F.col(s + k))
+    for k in ("reblog", "card", "poll", "application", "emojis", "media_attachments", "mentions", "tags"):
+        cols[k] = F.col("texts." + k)
     out = [cols.get(k, F.col(s + k)).alias(k) for k in FLAT_POST_COLUMNS]
     return valid.select(*out, *keep)
 
@@ -181,9 +213,8 @@ def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def flat_accounts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 23-column account table, one row per valid status."""
     s = "post.account."
-    cols = {"created_at": F.timestamp_seconds(F.col(s + "created_at")),
-            "emojis": _json_list(F.col(s + "emojis")), "fields": _json_list(F.col(s + "fields")),
-            "source": _json_text(F.col(s + "source")), "profile": _json_text(F.col(s + "profile"))}
+    cols = {"created_at": F.timestamp_seconds(F.col(s + "created_at"))}
+    cols.update({k: F.col(f"texts.account_{k}") for k in ("emojis", "fields", "source", "profile")})
     return valid.select(*[cols.get(k, F.col(s + k)).alias(k) for k in ACCOUNT_FIELDS], *keep)
 
 
