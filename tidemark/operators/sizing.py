@@ -27,8 +27,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     in memory and on disk, and rebuilt from lineage if an executor is lost.
     """
     from pyspark import StorageLevel
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    from tidemark.session import checkpoint_root
+    try:
+        checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
+    except RuntimeError:
+        pass
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out

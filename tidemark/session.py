@@ -61,7 +61,11 @@ def ship_package(spark: SparkSession) -> None:
     Installing the package on the cluster makes this unnecessary; it is kept so
     that a plain session can run the pandas-backed operators.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext ship code themselves
+        return
+    app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
@@ -72,7 +76,7 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(out)
+    sc.addPyFile(out)
     _SHIPPED[app] = out
 
 
@@ -82,7 +86,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, state tables and lineage cuts live below it, so they
     survive the loss of any executor.  Raises when the session has none.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -40,10 +40,12 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no local SparkContext: leave the scan as planned
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def frames(spark: SparkSession, root: str, with_source: bool = False) -> DataFrame:
