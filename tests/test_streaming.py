@@ -44,3 +44,37 @@ def test_perceptron_stream_restart_equals_one_run(spark, workdir):
     a = sorted(spark.read.parquet(os.path.join(one, "out")).collect())
     b = sorted(spark.read.parquet(os.path.join(two, "out")).collect())
     assert a == b and len(a) > 200
+
+
+def test_ingest_posts_replay_leaves_tables_unchanged(spark, workdir):
+    from test_posts import STATUS, landed, variant
+    from tidemark.sources.versioned import VersionedTable
+    statuses = [STATUS, variant(id="102", favourites_count=7), variant(content=None),
+                variant(id="102", favourites_count=9)]
+    df = landed(spark, statuses)
+    landing = os.path.join(workdir, "landing")
+    dirs = [os.path.join(workdir, d) for d in ("posts", "accounts", "quarantine", "topic", "ck")]
+    append_landing(df, landing)
+    jobs.run_ingest_posts(spark, landing, *dirs)
+    posts, accounts = VersionedTable(spark, dirs[0]), VersionedTable(spark, dirs[1])
+    before = (sorted(posts.current().collect()), sorted(accounts.current().collect()))
+    append_landing(df.filter("fetch_id <= 2"), landing)   # a replay of part of the input
+    jobs.run_ingest_posts(spark, landing, *dirs)
+    after = (sorted(posts.current().collect()), sorted(accounts.current().collect()))
+    assert before == after
+    assert {r.id: r.favourites_count for r in after[0]} == {"101": 5, "102": 9}
+    assert jobs.read_output(spark, dirs[2]).count() == 1
+
+
+def test_moving_average_stream_drops_ticks_behind_watermark(spark, workdir):
+    first = [envelope(price="10", ts="2024-01-01T00:00:10Z"), envelope(price="20", ts="2024-01-01T00:01:00Z")]
+    late = [envelope(price="1000", ts="2024-01-01T00:00:10.5Z"), envelope(price="30", ts="2024-01-01T00:02:00Z")]
+    landing = os.path.join(workdir, "landing")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    append_landing(frames_df(spark, first), landing)
+    jobs.run_moving_average(spark, landing, out, ck)
+    append_landing(frames_df(spark, late, start=3), landing)
+    jobs.run_moving_average(spark, landing, out, ck)
+    got = spark.read.parquet(out).collect()
+    assert all(r.ma5s != 505.0 for r in got)            # the late tick never joined its windows
+    assert sorted({r.ma5s for r in got}) == [10.0, 20.0]  # windows close once the watermark passes
