@@ -1,7 +1,8 @@
 import pytest
 
 from sqlcheck import assert_same, duck
-from tidemark.plans import firehose, firehose_sql, learning, learning_sql, social, social_sql
+from tidemark.plans import (firehose, firehose_sql, frames, learning, learning_sql, market_sql, social,
+                            social_sql)
 
 JOBS = [
     (firehose, firehose_sql, "classify_repo_ops"), (firehose, firehose_sql, "created_posts"),
@@ -13,6 +14,8 @@ JOBS = [
     (social, social_sql, "top_posts"), (social, social_sql, "top_posts_per_window"),
     (social, social_sql, "recent_posts"), (social, social_sql, "merge_feeds"),
     (social, social_sql, "backfill_posts"), (social, social_sql, "incremental_posts"),
+    (social, social_sql, "warehouse_rows"),
+    (frames, market_sql, "relay_frames"), (frames, market_sql, "route_frames_by_symbol"),
 ]
 
 

@@ -222,3 +222,12 @@ win AS (
 SELECT product_id, window_end, round(avg(price), 6) AS ma5s, product_id || '-ma5s' AS topic
 FROM win GROUP BY product_id, window_end
 """
+
+RELAY_FRAMES_SQL = """
+SELECT DISTINCT frame_id, frame AS value FROM ticker_frames
+"""
+
+ROUTE_FRAMES_BY_SYMBOL_SQL = "WITH " + FRAMES_CTE + f"""
+SELECT frame_id, coalesce({_nonempty('j', T0 + '.product_id')}, 'unknown-ticker') AS topic, frame AS value
+FROM frames
+"""

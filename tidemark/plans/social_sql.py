@@ -33,10 +33,20 @@ def _time_ok(path: str) -> str:
 
 def _time(path: str) -> str:
     v = f"json_extract_string(s, '{path}')"
-    return (f"CASE WHEN coalesce(json_type(s, '{path}'), 'NULL') = 'NULL' THEN fetched_at "
+    return (f"CASE WHEN coalesce(json_type(s, '{path}'), 'NULL') = 'NULL' THEN date_trunc('second', fetched_at) "
             f"ELSE date_trunc('second', TRY_CAST({v} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END")
 
 
+def _flag(path: str) -> str:
+    return (f"CAST(CASE WHEN json_type(s, '{path}') = 'BOOLEAN' AND "
+            f"json_extract_string(s, '{path}') = 'true' THEN 1 ELSE 0 END AS TINYINT)")
+
+
+def _text(path: str) -> str:
+    return (f"coalesce(CASE WHEN json_type(s, '{path}') = 'VARCHAR' "
+            f"THEN json_extract_string(s, '{path}') END, '')")
+
+
 _CHECKS = " AND ".join(
     [_is(f"$.{k}", "VARCHAR") for k in ("id", "uri", "url", "content", "visibility")]
     + [_int_ok(f"$.{k}") for k in ("replies_count", "reblogs_count", "favourites_count")]
@@ -62,7 +72,14 @@ valid AS (
          {_time('$.created_at')} AS created_at,
          json_extract_string(s, '$.account.id') AS account_id,
          json_extract_string(s, '$.account.username') AS username,
-         json_extract_string(s, '$.account.display_name') AS display_name
+         json_extract_string(s, '$.account.display_name') AS display_name,
+         {_int('$.replies_count')} AS replies_count,
+         {_int('$.reblogs_count')} AS reblogs_count,
+         {_flag('$.sensitive')} AS sensitive, {_flag('$.reblogged')} AS reblogged,
+         {_flag('$.favourited')} AS favourited, {_flag('$.muted')} AS muted,
+         {_text('$.in_reply_to_id')} AS in_reply_to_id, {_text('$.spoiler_text')} AS spoiler_text,
+         {_text('$.language')} AS language,
+         json_extract_string(s, '$.visibility') AS visibility
   FROM landed WHERE s IS NOT NULL AND {_CHECKS}
 )"""
 
@@ -136,3 +153,10 @@ SELECT v.fetch_id, v.server, v.id
 FROM valid v LEFT JOIN poll_cursors c ON v.server = c.server
 WHERE c.last_id IS NULL OR TRY_CAST(v.id AS DECIMAL(38, 0)) > TRY_CAST(c.last_id AS DECIMAL(38, 0))
 """
+
+WAREHOUSE_ROWS_SQL = "WITH " + VALID_CTE + """
+SELECT id, account_id, username, content, CAST(epoch(created_at) AS BIGINT) * 1000 AS created_at_ms,
+       in_reply_to_id, replies_count, reblogs_count, favourites_count, sensitive, reblogged, favourited,
+       muted, spoiler_text, visibility, language
+FROM valid
+"""
