@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidemark.operators import ml
 from tidemark.streaming.jobs import perceptron_rows

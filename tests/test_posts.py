@@ -2,7 +2,6 @@ import copy
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from tidemark.operators import posts as po
 

@@ -31,12 +31,13 @@ def classify_repo_ops(commits: DataFrame) -> DataFrame:
     separate rows.  Output: seq, repo, uri, kind, action, cid, text, langs.
     """
     kinds = F.create_map(*[x for k, v in COLLECTION_KINDS.items() for x in (F.lit(k), F.lit(v))])
-    ops = (commits.dropDuplicates(["seq"])
-           .filter(F.col("blocks").isNotNull() & (F.size("blocks") > 0))
+    # Redelivered commits are identical, so copies are dropped after
+    # classification, on the narrow op rows, instead of shuffling whole commits.
+    ops = (commits.filter(F.col("blocks").isNotNull() & (F.size("blocks") > 0))
            .select("seq", "repo", "blocks", F.posexplode("ops").alias("_pos", "op")))
     collection = F.split_part(F.col("op.path"), F.lit("/"), F.lit(1))
     block = F.try_element_at(F.col("blocks"), F.col("op.cid"))
-    d = ops.select("seq", "repo", "op", collection.alias("collection"),
+    d = ops.select("seq", "_pos", "repo", "op", collection.alias("collection"),
                    F.when(F.col("op.cid").isNotNull(), block).alias("block"))
     created = ((F.col("op.action") == "create") & F.col("op.cid").isNotNull()
                & F.col("block").isNotNull() & (F.col("block.record_type") == F.col("collection")))
@@ -44,13 +45,14 @@ def classify_repo_ops(commits: DataFrame) -> DataFrame:
               .when(F.col("op.action") == "delete", F.lit("deleted")))
     is_post_create = created & (F.col("collection") == "app.bsky.feed.post")
     out = d.select(
-        "seq", "repo",
+        "seq", "_pos", "repo",
         F.concat(F.lit("at://"), F.col("repo"), F.lit("/"), F.col("op.path")).alias("uri"),
         F.element_at(kinds, F.col("collection")).alias("kind"), action.alias("action"),
         F.when(created, F.col("op.cid")).alias("cid"),
         F.when(is_post_create, F.col("block.text")).alias("text"),
         F.when(is_post_create, F.col("block.langs")).alias("langs"))
-    return out.filter(F.col("kind").isNotNull() & F.col("action").isNotNull())
+    return (out.filter(F.col("kind").isNotNull() & F.col("action").isNotNull())
+            .dropDuplicates(["seq", "_pos"]).drop("_pos"))
 
 
 def created_posts(classified: DataFrame) -> DataFrame:

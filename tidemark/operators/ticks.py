@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.json import (as_nonempty_string, as_number, as_string,
-                                     evaluate_once, has_key, json_object, node)
+                                     evaluate_once, json_object, node)
 from tidemark.functions.json import sql_node, sql_nonempty_string, sql_number, sql_string
 from tidemark.functions.time import iso_timestamp, sql_iso_timestamp
 
@@ -150,6 +150,3 @@ def distinct_frames(df: DataFrame) -> DataFrame:
     """Keep one row per frame_id (copies of a landed frame are identical)."""
     return df.dropDuplicates(["frame_id"])
 
-
-__all__ = ["parse_frames", "any_ticks", "channel_ticks", "update_ticks",
-           "normalized_ticks", "distinct_frames", "has_key"]
