@@ -59,7 +59,7 @@ def test_validation_rules(spark):
 
 
 def test_projections(spark):
-    valid = po.valid_posts(po.normalize(landed(spark, [STATUS])))
+    valid = po.valid_posts(po.normalize(landed(spark, [STATUS]), texts=True))
     post = po.flat_posts(valid).first()
     assert post.account_id == "9" and post.username == "alice"
     assert post.created_at == dt.datetime(2024, 3, 4, 0, 0, 10)
@@ -78,7 +78,7 @@ def test_windows_ranks_and_upserts(spark):
     c = variant(id="7", favourites_count=3)
     d = variant(id="7", favourites_count=3)          # exact copy
     renamed = variant(id="8", favourites_count=0, account__username="alice2")
-    flat = po.flat_posts(po.valid_posts(po.normalize(landed(spark, [a, b, c, d, renamed]))),
+    flat = po.flat_posts(po.valid_posts(po.normalize(landed(spark, [a, b, c, d, renamed]), texts=True)),
                          keep=["fetched_at", "fetch_id"])
     distinct = po.window_distinct_posts(flat)
     assert distinct.count() == 4
@@ -90,7 +90,7 @@ def test_windows_ranks_and_upserts(spark):
     posts = {r.id: r for r in po.upsert_posts(flat).collect()}
     assert posts["5"].favourites_count == 3 and posts["7"].fetch_id == 4
     accounts = po.upsert_accounts(po.flat_accounts(po.valid_posts(po.normalize(
-        landed(spark, [a, renamed]))), keep=["fetched_at", "fetch_id"])).collect()
+        landed(spark, [a, renamed]), texts=True)), keep=["fetched_at", "fetch_id"])).collect()
     assert sorted(r.username for r in accounts) == ["alice", "alice2"]
     looked = po.lookup_posts(po.upsert_posts(flat), [("9", "7"), ("0", "0")]).collect()
     assert [r.id for r in looked] == ["7"]
@@ -113,6 +113,6 @@ def test_incremental_cursor(spark):
 def test_nested_text_keeps_original_key_order(spark):
     s = variant(media_attachments=[{"id": "1", "type": "image", "url": "u", "description": None}, "plain"],
                 card={"url": "c", "title": "t"})
-    post = po.flat_posts(po.valid_posts(po.normalize(landed(spark, [s])))).first()
+    post = po.flat_posts(po.valid_posts(po.normalize(landed(spark, [s]), texts=True))).first()
     assert post.media_attachments == ['{"id":"1","type":"image","url":"u","description":null}', '"plain"']
     assert post.card == '{"url":"c","title":"t"}'

@@ -87,7 +87,7 @@ def _typed_account(a: Column) -> list[Column]:
     return cols
 
 
-def normalize(landed: DataFrame, as_of: Column | None = None) -> DataFrame:
+def normalize(landed: DataFrame, as_of: Column | None = None, texts: bool = False) -> DataFrame:
     """Validate statuses and build the normalized status struct.
 
     Output: fetch_id, server, fetched_at, valid, post (null when invalid).  A
@@ -95,11 +95,13 @@ def normalize(landed: DataFrame, as_of: Column | None = None) -> DataFrame:
     and visibility, integer counts, a boolean ``sensitive`` and an account object
     with its required strings, booleans, counts and arrays.  Missing creation
     times default to ``as_of`` (the fetch time when not given).  Each field is
-    read once, in stages, to keep the generated code small.
+    read once, in stages, to keep the generated code small.  With ``texts`` the
+    nested values are also kept as their original JSON text (``texts`` column),
+    which the flat post and account tables need.
     """
     default_time = F.col("fetched_at") if as_of is None else as_of
     base = [F.col("fetch_id"), F.col("server"), F.col("fetched_at")]
-    raw = _raw_texts(landed)
+    raw = _raw_texts(landed) if texts else landed
     raw_cols = [F.col(c) for c in raw.columns if c.startswith(("r_", "ra_"))]
     parsed = evaluate_once(raw, *base, *raw_cols, json_object(F.col("status")).alias("_v"))
     parsed = evaluate_once(parsed, *base, *raw_cols, F.col("_v"),
@@ -142,6 +144,8 @@ def normalize(landed: DataFrame, as_of: Column | None = None) -> DataFrame:
     for r in required[1:]:
         valid = valid & r
     valid = F.coalesce(valid, F.lit(False))
+    if not texts:
+        return typed.select(*base, valid.alias("valid"), F.when(valid, post).alias("post"))
     texts = F.struct(
         *[_object_text(c(f"r_{k}"), c(f"p_{k}")).alias(k) for k in ("reblog", "card", "poll", "application")],
         *[_element_texts(c(f"r_{k}"), c(f"p_{k}")).alias(k)
@@ -196,9 +200,23 @@ def valid_posts(normalized: DataFrame) -> DataFrame:
     return normalized.filter(F.col("valid"))
 
 
+def _need_texts(valid: DataFrame) -> None:
+    if "texts" not in valid.columns:
+        raise ValueError("the flat tables need normalize(..., texts=True)")
+
+
+def ranking_rows(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns windows and rankings use: id, content, favourites_count and
+    created_at (a UTC timestamp), plus ``keep``."""
+    return valid.select(F.col("post.id").alias("id"), F.col("post.content").alias("content"),
+                        F.col("post.favourites_count").alias("favourites_count"),
+                        F.timestamp_seconds(F.col("post.created_at")).alias("created_at"), *keep)
+
+
 def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 27-column post table: author id and username lifted, creation time a
     UTC timestamp, nested objects and array elements as compact JSON text."""
+    _need_texts(valid)
     s = "post."
     cols = {
         "account_id": F.col(s + "account.id"), "username": F.col(s + "account.username"),
@@ -212,6 +230,7 @@ def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def flat_accounts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 23-column account table, one row per valid status."""
+    _need_texts(valid)
     s = "post.account."
     cols = {"created_at": F.timestamp_seconds(F.col(s + "created_at"))}
     cols.update({k: F.col(f"texts.account_{k}") for k in ("emojis", "fields", "source", "profile")})

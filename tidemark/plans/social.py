@@ -15,12 +15,16 @@ def _landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_posts", ["fetch_id", "server", "fetched_at", "status"])
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return po.valid_posts(po.normalize(_landed(spark, root)))
+def _valid(spark: SparkSession, root: str, texts: bool = False) -> DataFrame:
+    return po.valid_posts(po.normalize(_landed(spark, root), texts=texts))
 
 
 def _flat(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
-    return po.flat_posts(_valid(spark, root), keep)
+    return po.flat_posts(_valid(spark, root, texts=True), keep)
+
+
+def _ranked(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    return po.ranking_rows(_valid(spark, root), keep)
 
 
 def normalize_posts(spark: SparkSession, root: str, as_of: datetime | str | None = None,
@@ -50,7 +54,7 @@ def project_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def project_accounts(spark: SparkSession, root: str) -> DataFrame:
     """The author of each valid status as a 23-column account row, no dedup."""
-    return po.flat_accounts(_valid(spark, root))
+    return po.flat_accounts(_valid(spark, root, texts=True))
 
 
 def warehouse_rows(spark: SparkSession, root: str, accounts_dir: str | None = None) -> DataFrame:
@@ -77,12 +81,12 @@ def search_documents(spark: SparkSession, root: str, index_dir: str | None = Non
 
 def window_distinct_posts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (id, content, favourites_count) per 30-second creation window."""
-    return po.window_distinct_posts(_flat(spark, root))
+    return po.window_distinct_posts(_ranked(spark, root))
 
 
 def top_posts_per_window(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten most favourited statuses per 30-second window, copies included."""
-    return po.top_posts_per_window(_flat(spark, root, keep=["fetch_id"]), n)
+    return po.top_posts_per_window(_ranked(spark, root, keep=["fetch_id"]), n)
 
 
 def rank_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +150,7 @@ def upsert_accounts(spark: SparkSession, root: str, table_dir: str | None = None
     """The account table after merging every fetched status's author.
 
     With ``table_dir`` the merge goes into that stored table, as a new version."""
-    rows = po.flat_accounts(_valid(spark, root), keep=["fetched_at", "fetch_id"])
+    rows = po.flat_accounts(_valid(spark, root, texts=True), keep=["fetched_at", "fetch_id"])
     if table_dir:
         from tidemark.sources.versioned import VersionedTable
         table = VersionedTable(spark, table_dir)

@@ -114,7 +114,7 @@ def run_top_posts(spark: SparkSession, landing: str, out_dir: str, checkpoint: s
     """Ten most favourited statuses per 30-second creation window, emitted as the
     watermark closes each window."""
     stream = landing_stream(spark, landing, POSTS_SCHEMA)
-    flat = po.flat_posts(po.valid_posts(po.normalize(stream)), keep=["fetch_id"]) \
+    flat = po.ranking_rows(po.valid_posts(po.normalize(stream)), keep=["fetch_id"]) \
         .withWatermark("created_at", delay)
     key = F.struct((-F.col("favourites_count")).alias("f"), F.col("id").try_cast("decimal(38,0)").alias("i"),
                    F.col("fetch_id").alias("k"), F.col("id").alias("id"),
@@ -320,7 +320,7 @@ def run_ingest_posts(spark: SparkSession, landing: str, posts_dir: str, accounts
     posts, accounts = VersionedTable(spark, posts_dir), VersionedTable(spark, accounts_dir)
 
     def each(batch: DataFrame, batch_id: int):
-        norm = po.normalize(batch).persist()
+        norm = po.normalize(batch, texts=True).persist()
         _write_batch(norm.filter(~F.col("valid")).select("fetch_id").join(batch, "fetch_id"),
                      quarantine_dir, batch_id)
         _write_batch(po.normalized_rows(norm).filter("valid").select("fetch_id", "server", "value"),
@@ -341,7 +341,7 @@ def run_materialize_posts(spark: SparkSession, landing: str, out_dir: str, check
                           trigger: str | None = None, max_files: int | None = None):
     """Append each micro-batch's flattened posts, sorted by creation time."""
     def each(batch: DataFrame, batch_id: int):
-        flat = po.flat_posts(po.valid_posts(po.normalize(batch)))
+        flat = po.flat_posts(po.valid_posts(po.normalize(batch, texts=True)))
         _write_batch(flat.repartitionByRange("created_at"), out_dir, batch_id,
                      sort_by=[F.col("created_at")])
     stream = landing_stream(spark, landing, POSTS_SCHEMA, max_files)
