@@ -41,8 +41,14 @@ def number_rows(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[
     ``bucket`` must never decrease along ``order`` within a key, for example
     ``floor(frame_id / 2**22)``; each (key, bucket) group is one task, so choose
     it to keep groups bounded.  With ``dedupe``, rows equal in (keys, order) are
-    copies: one is kept and numbered.  ``base`` (a column) is added to every
-    number, to continue a numbering from an earlier run.
+    copies: one is kept and numbered (``order`` must then be column names).
+    ``base`` (a column) is added to every number, to continue a numbering from
+    an earlier run.
+
+    ``coarse`` maps the bucket column to a coarser, still monotone bucket (for
+    example the first field of a struct bucket).  Bucket offsets are then summed
+    in two levels, over coarse buckets and within each one, so no task sums the
+    whole bucket table even when a key (a global ranking) has very many buckets.
     """
     keys, order = _cols(keys), _cols(order)
     b = "_bucket"
