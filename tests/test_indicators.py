@@ -67,3 +67,12 @@ def test_threshold_labels_resort_by_time(spark):
     # sorted by time: 101, 102, 103, 104, 100, 104.01
     assert [round(x, 6) for x in out[0].features] == [1.0, 1.0, 1.0, -4.0, 4.01]
     assert out[0].label == 1 and out[0].ts_ms == 6000
+
+
+def test_threshold_labels_next_move(spark):
+    rows = [(i + 1, "A", p, i) for i, p in enumerate([10.0, 11.0, 12.0, 13.0, 14.0, 15.0, 14.0, 14.5])]
+    df = spark.createDataFrame(rows, "frame_id bigint, product_id string, price double, t int") \
+        .withColumn("ts_ms", F.col("t").cast("bigint") * 1000)
+    out = sorted(fe.threshold_labels(ind.number_ticks(df), horizon=1).collect())
+    assert [(r.frame_id, r.label) for r in out] == [(6, -1), (7, 1)]
+    assert len(fe.threshold_labels(ind.number_ticks(df)).collect()) == 3

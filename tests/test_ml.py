@@ -78,3 +78,13 @@ def test_retrain_block_skips_small_or_single_label():
     res = ml.train_block(100 + np.cumsum(rng.normal(size=1055)))
     assert res["train_rows"] + res["test_rows"] == 1000
     assert 0 <= res["accuracy"] <= 1 and "weighted avg" in res["report"]
+
+
+def test_chronological_split_takes_latest_rows(spark):
+    df, _, y, key = _rows(spark)
+    out = ml.chronological_split(df).collect()
+    for k in ("A", "B"):
+        for lab in (0, 1):
+            ids = sorted(r.frame_id for r in out if r.product_id == k and r.label == lab)
+            test = sorted(r.frame_id for r in out if r.product_id == k and r.label == lab and r.is_test)
+            assert test == ids[len(ids) - len(test):] and abs(len(test) - round(0.2 * len(ids))) <= 1

@@ -52,22 +52,31 @@ def next_tick_labels(numbered: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS)
 
 
 def threshold_labels(numbered: DataFrame, threshold: float = MOVE_THRESHOLD,
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS, horizon: int = 0) -> DataFrame:
     """Perceptron rows: the arriving tick and the five before it, re-sorted by
     (ts_ms, frame_id), give five differences and a label of +1 when the last
     relative move exceeds ``threshold`` (0 when the base price is 0), else -1.
 
-    The label repeats the sign of the last feature, as in the feed's original
-    job.  Input: numbered ticks with ``ts_ms``.  Output: frame_id, product_id,
-    features, label, price, ts_ms (of the last sorted tick), rn.
+    By default (``horizon=0``) the label repeats the sign of the last feature,
+    as in the feed's original job, so it leaks into the features.  With
+    ``horizon=1`` it is the move from the last sorted price to the next arriving
+    tick's price, and a symbol's last tick gives no row.  Input: numbered ticks
+    with ``ts_ms``.  Output: frame_id, product_id, features, label, price, ts_ms
+    (of the last sorted tick), rn.
     """
-    halo = with_halo(numbered, before=N_FEATURES, chunk_rows=chunk_rows)
+    halo = with_halo(numbered, before=N_FEATURES, after=horizon, chunk_rows=chunk_rows)
     w = chunk_window(KEY).rowsBetween(-N_FEATURES, 0)
     out = halo.withColumn("_win", F.array_sort(F.collect_list(
         F.struct("ts_ms", ORDER, "price")).over(w)))
+    if horizon:
+        out = out.withColumn("_next", F.lead("price", horizon).over(chunk_window(KEY)))
     out = own_rows(out).filter(F.col("rn") > N_FEATURES)
     p = [F.col("_win")[i]["price"] for i in range(N_FEATURES + 1)]
-    ratio = F.when(p[4] == 0, F.lit(0.0)).otherwise((p[5] - p[4]) / p[4])
+    if horizon:
+        out = out.filter(F.col("_next").isNotNull())
+        ratio = F.when(p[5] == 0, F.lit(0.0)).otherwise((F.col("_next") - p[5]) / p[5])
+    else:
+        ratio = F.when(p[4] == 0, F.lit(0.0)).otherwise((p[5] - p[4]) / p[4])
     return out.select(
         ORDER, KEY, F.array(*[p[i + 1] - p[i] for i in range(N_FEATURES)]).alias("features"),
         F.when(ratio > threshold, 1).otherwise(-1).alias("label"),

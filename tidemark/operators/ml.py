@@ -56,6 +56,20 @@ def stratified_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42
             .drop("_h", "_rank", "_n_test"))
 
 
+def chronological_split(rows: DataFrame, test_fraction: float = 0.2, keys: Sequence[str] = (KEY,),
+                        order_col: str = "frame_id", bucket_ids: int = 1 << 22) -> DataFrame:
+    """Mark ``is_test`` on the latest round(test_fraction * c) rows of each
+    (key, label) group by arrival, so overlapping feature windows of the test
+    part never precede training rows."""
+    ranked = number_rows(rows, [*keys, "label"], order_col,
+                         F.floor(F.col(order_col) / bucket_ids), name="_rank")
+    sizes = rows.groupBy(*keys, "label").agg(
+        F.count(F.lit(1)).alias("_n"), F.round(F.count(F.lit(1)) * test_fraction).alias("_n_test"))
+    return (ranked.join(sizes, [*keys, "label"])
+            .withColumn("is_test", F.col("_rank") > F.col("_n") - F.col("_n_test"))
+            .drop("_rank", "_n", "_n_test"))
+
+
 # --------------------------------------------------------------------------- scaling
 
 def feature_stats(rows: DataFrame, keys: Sequence[str] = (KEY,), fit: Column | None = None,

@@ -30,10 +30,22 @@ def next_tick_labels(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_C
     return fe.next_tick_labels(update_ticks(spark, root), chunk_rows).drop("rn")
 
 
-def threshold_labels(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Perceptron rows: re-sorted last-six differences and a +1/-1 move label."""
-    return fe.threshold_labels(update_ticks(spark, root, ticker_time=True), chunk_rows=chunk_rows) \
-        .drop("rn")
+def threshold_labels(spark: SparkSession, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                     horizon: int = 0) -> DataFrame:
+    """Perceptron rows: re-sorted last-six differences and a +1/-1 move label
+    (the latest move, or with ``horizon=1`` the next one)."""
+    return fe.threshold_labels(update_ticks(spark, root, ticker_time=True), chunk_rows=chunk_rows,
+                               horizon=horizon).drop("rn")
+
+
+def chronological_split(spark: SparkSession, root: str, test_fraction: float = 0.2) -> DataFrame:
+    """Per symbol and label, the latest 20% of next-tick rows as the test part."""
+    return stratified_split(spark, root, test_fraction, chronological=True)
+
+
+def next_move_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Perceptron rows labelled by the next arriving move instead of the latest."""
+    return threshold_labels(spark, root, horizon=1)
 
 
 def training_sample(spark: SparkSession, root: str, symbol: str | None = None,
@@ -51,11 +63,14 @@ def label_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str, test_fraction: float = 0.2,
-                     seed: int = 42) -> DataFrame:
-    """Per symbol, an 80/20 train/test split of the next-tick rows keeping label shares."""
+                     seed: int = 42, chronological: bool = False) -> DataFrame:
+    """Per symbol, an 80/20 train/test split of the next-tick rows keeping label
+    shares: seeded pseudo-random by default, or the latest rows with
+    ``chronological``."""
     rows = next_tick_labels(spark, root)
-    return ml.stratified_split(rows, test_fraction, seed).select(
-        "frame_id", "product_id", "label", "is_test")
+    split = (ml.chronological_split(rows, test_fraction) if chronological
+             else ml.stratified_split(rows, test_fraction, seed))
+    return split.select("frame_id", "product_id", "label", "is_test")
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:

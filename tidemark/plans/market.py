@@ -55,6 +55,13 @@ def symbol_rsi(spark: SparkSession, root: str, symbols: Sequence[str] | None = N
     return out
 
 
+def rsi_with_latest_move(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, RSI over the last 101 ticks with all 100 moves counted (the
+    newest included), from the 101st tick on."""
+    ticks = tk.any_ticks(frames(spark, root))
+    return ind.rsi(ind.number_ticks(ticks), include_latest=True)
+
+
 def rsi_messages(rsi: DataFrame) -> DataFrame:
     """RSI rows as compact JSON messages for the RSI topic (frame_id kept)."""
     return rsi.select("frame_id", F.to_json(F.struct("product_id", "price", "rsi14")).alias("value"))
