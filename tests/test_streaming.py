@@ -78,3 +78,14 @@ def test_moving_average_stream_drops_ticks_behind_watermark(spark, workdir):
     got = spark.read.parquet(out).collect()
     assert all(r.ma5s != 505.0 for r in got)            # the late tick never joined its windows
     assert sorted({r.ma5s for r in got}) == [10.0, 20.0]  # windows close once the watermark passes
+
+
+def test_state_versions_are_bounded(spark, workdir):
+    from tidemark.sources.versioned import VersionedTable
+    t = VersionedTable(spark, os.path.join(workdir, "t"), keep=2)
+    for i in range(5):
+        t.commit(spark.createDataFrame([(i,)], "x int"), version=i)
+    assert t.versions() == [3, 4] and t.current().first().x == 4
+    other = VersionedTable(spark, os.path.join(workdir, "t"), keep=1)
+    other.commit(spark.createDataFrame([(9,)], "x int"), version=9)
+    assert t.versions() == [3, 4, 9]   # versions from another writer are left alone

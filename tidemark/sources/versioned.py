@@ -16,9 +16,15 @@ _PREFIX = "v="
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """``keep`` bounds how many versions made by this object stay on disk: after
+    each commit, older versions it wrote itself are removed (versions written by
+    other runs are never touched)."""
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._made: list[int] = []
 
     def _fs(self):
         jvm = self.spark._jvm
@@ -61,4 +67,15 @@ class VersionedTable:
             version = 0 if cur is None else cur + 1
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("overwrite").parquet(self.version_path(version))
+        if version not in self._made:
+            self._made.append(version)
+        if self.keep:
+            self._expire()
         return version
+
+    def _expire(self) -> None:
+        """Remove versions this object wrote, beyond the newest ``keep``."""
+        fs, jvm = self._fs()
+        while len(self._made) > self.keep:
+            old = self._made.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(old)), True)

@@ -24,6 +24,11 @@ from tidemark.streaming.landing import (COMMITS_SCHEMA, FRAMES_SCHEMA, POSTS_SCH
                                         landing_stream, without_redeliveries)
 
 
+# State versions a running stream keeps: the latest, plus one to fall back on
+# while a retried batch rewrites its own version.
+STATE_VERSIONS = 2
+
+
 def _start(writer, checkpoint: str, trigger: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
@@ -140,7 +145,7 @@ def run_tail_job(spark: SparkSession, landing: str, out_dir: str, state_dir: str
     batch operator) on stored tail plus new ticks, keeps the rows of new ticks,
     and stores the new tail as the state version of that batch.
     """
-    state = VersionedTable(spark, state_dir)
+    state = VersionedTable(spark, state_dir, keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
         prev = state.current(before=batch_id)
@@ -202,8 +207,8 @@ def run_windowed_retrain(spark: SparkSession, landing: str, out_dir: str, state_
     State: the ticks of each symbol's incomplete block (``pending``) and each
     symbol's tick count (``counts``), both versioned by batch id.
     """
-    pending = VersionedTable(spark, os.path.join(state_dir, "pending"))
-    counts = VersionedTable(spark, os.path.join(state_dir, "counts"))
+    pending = VersionedTable(spark, os.path.join(state_dir, "pending"), keep=STATE_VERSIONS)
+    counts = VersionedTable(spark, os.path.join(state_dir, "counts"), keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
         held, seen = pending.current(before=batch_id), counts.current(before=batch_id)
@@ -301,7 +306,7 @@ def run_perceptron(spark: SparkSession, landing: str, out_dir: str, checkpoint:
 def run_latest_snapshot(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
                         trigger: str | None = None, max_files: int | None = None):
     """Keep the latest ticker per symbol as a table updated every micro-batch."""
-    table = VersionedTable(spark, table_dir)
+    table = VersionedTable(spark, table_dir, keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
         fresh = ind.latest_snapshot(tk.channel_ticks(batch, snapshot_fields=True, with_ts=False))
@@ -317,7 +322,8 @@ def run_ingest_posts(spark: SparkSession, landing: str, posts_dir: str, accounts
                      trigger: str | None = None, max_files: int | None = None):
     """Validate fetched statuses, quarantine rejects, publish normalized statuses,
     and upsert the post and account tables per micro-batch."""
-    posts, accounts = VersionedTable(spark, posts_dir), VersionedTable(spark, accounts_dir)
+    posts = VersionedTable(spark, posts_dir, keep=STATE_VERSIONS)
+    accounts = VersionedTable(spark, accounts_dir, keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
         norm = po.normalize(batch, texts=True).persist()
@@ -352,7 +358,7 @@ def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_d
                        checkpoint: str, trigger: str | None = None, max_files: int | None = None):
     """Created posts from decoded commits to the posts topic, storing the resume
     cursor (latest seq divisible by 20) after every micro-batch."""
-    cursors = VersionedTable(spark, cursor_dir)
+    cursors = VersionedTable(spark, cursor_dir, keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
         _write_batch(fh.created_posts(fh.classify_repo_ops(batch)), out_dir, batch_id)
