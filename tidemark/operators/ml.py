@@ -177,11 +177,11 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
                     F.col("label").cast("double").alias("y"), (c * weight).alias("cw"), "_n"))
     data = cut_lineage(data)
     try:
-        key_rows = data.groupBy(*keys).agg(F.first("_n").alias("_n")).collect()
-        state = {tuple(r[k] for k in keys): {"theta": np.zeros(N_FEATURES + 1), "n": r["_n"],
-                                             "loss": math.inf, "step": None, "t": 1.0,
-                                             "done": False}
-                 for r in key_rows}
+        # The first pass, at all-zero parameters, also finds the keys and counts.
+        zero = data.selectExpr("*", *[f"0.0D AS w{i}" for i in range(N_FEATURES)], "0.0D AS b")
+        first = {tuple(r[k] for k in keys): r for r in _newton_sums(zero, keys).collect()}
+        state = {k: {"theta": np.zeros(N_FEATURES + 1), "n": r["_n"], "loss": math.inf,
+                     "step": None, "t": 1.0, "done": False} for k, r in first.items()}
         if not state:
             return spark.createDataFrame([], _model_schema(rows, keys))
         key_schema = rows.select(*keys).schema
@@ -194,8 +194,11 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
                 break
             trial = {k: (s["theta"] if s["step"] is None else s["base"] + s["t"] * s["step"])
                      for k, s in live.items()}
-            sums = {tuple(r[k] for k in keys): r for r in
-                    _newton_sums(_with_params(spark, data, keys, trial, param_schema), keys).collect()}
+            if first is not None:
+                sums, first = first, None
+            else:
+                sums = {tuple(r[k] for k in keys): r for r in _newton_sums(
+                    _with_params(spark, data, keys, trial, param_schema), keys).collect()}
             for k, s in live.items():
                 r = sums[k]
                 th = trial[k]
@@ -274,7 +277,7 @@ def _newton_sums(data: DataFrame, keys: Sequence[str]) -> DataFrame:
         # log(1 + exp(-s z)) with s = 2y - 1, computed stably
         "greatest(-(2.0 * y - 1.0) * _z, 0.0) + log1p(exp(-abs(_z))) AS _sp")
     d = d.selectExpr("*", "cw * (_p - y) AS _r", "cw * _p * (1.0 - _p) AS _q")
-    aggs = ["sum(cw * _sp) AS loss", "sum(_r) AS gb", "sum(_q) AS hbb"]
+    aggs = ["sum(cw * _sp) AS loss", "sum(_r) AS gb", "sum(_q) AS hbb", "max(_n) AS _n"]
     aggs += [f"sum(_r * x{i}) AS g{i}" for i in range(N_FEATURES)]
     aggs += [f"sum(_q * x{i}) AS hb{i}" for i in range(N_FEATURES)]
     aggs += [f"sum(_q * x{i} * x{j}) AS h{i}_{j}" for i, j in _pairs()]
