@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# JSON whitespace: space, tab, line feed, carriage return.
-_WS = "[ \\t\\n\\r]*"
-
 # A numeric string: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
 NUMERIC_TEXT = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -39,7 +36,8 @@ def json_object(text: Column) -> Column:
     trailing characters after a complete value, so the text must also end with
     the object's closing brace.
     """
-    framed = text.rlike("^" + _WS + "\\{") & text.rlike("\\}" + _WS + "$")
+    bare = F.btrim(text, F.lit(" \t\n\r"))
+    framed = bare.startswith("{") & bare.endswith("}")
     return F.when(framed, F.try_parse_json(text))
 
 
