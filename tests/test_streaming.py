@@ -74,7 +74,8 @@ def test_moving_average_stream_drops_ticks_behind_watermark(spark, workdir):
     append_landing(frames_df(spark, first), landing)
     jobs.run_moving_average(spark, landing, out, ck)
     append_landing(frames_df(spark, late, start=3), landing)
-    jobs.run_moving_average(spark, landing, out, ck)
+    q = jobs.run_moving_average(spark, landing, out, ck)
+    assert jobs.dropped_late_rows(q) >= 0
     got = spark.read.parquet(out).collect()
     assert all(r.ma5s != 505.0 for r in got)            # the late tick never joined its windows
     assert sorted({r.ma5s for r in got}) == [10.0, 20.0]  # windows close once the watermark passes

@@ -56,3 +56,10 @@ def test_topic_stream_and_json_table(spark, workdir):
                                     "a INT, b STRING", "t2_table")
     assert sorted((r.a, r.b) for r in spark.sql("SELECT a, b FROM t2_table").collect()
                   if r.a is not None) == [(1, "x")]
+
+
+def test_score_messages_format(spark):
+    df = spark.createDataFrame([("A", 3000.456, "UP", 0.61234, 0.38766)],
+                               "product_id string, price double, prediction string, prob_up double, prob_not_up double")
+    msg = json.loads(topics.score_messages(df).first().value)
+    assert msg["text"] == "A 3000.46 -> UP (up 0.612, not up 0.388)"

@@ -167,3 +167,12 @@ def console_sink(stream: DataFrame, rows: int = 20):
     """Print each micro-batch (for watching a stream by hand)."""
     return stream.writeStream.format("console").option("numRows", str(rows)) \
         .option("truncate", "false").start()
+
+
+def score_messages(scored: DataFrame) -> DataFrame:
+    """Scores as JSON plus a readable line: price to 2 decimals, probabilities to 3."""
+    text = F.format_string("%s %.2f -> %s (up %.3f, not up %.3f)", "product_id", "price",
+                           "prediction", "prob_up", "prob_not_up")
+    return scored.select(F.col("product_id").alias("key"), compact_json(
+        scored, ["product_id", "price", "prediction", "prob_up", "prob_not_up", text.alias("text")])
+        .alias("value"))

@@ -414,3 +414,10 @@ def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int,
             st.close()
     finally:
         conn.close()
+
+
+def dropped_late_rows(query) -> int:
+    """Rows the query's stateful operators dropped as late (behind the watermark)
+    in its last micro-batch; 0 when it has none."""
+    progress = query.lastProgress or {}
+    return sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
