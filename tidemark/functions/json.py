@@ -145,3 +145,39 @@ def sql_number(n: str) -> str:
     kinds = ", ".join(f"'{k}'" for k in _NUMBER_TYPES)
     return (f"(CASE WHEN {t} IN ({kinds}) OR {t} LIKE 'DECIMAL%' THEN try_variant_get({n}, '$', 'double') "
             f"WHEN {t} = 'STRING' AND {s} RLIKE {_lit(NUMERIC_TEXT)} THEN try_cast({s} AS DOUBLE) END)")
+
+
+def sql_integer(n: str) -> str:
+    t = f"schema_of_variant({n})"
+    d = f"try_variant_get({n}, '$', 'double')"
+    s = f"try_variant_get({n}, '$', 'string')"
+    kinds = ", ".join(f"'{k}'" for k in _NUMBER_TYPES)
+    return (f"(CASE WHEN {t} = 'BIGINT' THEN try_variant_get({n}, '$', 'bigint') "
+            f"WHEN ({t} IN ({kinds}) OR {t} LIKE 'DECIMAL%') AND {d} = floor({d}) THEN try_cast({d} AS BIGINT) "
+            f"WHEN {t} = 'STRING' AND {s} RLIKE {_lit(DIGIT_TEXT)} THEN try_cast({s} AS BIGINT) END)")
+
+
+def sql_boolean(n: str) -> str:
+    return f"(CASE WHEN schema_of_variant({n}) = 'BOOLEAN' THEN try_variant_get({n}, '$', 'boolean') END)"
+
+
+def sql_is_object(n: str) -> str:
+    return f"coalesce(schema_of_variant({n}) LIKE 'OBJECT%', false)"
+
+
+def sql_is_array(n: str) -> str:
+    return f"coalesce(schema_of_variant({n}) LIKE 'ARRAY%', false)"
+
+
+def sql_is_null_or_absent(n: str) -> str:
+    return f"({n} IS NULL OR coalesce(is_variant_null({n}), false))"
+
+
+def sql_object(n: str) -> str:
+    """A nested value kept as VARIANT; JSON null becomes SQL null."""
+    return f"(CASE WHEN NOT {sql_is_null_or_absent(n)} THEN {n} END)"
+
+
+def sql_array(n: str) -> str:
+    """An array of VARIANT elements; anything else is null."""
+    return f"(CASE WHEN {sql_is_array(n)} THEN try_variant_get({n}, '$', 'array<variant>') END)"

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.functions.json import (as_boolean, as_integer, as_string, evaluate_once, is_array,
-                                     is_null_or_absent, is_object, json_object, node)
-from tidemark.functions.time import iso_timestamp
+from tidemark.functions.json import (evaluate_once, json_object, node, sql_array, sql_boolean,
+                                     sql_integer, sql_is_null_or_absent, sql_is_object, sql_node,
+                                     sql_object, sql_string)
+from tidemark.functions.time import sql_iso_timestamp
 from tidemark.operators.ordered import number_rows
 from tidemark.operators.sizing import broadcast_if_small
 
@@ -44,47 +45,37 @@ _POST_STRINGS = ("id", "uri", "url", "content", "visibility")
 _POST_COUNTS = ("replies_count", "reblogs_count", "favourites_count")
 
 
-def _obj(n: Column) -> Column:
-    """A nested object kept as VARIANT; JSON null becomes SQL null."""
-    return F.when(~is_null_or_absent(n), n)
-
-
-def _arr(n: Column) -> Column:
-    """An array of VARIANT elements; anything else is null."""
-    return F.when(is_array(n), F.try_variant_get(n, "$", "array<variant>"))
-
-
-def _typed_post(v: Column, default_time: Column) -> list[Column]:
+def _typed_post(v: str) -> list[Column]:
     def p(k):
-        return node(v, f"$.{k}")
-    created = p("created_at")
-    cols = [as_string(p(k)).alias(f"p_{k}") for k in
+        return sql_node(v, f"$.{k}")
+    cols = [f"{sql_string(p(k))} AS p_{k}" for k in
             ("id", "uri", "url", "in_reply_to_id", "in_reply_to_account_id", "content",
              "spoiler_text", "visibility", "language")]
-    cols += [as_integer(p(k)).cast("int").alias(f"p_{k}") for k in _POST_COUNTS]
-    cols += [as_boolean(p(k)).alias(f"p_{k}") for k in ("reblogged", "favourited", "muted", "sensitive")]
-    cols += [_arr(p(k)).alias(f"p_{k}") for k in ("emojis", "media_attachments", "mentions", "tags")]
-    cols += [_obj(p(k)).alias(f"p_{k}") for k in ("reblog", "card", "poll", "application")]
-    cols += [is_null_or_absent(created).alias("p_created_missing"),
-             iso_timestamp(as_string(created)).alias("p_created_ts")]
-    return cols
+    cols += [f"CAST({sql_integer(p(k))} AS INT) AS p_{k}" for k in _POST_COUNTS]
+    cols += [f"{sql_boolean(p(k))} AS p_{k}" for k in ("reblogged", "favourited", "muted", "sensitive")]
+    cols += [f"{sql_array(p(k))} AS p_{k}" for k in ("emojis", "media_attachments", "mentions", "tags")]
+    cols += [f"{sql_object(p(k))} AS p_{k}" for k in ("reblog", "card", "poll", "application")]
+    created = p("created_at")
+    cols += [f"{sql_is_null_or_absent(created)} AS p_created_missing",
+             f"{sql_iso_timestamp(sql_string(created))} AS p_created_ts"]
+    return [F.expr(c) for c in cols]
 
 
-def _typed_account(a: Column) -> list[Column]:
+def _typed_account(a: str) -> list[Column]:
     def q(k):
-        return node(a, f"$.{k}")
-    created = q("created_at")
-    cols = [is_object(a).alias("a_is_object")]
-    cols += [as_string(q(k)).alias(f"a_{k}") for k in
+        return sql_node(a, f"$.{k}")
+    cols = [f"{sql_is_object(a)} AS a_is_object"]
+    cols += [f"{sql_string(q(k))} AS a_{k}" for k in
              ("id", "username", "acct", "display_name", "note", "url", "avatar", "avatar_static",
               "header", "header_static", "last_status_at")]
-    cols += [as_integer(q(k)).cast("int").alias(f"a_{k}") for k in _ACCOUNT_COUNTS]
-    cols += [as_boolean(q(k)).alias(f"a_{k}") for k in ("locked", "bot", "discoverable", "group")]
-    cols += [_arr(q(k)).alias(f"a_{k}") for k in ("emojis", "fields")]
-    cols += [_obj(q(k)).alias(f"a_{k}") for k in ("source", "profile")]
-    cols += [is_null_or_absent(created).alias("a_created_missing"),
-             iso_timestamp(as_string(created)).alias("a_created_ts")]
-    return cols
+    cols += [f"CAST({sql_integer(q(k))} AS INT) AS a_{k}" for k in _ACCOUNT_COUNTS]
+    cols += [f"{sql_boolean(q(k))} AS a_{k}" for k in ("locked", "bot", "discoverable", "group")]
+    cols += [f"{sql_array(q(k))} AS a_{k}" for k in ("emojis", "fields")]
+    cols += [f"{sql_object(q(k))} AS a_{k}" for k in ("source", "profile")]
+    created = q("created_at")
+    cols += [f"{sql_is_null_or_absent(created)} AS a_created_missing",
+             f"{sql_iso_timestamp(sql_string(created))} AS a_created_ts"]
+    return [F.expr(c) for c in cols]
 
 
 def normalize(landed: DataFrame, as_of: Column | None = None, texts: bool = False) -> DataFrame:
@@ -107,9 +98,9 @@ def normalize(landed: DataFrame, as_of: Column | None = None, texts: bool = Fals
     parsed = evaluate_once(parsed, *base, *raw_cols, F.col("_v"),
                            node(F.col("_v"), "$.account").alias("_a"))
     typed = evaluate_once(parsed, *base, *raw_cols, F.col("_v").isNotNull().alias("_is_json"),
-                          F.col("_a"), *_typed_post(F.col("_v"), default_time))
+                          F.col("_a"), *_typed_post("_v"))
     keep = [c for c in typed.columns if c != "_a"]
-    typed = evaluate_once(typed, *[F.col(c) for c in keep], *_typed_account(F.col("_a")))
+    typed = evaluate_once(typed, *[F.col(c) for c in keep], *_typed_account("_a"))
 
     def c(name):
         return F.col(name)
