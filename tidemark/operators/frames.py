@@ -3,10 +3,11 @@ flat archive rows, routing by symbol, epoch enrichment and quality counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from tidemark.functions.json import (as_integer, as_nonempty_string, as_number, as_string,
-                                     evaluate_once, is_array, json_object, json_type, node)
+from tidemark.functions.json import (as_nonempty_string, as_string, evaluate_once, json_object,
+                                     node, sql_integer, sql_is_array, sql_node, sql_number,
+                                     sql_string)
 from tidemark.functions.time import iso_timestamp
 
 # Ticker numbers every archived ticker must carry, and optional ones.
@@ -24,23 +25,20 @@ ARCHIVE_COLUMNS = ("type", "product_id", "price", "volume_24_h", "low_24_h", "hi
 UNKNOWN_TOPIC = "unknown-ticker"
 
 
-def _is_str(n: Column) -> Column:
-    return F.coalesce(json_type(n) == "STRING", F.lit(False))
+def _is_str(n: str) -> str:
+    return f"coalesce(schema_of_variant({n}) = 'STRING', false)"
 
 
-def _ticker_ok(t: Column) -> Column:
-    ok = F.lit(True)
-    for k in REQUIRED_STRINGS:
-        ok = ok & _is_str(node(t, f"$.{k}"))
-    for k in REQUIRED_NUMBERS:
-        ok = ok & as_number(node(t, f"$.{k}")).isNotNull()
-    return ok
+def _ticker_ok(t: str) -> str:
+    checks = [_is_str(sql_node(t, f"$.{k}")) for k in REQUIRED_STRINGS]
+    checks += [f"{sql_number(sql_node(t, f'$.{k}'))} IS NOT NULL" for k in REQUIRED_NUMBERS]
+    return " AND ".join(checks)
 
 
-def _event_ok(e: Column) -> Column:
-    tickers = F.try_variant_get(e, "$.tickers", "array<variant>")
-    return (_is_str(node(e, "$.type")) & is_array(node(e, "$.tickers"))
-            & F.coalesce(F.forall(tickers, _ticker_ok), F.lit(False)))
+def _event_ok(e: str) -> str:
+    tickers = f"try_variant_get({e}, '$.tickers', 'array<variant>')"
+    return (f"{_is_str(sql_node(e, '$.type'))} AND {sql_is_array(sql_node(e, '$.tickers'))} "
+            f"AND coalesce(forall({tickers}, t -> {_ticker_ok('t')}), false)")
 
 
 def validate_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -51,16 +49,16 @@ def validate_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     base = [F.col("frame_id"), *[F.col(k) for k in keep]]
     parsed = evaluate_once(frames, *base, json_object(F.col("frame")).alias("_v"))
-    v = F.col("_v")
-    events = F.try_variant_get(v, "$.events", "array<variant>")
-    valid = (v.isNotNull() & _is_str(node(v, "$.channel")) & _is_str(node(v, "$.timestamp"))
-             & is_array(node(v, "$.events")) & F.coalesce(F.forall(events, _event_ok), F.lit(False)))
-    return evaluate_once(parsed, *base, v.isNotNull().alias("readable"),
-                         F.coalesce(valid, F.lit(False)).alias("valid"),
-                         as_string(node(v, "$.channel")).alias("channel"),
-                         F.when(valid, events).alias("events"),
-                         as_string(node(v, "$.timestamp")).alias("parent_timestamp"),
-                         as_integer(node(v, "$.sequence_num")).alias("parent_sequence_num"))
+    events = "try_variant_get(_v, '$.events', 'array<variant>')"
+    valid = (f"coalesce(_v IS NOT NULL AND {_is_str(sql_node('_v', '$.channel'))} "
+             f"AND {_is_str(sql_node('_v', '$.timestamp'))} AND {sql_is_array(sql_node('_v', '$.events'))} "
+             f"AND coalesce(forall({events}, e -> {_event_ok('e')}), false), false)")
+    return evaluate_once(parsed, *base, F.col("_v").isNotNull().alias("readable"),
+                         F.expr(valid).alias("valid"),
+                         F.expr(sql_string(sql_node("_v", "$.channel"))).alias("channel"),
+                         F.expr(f"CASE WHEN {valid} THEN {events} END").alias("events"),
+                         F.expr(sql_string(sql_node("_v", "$.timestamp"))).alias("parent_timestamp"),
+                         F.expr(sql_integer(sql_node("_v", "$.sequence_num"))).alias("parent_sequence_num"))
 
 
 def flatten_tickers(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -69,17 +67,16 @@ def flatten_tickers(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     ev = (validated.filter(F.col("valid") & (F.col("channel") == "ticker"))
           .select("frame_id", *keep, "parent_timestamp", "parent_sequence_num",
                   F.posexplode("events").alias("_e", "event"))
-          .filter(as_string(node(F.col("event"), "$.type")) == "update")
+          .filter(F.expr(sql_string(sql_node("event", "$.type"))) == "update")
           .select("frame_id", *keep, "parent_timestamp", "parent_sequence_num", "_e",
                   F.posexplode(F.try_variant_get("event", "$.tickers", "array<variant>"))
                   .alias("_t", "t")))
-    t = F.col("t")
-    cols = {k: as_string(node(t, f"$.{k}")) for k in REQUIRED_STRINGS}
-    cols.update({k: as_number(node(t, f"$.{k}")) for k in (*REQUIRED_NUMBERS, *OPTIONAL_NUMBERS)})
-    cols["parent_timestamp"] = F.col("parent_timestamp")
-    cols["parent_sequence_num"] = F.col("parent_sequence_num")
+    cols = {k: sql_string(sql_node("t", f"$.{k}")) for k in REQUIRED_STRINGS}
+    cols.update({k: sql_number(sql_node("t", f"$.{k}")) for k in (*REQUIRED_NUMBERS, *OPTIONAL_NUMBERS)})
+    cols["parent_timestamp"] = "parent_timestamp"
+    cols["parent_sequence_num"] = "parent_sequence_num"
     return evaluate_once(ev, F.col("frame_id"), *[F.col(k) for k in keep], F.col("_e"), F.col("_t"),
-                         *[cols[k].alias(k) for k in ARCHIVE_COLUMNS])
+                         *[F.expr(cols[k]).alias(k) for k in ARCHIVE_COLUMNS])
 
 
 def archive_rows(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,9 +97,9 @@ def quality_report(frames_with_source: DataFrame) -> DataFrame:
     events of ticker-channel frames), so no frame is flattened.
     """
     validated = validate_frames(frames_with_source, keep=("source",))
-    updates = F.filter("events", lambda e: as_string(node(e, "$.type")) == "update")
-    rows_of = F.aggregate(updates, F.lit(0).cast("bigint"), lambda acc, e: acc + F.size(
-        F.try_variant_get(e, "$.tickers", "array<variant>")).cast("bigint"))
+    rows_of = F.expr(
+        f"aggregate(filter(events, e -> {sql_string(sql_node('e', '$.type'))} = 'update'), 0L, "
+        f"(acc, e) -> acc + size(try_variant_get(e, '$.tickers', 'array<variant>')))")
     n = F.when(F.col("valid") & (F.col("channel") == "ticker"), rows_of).otherwise(F.lit(0).cast("bigint"))
     outcome = (F.when(~F.col("readable"), "unreadable").when(~F.col("valid"), "rejected")
                .when(F.col("_tickers") > 0, "archived").otherwise("no_ticks"))
