@@ -412,6 +412,13 @@ def train_block(prices: np.ndarray, max_rows: int = 1000, min_rows: int = 10,
             "report": report_text(rep)}
 
 
+_EMPTY_RETRAIN = pd.DataFrame({
+    KEY: pd.Series(dtype="object"), "block": pd.Series(dtype="int64"),
+    "train_rows": pd.Series(dtype="int32"), "test_rows": pd.Series(dtype="int32"),
+    "accuracy": pd.Series(dtype="float64"), "report": pd.Series(dtype="object"),
+    "error": pd.Series(dtype="object")})
+
+
 def retrain_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     """``applyInPandas`` body: one block's ticks (rn, price) to at most one row."""
     key, block = pdf[KEY].iloc[0], int(pdf["block"].iloc[0])
@@ -419,7 +426,7 @@ def retrain_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     try:
         res = train_block(prices)
         if res is None:
-            return pd.DataFrame(columns=[f.name for f in RETRAIN_SCHEMA.fields])
+            return _EMPTY_RETRAIN.copy()
         row = {KEY: key, "block": block, **res, "error": None}
     except Exception as exc:  # a failing block is reported, not fatal
         row = {KEY: key, "block": block, "train_rows": None, "test_rows": None,
