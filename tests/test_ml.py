@@ -88,3 +88,46 @@ def test_chronological_split_takes_latest_rows(spark):
             ids = sorted(r.frame_id for r in out if r.product_id == k and r.label == lab)
             test = sorted(r.frame_id for r in out if r.product_id == k and r.label == lab and r.is_test)
             assert test == ids[len(ids) - len(test):] and abs(len(test) - round(0.2 * len(ids))) <= 1
+
+
+def test_score_direction_matches_numpy(spark, sf001):
+    import os
+    import pandas as pd
+    from tidemark.plans import learning
+    scored = learning.score_direction(spark, sf001).toPandas().set_index("frame_id")
+    feats = learning.delta_features(spark, sf001).toPandas()
+    models = pd.read_parquet(os.path.join(sf001, "saved_models.parquet"))
+    latest = models.sort_values("trained_at").groupby("product_id", dropna=False).tail(1)
+    by_symbol = {r.product_id: r for r in latest.itertuples() if r.product_id is not None}
+    default = [r for r in latest.itertuples() if r.product_id is None][0]
+    assert len(scored) == len(feats)
+    for r in feats.itertuples():
+        m = by_symbol.get(r.product_id, default)
+        z = (np.array(r.features) - np.array(m.feature_means)) / np.array(m.feature_scales)
+        p = 1.0 / (1.0 + np.exp(-(z @ np.array(m.coefficients) + m.intercept)))
+        got = scored.loc[r.frame_id]
+        assert abs(got.prob_up - p) < 1e-12
+        assert got.prediction == ("UP" if p > 0.5 else "NOT UP")
+
+
+def test_train_direction_model_matches_numpy(spark, sf001):
+    from tidemark.plans import learning
+    model = {r.product_id: r for r in learning.train_direction_model(spark, sf001).collect()}
+    rows = learning.next_tick_labels(spark, sf001).toPandas()
+    fitted = 0
+    for pid, g in rows.groupby("product_id"):
+        y = g.label.to_numpy()
+        if len(np.unique(y)) < 2:
+            assert pid not in model
+            continue
+        x = np.stack(g.features.to_numpy())
+        mean, scale = x.mean(axis=0), x.std(axis=0)
+        scale[scale == 0] = 1.0
+        w, b = ml.fit_balanced_logistic_numpy((x - mean) / scale, y)
+        m = model[pid]
+        assert m.n_rows == len(y)
+        assert np.allclose(m.feature_means, mean, rtol=1e-9, atol=1e-12)
+        assert np.allclose(m.feature_scales, scale, rtol=1e-9)
+        assert np.allclose(m.coefficients, w, atol=1e-7) and abs(m.intercept - b) < 1e-7
+        fitted += 1
+    assert fitted == len(model) > 0
