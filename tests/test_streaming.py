@@ -90,3 +90,26 @@ def test_state_versions_are_bounded(spark, workdir):
     other = VersionedTable(spark, os.path.join(workdir, "t"), keep=1)
     other.commit(spark.createDataFrame([(9,)], "x int"), version=9)
     assert t.versions() == [3, 4, 9]   # versions from another writer are left alone
+
+
+def test_perceptron_stream_matches_brute_force_on_landed_frames(spark, sf001, workdir):
+    import numpy as np
+    from tidemark.plans import learning
+    from tidemark.sources.tables import read_table
+    frames = read_table(spark, sf001, "ticker_frames")
+    landing = os.path.join(workdir, "landing")
+    append_landing(frames, landing, 4)
+    jobs.run_perceptron(spark, landing, os.path.join(workdir, "out"), os.path.join(workdir, "ck"))
+    got = {r.frame_id: (r.pred, r.actual, r.price, r.ts_ms)
+           for r in spark.read.parquet(os.path.join(workdir, "out")).collect()}
+    rows = learning.threshold_labels(spark, sf001).toPandas().sort_values("frame_id")
+    want = {}
+    for _, g in rows.groupby("product_id"):
+        w, b = np.zeros(5), 0.0
+        for r in g.itertuples():
+            x = np.array(r.features)
+            pred = 1 if float(w @ x) + b >= 0 else -1
+            if pred != r.label:
+                w, b = w + 0.01 * r.label * x, b + 0.01 * r.label
+            want[r.frame_id] = (pred, r.label, r.price, r.ts_ms)
+    assert got == want and len(got) > 100
