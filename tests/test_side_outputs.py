@@ -26,3 +26,24 @@ def test_cursor_and_index_outputs(spark, sf001, workdir):
     index = os.path.join(workdir, "index")
     docs = social.search_documents(spark, sf001, index_dir=index)
     assert spark.read.json(index).count() == docs.count()
+
+
+def test_preview_archive_order_and_total(spark, sf001):
+    import json
+    import math
+    import duckdb
+    from tidemark.plans import storage
+    out = sorted(storage.preview_archive(spark, sf001).collect(), key=lambda r: r.position)
+    path = os.path.join(sf001, "ticker_archive.parquet")
+    con = duckdb.connect()
+    total = con.execute(f"SELECT count(*) FROM '{path}'").fetchone()[0]
+    want = con.execute(f"""SELECT parent_timestamp, product_id, parent_sequence_num, price FROM '{path}'
+                           ORDER BY parent_timestamp, product_id, parent_sequence_num NULLS FIRST, price
+                           LIMIT 100""").fetchall()
+    assert [r.position for r in out] == list(range(1, len(want) + 1)) and all(r.total == total for r in out)
+    for r, w in zip(out, want):
+        v = json.loads(r.value)
+        assert len(v) == 18
+        price = None if w[3] is None or math.isnan(w[3]) else w[3]
+        assert (v["parent_timestamp"], v["product_id"], v["parent_sequence_num"], v["price"]) == \
+            (w[0], w[1], w[2], price)
