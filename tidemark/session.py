@@ -9,6 +9,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _SHIPPED: dict[str, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 # Settings every job expects: UTC times, adaptive execution (runtime join
 # selection, partition coalescing and skew splitting), and JSON duplicate keys
@@ -84,7 +85,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Streaming checkpoints, state tables and lineage cuts live below it, so they
-    survive the loss of any executor.  Raises when the session has none.
+    survive the loss of any executor.  Where the session names none, a session that
+    runs in one process gets a new temporary folder; on a cluster this raises.
     """
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -92,6 +94,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.conf.get("spark.master", "").split("[")[0] == "local":
+        root = _LOCAL_ROOTS.setdefault("root", "") or tempfile.mkdtemp(prefix="tidemark-shared-")
+        _LOCAL_ROOTS["root"] = root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared checkpoint folder "
