@@ -3,12 +3,12 @@
 Documents with equal sets are one node.  A pair of alike sets always shares one of each set's *leading* shingles:
 the rarest quarter of it, in an order that is the same for all documents.  So only leading shingles are exchanged.
 
-1. Every node is compared with the document that it shares most leading shingles with among the smallest of each
-   shingle's documents.  The links found partition alike documents into groups, also groups of very many copies,
-   with one comparison for each document.
-2. The matrix of leading shingles by group says how many of a document's shingles a group holds at all.  A group
-   that it cannot reach the threshold with by that bound stays closed; the others are opened, and the document is
-   compared with their members whose sizes allow a link.
+1. The centre of a shingle's documents is the one that shares the largest part of its own set: among many edited
+   copies, the least edited one.  Every document is compared with the centre that it shares most with.  The links
+   found partition alike documents into groups, also very large ones, with one comparison for each document.
+2. The matrix of leading shingles by group says how many of a document's shingles a group holds at all.  Documents
+   of the smaller of two groups query the larger one.  A group that cannot reach the threshold by that bound stays
+   closed; the others are opened, and the document is compared with their members whose sizes allow a link.
 
 Every comparison is exact, on whole sets.  Nothing is sampled or capped.
 """
@@ -108,7 +108,7 @@ def _leading(size: int, percent: int, parts: int, frequent):
 
 
 def _shared(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    """The documents of each leading shingle that several different sets have, with the smallest of them."""
+    """The documents of each leading shingle that several different sets have."""
     part = rows[0]["part"]
     hashes, nodes, _ = received(rows, 32)
     order = np.lexsort((nodes, hashes))
@@ -120,8 +120,7 @@ def _shared(rows: list[dict]) -> Iterator[pa.RecordBatch]:
     counts = np.diff(np.append(first, len(hashes)))
     several = np.repeat(counts > 1, counts)
     yield pa.RecordBatch.from_arrays(
-        [pa.array((hashes[several].astype(np.int64)) | (part << 32)), pa.array(nodes[several]),
-         pa.array(np.repeat(nodes[first], counts)[several])], ["shingle", "node", "least"])
+        [pa.array(hashes[several].astype(np.int64) | (part << 32)), pa.array(nodes[several])], ["shingle", "node"])
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,7 +176,7 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     frequent = spark.sparkContext.broadcast((known.view(np.uint64)[order], times[order]))
 
     shared = stored(exchange(docs.mapInArrow(_leading(size, percent, parts, frequent), ROUTED), parts, _shared,
-                             "shingle long, node long, least long"), "shared")
+                             "shingle long, node long"), "shared")
     sizes = nodes.select("node", "n")
 
     # What a pair's overlap must be at least, less what sets of these sizes can share beyond their leading shingles.
@@ -188,24 +187,29 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
     n, m = F.col("n"), F.col("m")
-    star = (shared.filter("node != least").groupBy("node", "least").agg(F.count("*").alias("both"))
-            .join(sizes, "node").join(sizes.toDF("least", "m"), "least")
+    part_shared = shared.groupBy("node").agg(F.count("*").alias("held")).join(sizes, "node").select(
+        "node", "n", (F.col("held") / n).alias("share"))
+    centres = shared.join(part_shared, "node").groupBy("shingle").agg(
+        F.max(F.struct("share", "node")).getField("node").alias("centre"))
+    star = (shared.join(centres, "shingle").filter("node != centre").groupBy("node", "centre")
+            .agg(F.count("*").alias("both")).join(sizes, "node").join(sizes.toDF("centre", "m"), "centre")
             .filter(allowed(n, m) & (F.col("both") >= needed(n, m)))
-            .groupBy(F.col("node").alias("a")).agg(F.max_by("least", F.struct("both", "least")).alias("b")))
+            .groupBy(F.col("node").alias("a")).agg(F.max_by("centre", F.struct("both", "centre")).alias("b")))
     links = stored(_compared(star, docs, nodes, size, percent), "links")
 
     group = components(links)
-    grouped = stored(sizes.join(group, "node", "left").select(
-        "node", "n", F.coalesce("component", "node").alias("grp")), "groups")
-    placed = shared.select("shingle", "node").join(grouped, "node")
+    grouped = sizes.join(group, "node", "left").select("node", "n", F.coalesce("component", "node").alias("grp"))
+    spans = grouped.groupBy("grp").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
+    grouped = stored(grouped.join(spans, "grp").select(
+        "node", "n", F.struct("members", "grp").alias("grp"), "low", "high"), "groups")
+    placed = shared.join(grouped, "node")
     several = placed.groupBy("shingle").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).filter("x != y")
     rows = stored(placed.join(several.select("shingle"), "shingle"), "placed")
-    matrix = rows.groupBy("shingle", "grp").agg(F.lit(1).alias("held")).select("shingle", F.col("grp").alias("other"))
-    spans = grouped.groupBy(F.col("grp").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = rows.select("shingle", F.col("grp").alias("other"), "low", "high").distinct()
     low = F.greatest("low", F.ceil(n * percent / 100))
     high = F.least("high", F.floor(n * 100 / percent))
-    opened = (rows.join(matrix, "shingle").filter("grp != other")
-              .groupBy("node", "n", "other").agg(F.count("*").alias("both")).join(spans, "other")
+    opened = (rows.drop("low", "high").join(matrix, "shingle").filter("grp < other")
+              .groupBy("node", "n", "other", "low", "high").agg(F.count("*").alias("both"))
               .filter((low <= high) & (F.col("both") >= F.least(needed(n, low), needed(n, high)))))
     more = (opened.join(grouped.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("other")),
                         "other")
