@@ -15,6 +15,8 @@ decoding the others.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 from collections.abc import Iterator
 
@@ -29,7 +31,7 @@ from tidemark.llm.words import blocks
 END_ID = 1
 _SAMPLED = 256
 # Words whose ids a task remembers, and the longest of them.
-_KNOWN_WORDS, _KNOWN_LENGTH = 200_000, 64
+_KNOWN_WORDS, _KNOWN_LENGTH = 500_000, 64
 
 
 class EliasFano:
@@ -81,6 +83,17 @@ class EliasFano:
         return ((ones - np.arange(self.n)) << self.low_bits) + low
 
 
+# How the word tokenizer cuts lower-cased text, and that cut for words of plain Latin letters and ASCII signs
+# (no apostrophe), which its normalizer leaves as they are but for their case.
+_CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0134-\u0137\u0139-\u0148\u014a-\u017e"
+_PLAIN = re.compile(f"[!-&(-~{_LATIN}]+")
+_PIECES = re.compile(f"[{_LATIN}]+|[0-9]|[^0-9{_LATIN}]+")
+# Byte-level vocabularies write a byte as this character: itself if it is printable, else the next one from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = {b: chr(b if b in _PRINTED else 256 + sum(x not in _PRINTED for x in range(b))) for b in range(256)}
+
+
 class WordTokenizer:
     """Encodes texts whose tokenizer never joins words across white space, each distinct word once.
 
@@ -92,14 +105,22 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        steps = (json.loads(content).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        self.cuts_plainly = (steps[0].get("pattern") or {}).get("Regex") == _CUT
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned integers of ``width`` bytes."""
         cut = [(x or "").encode().split() for x in texts]
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        fresh = {}
+        new, fresh = [], {}
+        for word in set().union(*cut).difference(self.known):
+            text = word.decode()
+            if self.cuts_plainly and _PLAIN.fullmatch(text):
+                fresh[word] = b"".join(map(self._piece, _PIECES.findall(text.lower())))
+            else:
+                new.append(word)
         for at in range(0, len(new), 4096):
             some = new[at:at + 4096]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(
@@ -112,6 +133,17 @@ class WordTokenizer:
                 del self.known[word]
         return out
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a part that the tokenizer merges on its own."""
+        found = self.pieces.get(piece)
+        if found is None:
+            if len(self.pieces) > _KNOWN_WORDS:
+                self.pieces.clear()
+            signs = piece if piece.isascii() else "".join(map(_BYTE_SIGNS.__getitem__, piece.encode()))
+            found = np.array([x.id for x in self.tokenizer.model.tokenize(signs)], f"<u{self.width}").tobytes()
+            self.pieces[piece] = found
+        return found
+
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
