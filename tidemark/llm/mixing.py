@@ -111,7 +111,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SH
                      F.expr("k % blocks").alias("i")))
     draws = draws.withColumns({"slot": permuted("q", "slots", F.lit("slots")),
                                "block": permuted("i", "blocks", F.col("origin"), F.col("pass"))})
-    taken = draws.join(pieces, ["origin", "name", "block"]).select(
+    taken = draws.join(pieces.hint("merge"), ["origin", "name", "block"]).select(
         F.expr(f"int(slot * {shards} div slots)").alias("shard"), "slot", "pass", "doc_id", "first_word", "words")
     return rows, taken
 
