@@ -8,7 +8,8 @@ the rarest quarter of it, in an order that is the same for all documents.  So on
    found partition alike documents into groups, also very large ones, with one comparison for each document.
 2. The matrix of leading shingles by group says how many of a document's shingles a group holds at all.  Documents
    of the smaller of two groups query the larger one.  A group that cannot reach the threshold by that bound stays
-   closed; the others are opened, and the document is compared with their members whose sizes allow a link.
+   closed; the others are opened, and the document is compared with their members whose sizes, and counts of
+   shingles in a few parts, allow a link.
 
 Every comparison is exact, on whole sets.  Nothing is sampled or capped.
 """
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 # Shingles known to be frequent: at most this many, as each holds at least this share of all shingles.
 MAX_FREQUENT = 1 << 20
+# Parts that a set's shingles are counted in, to bound its overlap with another set without comparing them.
+_SPREAD = 128
 # Shingles counted together in one task before their counts are passed on.
 _COUNTED = 1 << 21
 
@@ -50,14 +53,15 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
 
 def _describe(size: int):
     """Per document its set's size and hash; beside them, counts of shingles that a task saw again."""
-    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "node", "shingle", "times")])
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "node", "shingle", "times")]
+                       + [("spread", pa.list_(pa.int32()))])
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         values, times = np.unique(np.concatenate(held), return_counts=True)
         values, times = values[times > 1], times[times > 1]
         none = pa.nulls(len(values), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, pa.array(values.view(np.int64)), pa.array(times)],
-                                          schema=schema)
+        return pa.RecordBatch.from_arrays([none, none, none, pa.array(values.view(np.int64)), pa.array(times),
+                                           pa.nulls(len(values), schema.field("spread").type)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -67,7 +71,8 @@ def _describe(size: int):
             none = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                 none, none], schema=schema)
+                 none, none, pa.array([np.bincount(x % np.uint64(_SPREAD), minlength=_SPREAD) for x in sets],
+                                      schema.field("spread").type)], schema=schema)
             held += sets
             if sum(map(len, held)) >= _COUNTED:
                 yield counted(held)
@@ -162,11 +167,11 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     spark = docs.sparkSession
     parts = min(shuffle_partitions(spark), 1 << 16)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long, shingle long, times long"),
-                  "described")
+    seen = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long, shingle long, times long, "
+                                                      "spread array<int>"), "described")
     described = seen.filter("doc_id is not null").select("doc_id", "n_shingles", "node")
-    nodes = stored(described.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "nodes")
+    nodes = stored(seen.filter("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("spread").alias("spread")), "nodes")
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     often = (seen.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
@@ -211,9 +216,13 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     opened = (rows.drop("low", "high").join(matrix, "shingle").filter("grp < other")
               .groupBy("node", "n", "other", "low", "high").agg(F.count("*").alias("both"))
               .filter((low <= high) & (F.col("both") >= F.least(needed(n, low), needed(n, high)))))
-    more = (opened.join(grouped.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("other")),
-                        "other")
-            .filter(allowed(n, m) & (F.col("both") >= needed(n, m)))
+    # No two sets share more than their smaller counts in each part.
+    most = F.aggregate(F.zip_with("spread", "other_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    spreads = nodes.select("node", "spread")
+    members = grouped.join(spreads, "node").select(
+        F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("other"), F.col("spread").alias("other_spread"))
+    more = (opened.join(spreads, "node").join(members, "other")
+            .filter(allowed(n, m) & (F.col("both") >= needed(n, m)) & (most >= F.ceil((n + m) * percent / (100 + percent))))
             .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
     links = links.union(_compared(more, docs, nodes, size, percent))
 
