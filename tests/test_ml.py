@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tidemark.operators import ml
 from tidemark.streaming.jobs import perceptron_rows
@@ -80,14 +81,24 @@ def test_retrain_block_skips_small_or_single_label():
     assert 0 <= res["accuracy"] <= 1 and "weighted avg" in res["report"]
 
 
-def test_chronological_split_takes_latest_rows(spark):
-    df, _, y, key = _rows(spark)
+def test_chronological_split_keeps_windows_and_labels_apart(spark):
+    df = spark.createDataFrame([(s, i, i % 2) for s in ("A", "B") for i in range(50)],
+                               "product_id string, frame_id bigint, label int")
     out = ml.chronological_split(df).collect()
-    for k in ("A", "B"):
-        for lab in (0, 1):
-            ids = sorted(r.frame_id for r in out if r.product_id == k and r.label == lab)
-            test = sorted(r.frame_id for r in out if r.product_id == k and r.label == lab and r.is_test)
-            assert test == ids[len(ids) - len(test):] and abs(len(test) - round(0.2 * len(ids))) <= 1
+    for s in ("A", "B"):
+        assert sorted(r.frame_id for r in out if r.product_id == s and r.is_test) == list(range(40, 50))
+        # The first test row's features reach back to tick 35, and a row's label is the tick after it.
+        assert sorted(r.frame_id for r in out if r.product_id == s and not r.is_test) == list(range(34))
+
+
+def test_scoring_names_a_symbol_without_a_model(spark):
+    from tidemark.plans.learning import score_features
+    rows = spark.createDataFrame([(1, "NEW-USD", [1.0] * 5)], "frame_id bigint, product_id string, features array<double>")
+    models = spark.createDataFrame([("OLD-USD", 1, [0.0] * 5, [1.0] * 5, [1.0] * 5, 0.0)],
+                                   "product_id string, trained_at int, feature_means array<double>, "
+                                   "feature_scales array<double>, coefficients array<double>, intercept double")
+    with pytest.raises(Exception, match="no usable direction model for NEW-USD"):
+        score_features(rows, models).collect()
 
 
 def test_score_direction_matches_numpy(spark, sf001):

@@ -116,3 +116,21 @@ def test_nested_text_keeps_original_key_order(spark):
     post = po.flat_posts(po.valid_posts(po.normalize(landed(spark, [s]), texts=True))).first()
     assert post.media_attachments == ['{"id":"1","type":"image","url":"u","description":null}', '"plain"']
     assert post.card == '{"url":"c","title":"t"}'
+
+
+def test_large_counts_and_odd_elements_survive(spark):
+    cases = [variant(favourites_count=3_000_000_000, account__followers_count=2**40, tags=["{x", "ok", {"a": 1}, 2])]
+    norm = po.normalize(landed(spark, cases), texts=True)
+    value = json.loads(po.normalized_rows(norm).first().value)
+    assert value["favourites_count"] == 3_000_000_000 and value["account"]["followers_count"] == 2**40
+    flat = po.flat_posts(norm).first()
+    assert flat.favourites_count is None and [json.loads(t) for t in flat.tags] == ["{x", "ok", {"a": 1}, 2]
+
+
+def test_only_one_whole_object_is_json(spark):
+    from tidemark.functions.json import json_object
+    texts = ['{"a":1}', ' {"a":{"b":[1,2]}}\n', '{"a":1}}', '{"a":1} junk}', '{"a":1}{"b":2}', '{"a":1},{"b":2}',
+             '{"a":1}] x}', "[1]", "1", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    good = [r.i for r in rows.filter(json_object(rows.t).isNotNull()).orderBy("i").collect()]
+    assert good == [0, 1]

@@ -75,7 +75,7 @@ def test_moving_average_stream_drops_ticks_behind_watermark(spark, workdir):
     jobs.run_moving_average(spark, landing, out, ck)
     append_landing(frames_df(spark, late, start=3), landing)
     q = jobs.run_moving_average(spark, landing, out, ck)
-    assert jobs.dropped_late_rows(q) >= 0
+    assert jobs.dropped_late_rows(q) > 0
     got = spark.read.parquet(out).collect()
     assert all(r.ma5s != 505.0 for r in got)            # the late tick never joined its windows
     assert sorted({r.ma5s for r in got}) == [10.0, 20.0]  # windows close once the watermark passes
@@ -113,3 +113,16 @@ def test_perceptron_stream_matches_brute_force_on_landed_frames(spark, sf001, wo
                 w, b = w + 0.01 * r.label * x, b + 0.01 * r.label
             want[r.frame_id] = (pred, r.label, r.price, r.ts_ms)
     assert got == want and len(got) > 100
+
+
+def test_archive_keeps_frames_that_arrive_hours_late(spark, workdir):
+    from pyspark.sql import functions as F
+    frames = frames_df(spark, [envelope(price=str(i)) for i in range(10)])
+    late = frames.filter("frame_id > 7").withColumn("received_at", F.expr("received_at - interval 8 hours"))
+    landing = os.path.join(workdir, "landing")
+    dirs = [os.path.join(workdir, d) for d in ("out", "bad", "ck")]
+    append_landing(frames.filter("frame_id <= 7"), landing)
+    jobs.run_archive(spark, landing, *dirs)
+    append_landing(late.union(frames.filter("frame_id = 3")), landing)   # late ones, and a redelivered copy
+    jobs.run_archive(spark, landing, *dirs)
+    assert sorted(r.price for r in jobs.read_output(spark, dirs[0]).collect()) == [float(i) for i in range(10)]

@@ -32,13 +32,17 @@ def evaluate_once(df, *cols: Column):
 def json_object(text: Column) -> Column:
     """The VARIANT of ``text`` when it is exactly one JSON object, else null.
 
-    ``try_parse_json`` rejects malformed text, single quotes and NaN, but accepts
-    trailing characters after a complete value, so the text must also end with
-    the object's closing brace.
+    ``try_parse_json`` ignores what follows a complete value.  So the text is parsed as the first element of an
+    array whose second is the text's own hash: only when both are there, and nothing else, is it one whole value.
     """
-    bare = F.btrim(text, F.lit(" \t\n\r"))
-    framed = bare.startswith("{") & bare.endswith("}")
-    return F.when(framed, F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def whole(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "bigint") == mark) & node(v, "$[2]").isNull()
+        return F.when(alone & is_object(node(v, "$[0]")), node(v, "$[0]"))
+
+    return F.transform(F.array(pair), whole)[0]
 
 
 def json_value(text: Column) -> Column:

@@ -57,17 +57,17 @@ def stratified_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42
 
 
 def chronological_split(rows: DataFrame, test_fraction: float = 0.2, keys: Sequence[str] = (KEY,),
-                        order_col: str = "frame_id", bucket_ids: int = 1 << 22) -> DataFrame:
-    """Mark ``is_test`` on the latest round(test_fraction * c) rows of each
-    (key, label) group by arrival, so overlapping feature windows of the test
-    part never precede training rows."""
-    ranked = number_rows(rows, [*keys, "label"], order_col,
-                         F.floor(F.col(order_col) / bucket_ids), name="_rank")
-    sizes = rows.groupBy(*keys, "label").agg(
-        F.count(F.lit(1)).alias("_n"), F.round(F.count(F.lit(1)) * test_fraction).alias("_n_test"))
-    return (ranked.join(sizes, [*keys, "label"])
-            .withColumn("is_test", F.col("_rank") > F.col("_n") - F.col("_n_test"))
-            .drop("_rank", "_n", "_n_test"))
+                        order_col: str = "frame_id", bucket_ids: int = 1 << 22, gap: int = N_FEATURES + 1) -> DataFrame:
+    """Mark ``is_test`` on each key's latest ``round(test_fraction * n)`` rows by arrival.
+
+    The ``gap`` rows before them are left out: their label or feature window shares ticks with the first test row's,
+    so training on them would leak.
+    """
+    ranked = number_rows(rows, [*keys], order_col, F.floor(F.col(order_col) / bucket_ids), name="_rank")
+    sizes = rows.groupBy(*keys).agg((F.count("*") - F.round(F.count("*") * test_fraction)).alias("_n_train"))
+    test = F.col("_rank") > F.col("_n_train")
+    return (ranked.join(sizes, [*keys]).withColumn("is_test", test)
+            .filter(test | (F.col("_rank") <= F.col("_n_train") - gap)).drop("_rank", "_n_train"))
 
 
 # --------------------------------------------------------------------------- scaling

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.functions.json import (evaluate_once, json_object, node, sql_array, sql_boolean,
+from tidemark.functions.json import (evaluate_once, is_array, is_object, json_object, node, sql_array, sql_boolean,
                                      sql_integer, sql_is_null_or_absent, sql_is_object, sql_node,
                                      sql_object, sql_string)
 from tidemark.functions.time import sql_iso_timestamp
@@ -51,7 +51,7 @@ def _typed_post(v: str) -> list[Column]:
     cols = [f"{sql_string(p(k))} AS p_{k}" for k in
             ("id", "uri", "url", "in_reply_to_id", "in_reply_to_account_id", "content",
              "spoiler_text", "visibility", "language")]
-    cols += [f"CAST({sql_integer(p(k))} AS INT) AS p_{k}" for k in _POST_COUNTS]
+    cols += [f"{sql_integer(p(k))} AS p_{k}" for k in _POST_COUNTS]
     cols += [f"{sql_boolean(p(k))} AS p_{k}" for k in ("reblogged", "favourited", "muted", "sensitive")]
     cols += [f"{sql_array(p(k))} AS p_{k}" for k in ("emojis", "media_attachments", "mentions", "tags")]
     cols += [f"{sql_object(p(k))} AS p_{k}" for k in ("reblog", "card", "poll", "application")]
@@ -68,7 +68,7 @@ def _typed_account(a: str) -> list[Column]:
     cols += [f"{sql_string(q(k))} AS a_{k}" for k in
              ("id", "username", "acct", "display_name", "note", "url", "avatar", "avatar_static",
               "header", "header_static", "last_status_at")]
-    cols += [f"CAST({sql_integer(q(k))} AS INT) AS a_{k}" for k in _ACCOUNT_COUNTS]
+    cols += [f"{sql_integer(q(k))} AS a_{k}" for k in _ACCOUNT_COUNTS]
     cols += [f"{sql_boolean(q(k))} AS a_{k}" for k in ("locked", "bot", "discoverable", "group")]
     cols += [f"{sql_array(q(k))} AS a_{k}" for k in ("emojis", "fields")]
     cols += [f"{sql_object(q(k))} AS a_{k}" for k in ("source", "profile")]
@@ -168,14 +168,14 @@ def _object_text(raw: Column, value: Column) -> Column:
     """Compact JSON text of a nested value: the original text of an object or
     array, JSON text of a scalar, null for JSON null or absent."""
     return F.when(value.isNull(), F.lit(None).cast("string")) \
-        .when(raw.startswith("{") | raw.startswith("["), raw).otherwise(F.to_json(value))
+        .when(is_object(value) | is_array(value), raw).otherwise(F.to_json(value))
 
 
 def _element_texts(raw: Column, value: Column) -> Column:
     """Per element: original text of objects and arrays, JSON text of scalars."""
     pairs = F.arrays_zip(raw.alias("r"), value.alias("v"))
     return F.when(value.isNull(), F.lit(None).cast("array<string>")).otherwise(F.transform(
-        pairs, lambda e: F.when(e["r"].startswith("{") | e["r"].startswith("["), e["r"])
+        pairs, lambda e: F.when(is_object(e["v"]) | is_array(e["v"]), e["r"])
         .otherwise(F.to_json(e["v"]))))
 
 
@@ -206,7 +206,8 @@ def ranking_rows(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 27-column post table: author id and username lifted, creation time a
-    UTC timestamp, nested objects and array elements as compact JSON text."""
+    UTC timestamp, nested objects and array elements as compact JSON text.  Counts are
+    INT; one that does not fit is null here and kept in full in the normalized status."""
     _need_texts(valid)
     s = "post."
     cols = {
@@ -215,15 +216,17 @@ def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     }
     for k in ("reblog", "card", "poll", "application", "emojis", "media_attachments", "mentions", "tags"):
         cols[k] = F.col("texts." + k)
+    cols.update({k: F.col(s + k).try_cast("int") for k in _POST_COUNTS})
     out = [cols.get(k, F.col(s + k)).alias(k) for k in FLAT_POST_COLUMNS]
     return valid.select(*out, *keep)
 
 
 def flat_accounts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The 23-column account table, one row per valid status."""
+    """The 23-column account table, one row per valid status; a count beyond INT is null."""
     _need_texts(valid)
     s = "post.account."
     cols = {"created_at": F.timestamp_seconds(F.col(s + "created_at"))}
+    cols.update({k: F.col(s + k).try_cast("int") for k in _ACCOUNT_COUNTS})
     cols.update({k: F.col(f"texts.account_{k}") for k in ("emojis", "fields", "source", "profile")})
     return valid.select(*[cols.get(k, F.col(s + k)).alias(k) for k in ACCOUNT_FIELDS], *keep)
 

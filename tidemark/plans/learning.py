@@ -144,14 +144,18 @@ def choose_models(models: DataFrame) -> tuple[DataFrame, object]:
 
 
 def score_features(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score delta-feature rows with each symbol's model (or the default one)."""
+    """Score delta-feature rows with each symbol's model (or the default one).
+
+    A symbol with neither stops the job with an error that names it; no tick is left out."""
     latest, default = choose_models(models)
     latest = broadcast_if_small(latest, ml.MAX_BROADCAST_MODELS)
     m = F.coalesce(F.col("_m"), default)
     joined = rows.join(latest, "product_id", "left").select(
         *rows.columns, *[m[c].alias(c) for c in
                          ["feature_means", "feature_scales", "coefficients", "intercept"]])
-    return ml.logistic_score(joined.filter(F.col("coefficients").isNotNull()))
+    missing = F.raise_error(F.concat(F.lit("no usable direction model for "), F.col("product_id")))
+    return ml.logistic_score(joined.withColumn(
+        "coefficients", F.coalesce("coefficients", missing.cast("array<double>"))))
 
 
 def score_direction(spark: SparkSession, root: str, models_path: str | None = None) -> DataFrame:

@@ -64,7 +64,7 @@ def read_output(spark: SparkSession, out_dir: str, fmt: str = "parquet",
 
 def _frames(spark, landing, max_files):
     return without_redeliveries(landing_stream(spark, landing, FRAMES_SCHEMA, max_files),
-                                "frame_id", "received_at")
+                                "frame_id")
 
 
 # --------------------------------------------------------------------------- archives
@@ -368,7 +368,7 @@ def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_d
         merged = fresh if prev is None else prev.unionByName(fresh).agg(F.max("cursor").alias("cursor"))
         cursors.commit(merged.coalesce(1), version=batch_id)
     stream = without_redeliveries(landing_stream(spark, landing, COMMITS_SCHEMA, max_files),
-                                  "seq", "time")
+                                  "seq")
     return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
@@ -419,6 +419,6 @@ def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int,
 
 def dropped_late_rows(query) -> int:
     """Rows the query's stateful operators dropped as late (behind the watermark)
-    in its last micro-batch; 0 when it has none."""
-    progress = query.lastProgress or {}
-    return sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
+    in its recent micro-batches; 0 when it has none."""
+    return sum(op.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress
+               for op in progress.get("stateOperators", []))
