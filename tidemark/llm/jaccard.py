@@ -1,7 +1,8 @@
 """Link documents whose sets of word shingles are alike, with a token-group matrix.
 
 Documents with equal sets are one node.  A pair of alike sets always shares one of each set's *leading* shingles:
-the rarest quarter of it, in an order that is the same for all documents.  So only leading shingles are exchanged.
+the rarest quarter of it, in an order that is the same for all documents.  Shingles are counted over all documents
+first, so a document with a quarter of shingles of its own has no leading one that another document shares.
 
 1. The centre of a shingle's documents is the one that shares the largest part of its own set: among many edited
    copies, the least edited one.  Every document is compared with the centre that it shares most with.  The links
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.exchange import ROUTED, exchange, received, route
+from tidemark.llm.exchange import ROUTED, ROUTED_SCHEMA, exchange, pack, received, route
 from tidemark.llm.graph import components
 from tidemark.llm.tables import shuffle_partitions, stored
 from tidemark.llm.words import Words, blocks, mix, windows, words
@@ -88,44 +89,78 @@ def _lead(n: np.ndarray | F.Column, percent: int) -> np.ndarray | F.Column:
     return (n * percent + 99) // 100 if isinstance(n, int) else F.ceil(n * percent / 100)
 
 
-def _leading(size: int, percent: int, parts: int, frequent):
-    """Send every set's leading shingles, rare ones first, to their hash ranges."""
+def _routed(size: int, percent: int, parts: int, frequent):
+    """Send every set's shingles to their hash ranges, so that they are counted over all documents.
+
+    Of the shingles known to be frequent, which come last in the order, only leading ones are sent.  With each
+    shingle goes how many of the most frequent ones sent are not leading.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
         for batch in blocks(batches):
-            sets, nodes, seen = [], [], set()
+            sets, nodes, spare, seen = [], [], [], set()
             for x in shingle_sets(batch.column("text"), size):
                 node = int(mix(x).sum().view(np.int64))
                 if not len(x) or node in seen:
                     continue
                 seen.add(node)
+                leading, rare = len(x) - _lead(len(x), percent) + 1, len(x)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, x), len(known) - 1)
-                    x = x[np.argsort(np.where(known[at] == x, times[at], 0), kind="stable")]
-                sets.append(x[:len(x) - _lead(len(x), percent) + 1])
+                    held = np.where(known[at] == x, times[at], 0)
+                    x, rare = x[np.argsort(held, kind="stable")], int((held == 0).sum())
+                sets.append(x[:max(leading, rare)])
+                spare.append(max(rare - leading, 0))
                 nodes.append(node)
             if sets:
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-                hashes = np.concatenate(sets)
-                yield route(Words(hashes, offsets), np.zeros(len(hashes)), np.array(nodes), parts, 32)
+                sizes = [len(x) for x in sets]
+                offsets = np.concatenate([[0], np.cumsum(sizes)])
+                yield route(Words(np.concatenate(sets), offsets), np.repeat(spare, sizes), np.array(nodes), parts, 32)
 
     return run
 
 
-def _shared(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    """The documents of each leading shingle that several different sets have."""
-    part = rows[0]["part"]
-    hashes, nodes, _ = received(rows, 32)
-    order = np.lexsort((nodes, hashes))
-    hashes, nodes = hashes[order], nodes[order]
-    once = np.ones(len(hashes), bool)
-    once[1:] = (hashes[1:] != hashes[:-1]) | (nodes[1:] != nodes[:-1])
-    hashes, nodes = hashes[once], nodes[once]
-    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-    counts = np.diff(np.append(first, len(hashes)))
-    several = np.repeat(counts > 1, counts)
+def _shared(parts: int):
+    """Send the shingles that several different sets have back to these sets, with the number of sets."""
+    def work(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        part = rows[0]["part"]
+        hashes, nodes, spare = received(rows, 32)
+        order = np.lexsort((nodes, hashes))
+        hashes, nodes, spare = hashes[order], nodes[order], spare[order]
+        once = np.ones(len(hashes), bool)
+        once[1:] = (hashes[1:] != hashes[:-1]) | (nodes[1:] != nodes[:-1])
+        hashes, nodes, spare = hashes[once], nodes[once], spare[once]
+        first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        counts = np.diff(np.append(first, len(hashes)))
+        holders = np.repeat(counts, counts)
+        several = holders > 1
+        shingles, nodes = hashes[several].astype(np.int64) | (part << 32), nodes[several]
+        # Both numbers in one: the upper half is the same for all shingles of a set.
+        places = (spare[several] << 32) | holders[several]
+        home = ((nodes.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((nodes, home))
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(home, minlength=parts))])
+        out = []
+        for p in np.flatnonzero(np.diff(bounds)):
+            at = order[bounds[p]:bounds[p + 1]]
+            own, counts = np.unique(nodes[at], return_counts=True)
+            out.append({"part": int(p), "docs": pack(own), "counts": pack(counts), "places": pack(places[at]),
+                        "hashes": shingles[at].tobytes()})
+        yield pa.RecordBatch.from_pylist(out, schema=ROUTED_SCHEMA)
+
+    return work
+
+
+def _leading(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    """Each set's leading shingles, less those that no other set has."""
+    shingles, nodes, places = received(rows, 64)
+    order = np.lexsort((shingles, -(places & 0xFFFFFFFF), nodes))
+    nodes = nodes[order]
+    first = np.flatnonzero(np.diff(nodes, prepend=~nodes[:1]))
+    rank = np.arange(len(nodes)) - np.repeat(first, np.diff(np.append(first, len(nodes))))
+    keep = rank >= places[order] >> 32
     yield pa.RecordBatch.from_arrays(
-        [pa.array(hashes[several].astype(np.int64) | (part << 32)), pa.array(nodes[several])], ["shingle", "node"])
+        [pa.array(shingles[order][keep].view(np.int64)), pa.array(nodes[keep])], ["shingle", "node"])
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -180,8 +215,8 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     order = np.argsort(known.view(np.uint64))
     frequent = spark.sparkContext.broadcast((known.view(np.uint64)[order], times[order]))
 
-    shared = stored(exchange(docs.mapInArrow(_leading(size, percent, parts, frequent), ROUTED), parts, _shared,
-                             "shingle long, node long"), "shared")
+    counted = exchange(docs.mapInArrow(_routed(size, percent, parts, frequent), ROUTED), parts, _shared(parts), ROUTED)
+    shared = stored(exchange(counted, parts, _leading, "shingle long, node long"), "shared")
     sizes = nodes.select("node", "n")
 
     # What a pair's overlap must be at least, less what sets of these sizes can share beyond their leading shingles.
