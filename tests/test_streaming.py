@@ -1,3 +1,4 @@
+import json
 import os
 
 from conftest import envelope, frames_df
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import indicators as ind
 from tidemark.operators import ticks as tk
+from tidemark.sources import topics
 from tidemark.streaming import jobs
 from tidemark.streaming.landing import append_landing
 
@@ -21,14 +23,17 @@ def test_rsi_stream_restart_equals_batch(spark, workdir):
     df = _frames(spark)
     landing = os.path.join(workdir, "landing")
     args = (os.path.join(workdir, "out"), os.path.join(workdir, "state"), os.path.join(workdir, "ck"))
+    topic_dir = os.path.join(workdir, "topics")
     append_landing(df.filter("frame_id <= 120"), landing, 2)
-    jobs.run_rsi(spark, landing, *args)
+    jobs.run_rsi(spark, landing, *args, publish_to=topic_dir)
     append_landing(df.filter("frame_id > 120"), landing, 2)
-    jobs.run_rsi(spark, landing, *args)
-    jobs.run_rsi(spark, landing, *args)  # nothing new: nothing repeated
+    jobs.run_rsi(spark, landing, *args, publish_to=topic_dir)
+    jobs.run_rsi(spark, landing, *args, publish_to=topic_dir)  # nothing new: nothing repeated
     got = sorted(jobs.read_output(spark, args[0]).collect())
     want = sorted(ind.rsi(ind.number_ticks(tk.any_ticks(df).drop("ts"))).collect())
     assert got == want and len(got) > 0
+    sent = [json.loads(r.value) for r in topics.read_topic(spark, topic_dir, "rsi").collect()]
+    assert sorted((m["product_id"], m["price"]) for m in sent) == sorted((r.product_id, r.price) for r in want)
 
 
 def test_perceptron_stream_restart_equals_one_run(spark, workdir):
@@ -41,8 +46,8 @@ def test_perceptron_stream_restart_equals_one_run(spark, workdir):
     jobs.run_perceptron(spark, os.path.join(two, "landing"), os.path.join(two, "out"), os.path.join(two, "ck"))
     append_landing(df.filter("frame_id > 100"), os.path.join(two, "landing"))
     jobs.run_perceptron(spark, os.path.join(two, "landing"), os.path.join(two, "out"), os.path.join(two, "ck"))
-    a = sorted(spark.read.parquet(os.path.join(one, "out")).collect())
-    b = sorted(spark.read.parquet(os.path.join(two, "out")).collect())
+    a = sorted(jobs.read_output(spark, os.path.join(one, "out")).collect())
+    b = sorted(jobs.read_output(spark, os.path.join(two, "out")).collect())
     assert a == b and len(a) > 200
 
 
@@ -126,3 +131,24 @@ def test_archive_keeps_frames_that_arrive_hours_late(spark, workdir):
     append_landing(late.union(frames.filter("frame_id = 3")), landing)   # late ones, and a redelivered copy
     jobs.run_archive(spark, landing, *dirs)
     assert sorted(r.price for r in jobs.read_output(spark, dirs[0]).collect()) == [float(i) for i in range(10)]
+
+
+def test_firehose_resumes_from_its_cursor_with_a_new_checkpoint(spark, workdir):
+    from tidemark.sources.versioned import VersionedTable
+    from tidemark.streaming.landing import COMMITS_SCHEMA
+    # Made-up commits, each with one new post.
+    commits = spark.range(1, 61).selectExpr(
+        "id AS seq", "'did:a' AS repo", "timestamp_seconds(id) AS time",
+        "array(named_struct('action', 'create', 'path', 'app.bsky.feed.post/' || id, 'cid', 'c')) AS ops",
+        "map('c', named_struct('record_type', 'app.bsky.feed.post', 'text', 'post ' || id, 'langs', array('en'))) AS blocks")
+    commits = spark.createDataFrame(commits.collect(), COMMITS_SCHEMA)
+    landing, out, cursor, topic_dir = (os.path.join(workdir, d) for d in ("landing", "out", "cursor", "topics"))
+    append_landing(commits.filter("seq <= 45"), landing, 2)
+    jobs.run_firehose_posts(spark, landing, out, cursor, os.path.join(workdir, "ck1"), publish_to=topic_dir)
+    assert VersionedTable(spark, cursor).current().first().cursor == 40
+    append_landing(commits.filter("seq > 45"), landing, 2)
+    for _ in range(2):
+        jobs.run_firehose_posts(spark, landing, out, cursor, os.path.join(workdir, "ck2"), publish_to=topic_dir)
+    assert sorted(r.seq for r in jobs.read_output(spark, out).collect()) == list(range(1, 61))
+    assert topics.read_topic(spark, topic_dir, "posts").count() == 60
+    assert VersionedTable(spark, cursor).current().first().cursor == 60

@@ -42,6 +42,19 @@ def test_jobs_publish(spark, sf001, workdir):
     assert spark.read.parquet(os.path.join(workdir, "q")).count() == norm.filter("not valid").count()
 
 
+def test_replays_reach_their_topics_and_projections_their_tables(spark, sf001, workdir):
+    from tidemark.plans import market, social, storage
+    target, table = os.path.join(workdir, "topics"), os.path.join(workdir, "posts")
+    replayed = storage.replay_archive_parquet(spark, sf001, publish_to=target)
+    assert sorted(r.value for r in topics.read_topic(spark, target, "ticker").collect()) == sorted(
+        r.value for r in replayed.collect())
+    averages = market.replay_moving_average(spark, sf001, publish_to=target)
+    name, n = averages.groupBy("topic").count().orderBy("topic").first()
+    assert topics.read_topic(spark, target, name).count() == n
+    posts = social.project_posts(spark, sf001, table_dir=table)
+    assert spark.read.parquet(table).count() == posts.count() > 0
+
+
 def test_topic_stream_and_json_table(spark, workdir):
     from pyspark.sql import functions as F
     target = os.path.join(workdir, "topics")

@@ -30,14 +30,20 @@ def moving_average_5s(spark: SparkSession, root: str, publish_to: str | None = N
     return out
 
 
-def replay_moving_average(spark: SparkSession, root: str) -> DataFrame:
+def replay_moving_average(spark: SparkSession, root: str, publish_to: str | None = None,
+                          kafka_options: dict | None = None) -> DataFrame:
     """The 5-second moving average fed by replayed flat records and live envelopes.
 
-    Only ticks whose time comes from the frame itself count.
+    Only ticks whose time comes from the frame itself count.  Publishes like
+    :func:`moving_average_5s`.
     """
     ticks = tk.normalized_ticks(frames(spark, root))
     ticks = tk.distinct_frames(ticks.filter(F.col("price").isNotNull() & F.col("ts_from_frame")))
-    return ind.moving_average(ticks)
+    out = ind.moving_average(ticks)
+    if publish_to or kafka_options:
+        from tidemark.sources.topics import moving_average_messages
+        publish(out, moving_average_messages, publish_to, kafka_options=kafka_options)
+    return out
 
 
 def symbol_rsi(spark: SparkSession, root: str, symbols: Sequence[str] | None = None,

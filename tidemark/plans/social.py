@@ -47,14 +47,22 @@ def normalize_posts(spark: SparkSession, root: str, as_of: datetime | str | None
     return out
 
 
-def project_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid status as a 27-column post row, no dedup."""
-    return _flat(spark, root)
+def _appended(rows: DataFrame, table_dir: str | None) -> DataFrame:
+    if table_dir:
+        rows.write.mode("append").parquet(table_dir)
+    return rows
+
+
+def project_posts(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Each valid status as a 27-column post row, no dedup; with ``table_dir`` the
+    rows are appended to that table."""
+    return _appended(_flat(spark, root), table_dir)
 
 
-def project_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The author of each valid status as a 23-column account row, no dedup."""
-    return po.flat_accounts(_valid(spark, root, texts=True))
+def project_accounts(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """The author of each valid status as a 23-column account row, no dedup; with
+    ``table_dir`` the rows are appended to that table."""
+    return _appended(po.flat_accounts(_valid(spark, root, texts=True)), table_dir)
 
 
 def warehouse_rows(spark: SparkSession, root: str, accounts_dir: str | None = None) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.sources import archives as ar
 from tidemark.sources.tables import read_table
+from tidemark.sources.topics import write_topic
 
 
-def replay_archive_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Every archived row as a flat JSON message for the ticker topic."""
-    return ar.flat_messages(read_table(spark, root, "ticker_archive"))
+def replay_archive_parquet(spark: SparkSession, root: str, publish_to: str | None = None,
+                           topic: str = "ticker", kafka_options: dict | None = None) -> DataFrame:
+    """Every archived row as a flat JSON message; with ``publish_to`` (or
+    ``kafka_options``) all are sent to the ticker topic."""
+    out = ar.flat_messages(read_table(spark, root, "ticker_archive"))
+    if publish_to or kafka_options:
+        write_topic(out.select(F.col("product_id").alias("key"), "value"), publish_to, topic, kafka_options)
+    return out
 
 
 def preview_archive(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

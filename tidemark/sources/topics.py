@@ -9,6 +9,8 @@ example ``kafka.compression.type``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.sources.versioned import VersionedTable
@@ -46,9 +48,25 @@ def write_topic(messages: DataFrame, target: str | None = None, topic: str | Non
     w.parquet(target)
 
 
+def write_topic_batch(messages: DataFrame, topic: str, checkpoint: str, batch_id: int,
+                      target: str | None = None, kafka_options: dict | None = None) -> None:
+    """Send a micro-batch's messages to ``topic``.
+
+    In a folder topic a retried batch of the same checkpoint replaces its own
+    messages, so each arrives once; Kafka gets them at least once.
+    """
+    if kafka_options:
+        write_topic(messages, topic=topic, kafka_options=kafka_options)
+        return
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    messages.select(*[c for c in ("key", "value") if c in messages.columns]).write.mode("overwrite").parquet(
+        f"{target.rstrip('/')}/topic={topic}/{stream}-{batch_id:012d}")
+
+
 def read_topic(spark: SparkSession, target: str, topic: str) -> DataFrame:
-    """All messages of one folder topic."""
-    return spark.read.parquet(target).filter(F.col("topic") == topic).drop("topic")
+    """All messages (``key``, ``value``) of one folder topic."""
+    return (spark.read.schema("key STRING, value STRING").option("recursiveFileLookup", "true")
+            .parquet(f"{target.rstrip('/')}/topic={topic}"))
 
 
 # --------------------------------------------------------------------------- message builders
@@ -75,6 +93,11 @@ def prediction_messages(preds: DataFrame) -> DataFrame:
     return preds.select(compact_json(preds, ["pred", "actual", "price", "ts_ms"]).alias("value"))
 
 
+def post_messages(posts: DataFrame) -> DataFrame:
+    """Created posts as compact JSON, keyed by their URI."""
+    return posts.select(F.col("uri").alias("key"), compact_json(posts, posts.columns).alias("value"))
+
+
 # --------------------------------------------------------------------------- relay
 
 def relay(frames: DataFrame, target: str, progress_dir: str, topic: str = "ticker",
@@ -122,7 +145,7 @@ def topic_stream(spark: SparkSession, topic: str, target: str | None = None,
             r = r.option(k, v)
         return r.load().select(F.col("key").cast("string"), F.col("value").cast("string"),
                                "topic", "partition", "offset", "timestamp")
-    r = spark.readStream.schema("key STRING, value STRING")
+    r = spark.readStream.schema("key STRING, value STRING").option("recursiveFileLookup", "true")
     if max_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_per_trigger))
     return (r.parquet(f"{target.rstrip('/')}/topic={topic}")

@@ -19,6 +19,7 @@ from tidemark.operators import ml
 from tidemark.operators import posts as po
 from tidemark.operators import firehose as fh
 from tidemark.operators import ticks as tk
+from tidemark.sources import topics
 from tidemark.sources.versioned import VersionedTable
 from tidemark.streaming.landing import (COMMITS_SCHEMA, FRAMES_SCHEMA, POSTS_SCHEMA,
                                         landing_stream, without_redeliveries)
@@ -137,13 +138,16 @@ def run_top_posts(spark: SparkSession, landing: str, out_dir: str, checkpoint: s
 
 def run_tail_job(spark: SparkSession, landing: str, out_dir: str, state_dir: str, checkpoint: str,
                  ticks_of: Callable[[DataFrame], DataFrame], compute: Callable[[DataFrame], DataFrame],
-                 tail: int, trigger: str | None = None, max_files: int | None = None):
+                 tail: int, trigger: str | None = None, max_files: int | None = None,
+                 messages: Callable[[DataFrame], DataFrame] | None = None, topic: str | None = None,
+                 publish_to: str | None = None, kafka_options: dict | None = None):
     """Run a row-window indicator on a stream, keeping each symbol's last ``tail``
     ticks (with their arrival numbers) as a state table between micro-batches.
 
     Each batch numbers its new ticks after the stored ones, runs ``compute`` (the
     batch operator) on stored tail plus new ticks, keeps the rows of new ticks,
-    and stores the new tail as the state version of that batch.
+    and stores the new tail as the state version of that batch.  With ``publish_to``
+    (or ``kafka_options``) the rows also go to ``topic`` as ``messages``.
     """
     state = VersionedTable(spark, state_dir, keep=STATE_VERSIONS)
 
@@ -162,6 +166,9 @@ def run_tail_job(spark: SparkSession, landing: str, out_dir: str, state_dir: str
         seen = numbered.select("frame_id", "_new")
         out = compute(numbered.drop("_new")).join(seen.filter("_new"), "frame_id", "left_semi")
         _write_batch(out, out_dir, batch_id)
+        if publish_to or kafka_options:
+            written = spark.read.parquet(batch_path(out_dir, batch_id))
+            topics.write_topic_batch(messages(written), topic, checkpoint, batch_id, publish_to, kafka_options)
         last = Window.partitionBy("product_id").orderBy(F.col("rn").desc())
         keep = numbered.withColumn("_k", F.row_number().over(last)).filter(F.col("_k") <= tail) \
             .drop("_k", "_new")
@@ -173,14 +180,16 @@ def run_tail_job(spark: SparkSession, landing: str, out_dir: str, state_dir: str
 def run_rsi(spark, landing, out_dir, state_dir, checkpoint, **kw):
     """RSI over the last 101 ticks, keeping each symbol's last 100 prices as state."""
     return run_tail_job(spark, landing, out_dir, state_dir, checkpoint,
-                        lambda b: tk.any_ticks(b).drop("ts"), ind.rsi, tail=100, **kw)
+                        lambda b: tk.any_ticks(b).drop("ts"), ind.rsi, tail=100,
+                        messages=topics.rsi_messages, **{"topic": "rsi"} | kw)
 
 
 def run_signals(spark, landing, out_dir, state_dir, checkpoint, **kw):
     """Bollinger-band buy signals, keeping each symbol's last 19 priced ticks."""
     return run_tail_job(spark, landing, out_dir, state_dir, checkpoint,
                         lambda b: tk.channel_ticks(b).filter(F.col("price").isNotNull()),
-                        ind.trading_signals, tail=19, **kw)
+                        ind.trading_signals, tail=19, messages=topics.signal_messages,
+                        **{"topic": "signals"} | kw)
 
 
 def run_scoring(spark, landing, out_dir, state_dir, checkpoint, models: DataFrame, **kw):
@@ -194,7 +203,8 @@ def run_scoring(spark, landing, out_dir, state_dir, checkpoint, models: DataFram
         return score_features(rows, models).select(
             "frame_id", "product_id", "price", "prediction", "prob_up", "prob_not_up")
     return run_tail_job(spark, landing, out_dir, state_dir, checkpoint,
-                        lambda b: tk.update_ticks(b), compute, tail=5, **kw)
+                        lambda b: tk.update_ticks(b), compute, tail=5, messages=topics.score_messages,
+                        **{"topic": "scores"} | kw)
 
 
 # --------------------------------------------------------------------------- block state
@@ -292,14 +302,21 @@ def _perceptron_group(key, pdfs, state: GroupState):
 
 
 def run_perceptron(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                   trigger: str | None = None, max_files: int | None = None):
+                   trigger: str | None = None, max_files: int | None = None, topic: str = "predictions",
+                   publish_to: str | None = None, kafka_options: dict | None = None):
     """Online perceptron per symbol; weights, bias and the last five ticks are
-    the keyed state, so a restart continues the same model."""
+    the keyed state, so a restart continues the same model.  With ``publish_to``
+    (or ``kafka_options``) each prediction also goes to ``topic`` as JSON."""
+    def each(batch: DataFrame, batch_id: int):
+        _write_batch(batch, out_dir, batch_id)
+        if publish_to or kafka_options:
+            written = spark.read.parquet(batch_path(out_dir, batch_id))
+            topics.write_topic_batch(topics.prediction_messages(written), topic, checkpoint, batch_id,
+                                     publish_to, kafka_options)
     ticks = tk.update_ticks(_frames(spark, landing, max_files), ticker_time=True)
     out = ticks.groupBy("product_id").applyInPandasWithState(
         _perceptron_group, PERCEPTRON_OUT, PERCEPTRON_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-                  checkpoint, trigger)
+    return _start(out.writeStream.foreachBatch(each).outputMode("append"), checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------- tables
@@ -322,7 +339,8 @@ def run_ingest_posts(spark: SparkSession, landing: str, posts_dir: str, accounts
                      quarantine_dir: str, topic_dir: str, checkpoint: str,
                      trigger: str | None = None, max_files: int | None = None):
     """Validate fetched statuses, quarantine rejects, publish normalized statuses,
-    and upsert the post and account tables per micro-batch."""
+    and upsert the post and account tables per micro-batch.  The statuses go to
+    the ``posts`` topic under ``topic_dir``."""
     posts = VersionedTable(spark, posts_dir, keep=STATE_VERSIONS)
     accounts = VersionedTable(spark, accounts_dir, keep=STATE_VERSIONS)
 
@@ -330,8 +348,8 @@ def run_ingest_posts(spark: SparkSession, landing: str, posts_dir: str, accounts
         norm = po.normalize(batch, texts=True).persist()
         _write_batch(norm.filter(~F.col("valid")).select("fetch_id").join(batch, "fetch_id"),
                      quarantine_dir, batch_id)
-        _write_batch(po.normalized_rows(norm).filter("valid").select("fetch_id", "server", "value"),
-                     topic_dir, batch_id)
+        topics.write_topic_batch(po.normalized_rows(norm).filter("valid").select(
+            F.col("id").cast("string").alias("key"), "value"), "posts", checkpoint, batch_id, topic_dir)
         valid = po.valid_posts(norm)
         p = po.upsert_posts(po.flat_posts(valid, ["fetched_at", "fetch_id"]),
                             posts.current(before=batch_id))
@@ -356,17 +374,40 @@ def run_materialize_posts(spark: SparkSession, landing: str, out_dir: str, check
 
 
 def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_dir: str,
-                       checkpoint: str, trigger: str | None = None, max_files: int | None = None):
-    """Created posts from decoded commits to the posts topic, storing the resume
-    cursor (latest seq divisible by 20) after every micro-batch."""
+                       checkpoint: str, trigger: str | None = None, max_files: int | None = None,
+                       topic: str = "posts", publish_to: str | None = None, kafka_options: dict | None = None):
+    """Created posts from decoded commits, storing the resume cursor (latest seq
+    divisible by 20) after every micro-batch; with ``publish_to`` (or
+    ``kafka_options``) they also go to ``topic`` as JSON.
+
+    With a new checkpoint and a stored cursor the stream continues after that
+    cursor, and leaves out commits behind it whose posts are already written.
+    """
     cursors = VersionedTable(spark, cursor_dir, keep=STATE_VERSIONS)
+    # Where this checkpoint began: its batches are numbered on from earlier ones.
+    begun = VersionedTable(spark, os.path.join(checkpoint, "resumed"))
+    if begun.current() is None:
+        last = cursors.current()
+        start = (0, None) if last is None else (cursors.current_version() + 1, last.first()["cursor"])
+        begun.commit(spark.createDataFrame([start], "first long, after long"))
+    first, after = begun.current().first()
 
     def each(batch: DataFrame, batch_id: int):
-        _write_batch(fh.created_posts(fh.classify_repo_ops(batch)), out_dir, batch_id)
+        version = first + batch_id
+        if after is not None:
+            batch = batch.filter(F.col("seq") > after)
         fresh = fh.resume_cursor(batch)
-        prev = cursors.current(before=batch_id)
+        if first:
+            earlier = spark.read.parquet(out_dir).filter(F.col("batch_id") < first)
+            batch = batch.join(earlier.select("seq").distinct(), "seq", "left_anti")
+        _write_batch(fh.created_posts(fh.classify_repo_ops(batch)), out_dir, version)
+        if publish_to or kafka_options:
+            written = spark.read.parquet(batch_path(out_dir, version))
+            topics.write_topic_batch(topics.post_messages(written), topic, checkpoint, batch_id,
+                                     publish_to, kafka_options)
+        prev = cursors.current(before=version)
         merged = fresh if prev is None else prev.unionByName(fresh).agg(F.max("cursor").alias("cursor"))
-        cursors.commit(merged.coalesce(1), version=batch_id)
+        cursors.commit(merged.coalesce(1), version=version)
     stream = without_redeliveries(landing_stream(spark, landing, COMMITS_SCHEMA, max_files),
                                   "seq")
     return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
