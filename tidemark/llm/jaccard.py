@@ -7,10 +7,12 @@ first, so a document with a quarter of shingles of its own has no leading one th
 1. The centre of a shingle's documents is the one that shares the largest part of its own set: among many edited
    copies, the least edited one.  Every document is compared with the centre that it shares most with.  The links
    found partition alike documents into groups, also very large ones, with one comparison for each document.
-2. The matrix of leading shingles by group says how many of a document's shingles a group holds at all.  Documents
-   of the smaller of two groups query the larger one.  A group that cannot reach the threshold by that bound stays
-   closed; the others are opened, and the document is compared with their members whose sizes, and counts of
-   shingles in a few parts, allow a link.
+2. The matrix of leading shingles by group says where in a document's order the first shingle lies that a group
+   holds at all.  What comes before it cannot be shared, which bounds the overlap and so the size of a partner.  Of two
+   alike sets the smaller one accepts partners of at least its own size at their first common shingle, so two groups
+   meet on a shingle only if one of them holds such a place.  Documents of the smaller group then query the larger one.
+   A group whose members are all too large by that bound stays closed; the others are opened, and the document is
+   compared with their members whose sizes, and counts of shingles in a few parts, allow a link.
 
 Every comparison is exact, on whole sets.  Nothing is sampled or capped.
 """
@@ -34,6 +36,8 @@ SIMILARITY_PERCENT = 75
 MAX_FREQUENT = 1 << 20
 # Parts that a set's shingles are counted in, to bound its overlap with another set without comparing them.
 _SPREAD = 128
+# Marks places that are known when a set is sent; others follow from the counts over all documents.
+_PLACED = 1 << 31
 # Shingles counted together in one task before their counts are passed on.
 _COUNTED = 1 << 21
 
@@ -92,8 +96,8 @@ def _lead(n: np.ndarray | F.Column, percent: int) -> np.ndarray | F.Column:
 def _routed(size: int, percent: int, parts: int, frequent):
     """Send every set's shingles to their hash ranges, so that they are counted over all documents.
 
-    Of the shingles known to be frequent, which come last in the order, only leading ones are sent.  With each
-    shingle goes how many of the most frequent ones sent are not leading.
+    Of the shingles known to be frequent, which come last in the order, only leading ones are sent, each with the
+    number of leading ones from its place on.  With the others goes by how many they exceed the leading ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
@@ -110,12 +114,13 @@ def _routed(size: int, percent: int, parts: int, frequent):
                     held = np.where(known[at] == x, times[at], 0)
                     x, rare = x[np.argsort(held, kind="stable")], int((held == 0).sum())
                 sets.append(x[:max(leading, rare)])
-                spare.append(max(rare - leading, 0))
+                spare.append(np.full(rare, rare - leading))
+                spare.append(np.arange(leading - rare, 0, -1) - _PLACED)
                 nodes.append(node)
             if sets:
                 sizes = [len(x) for x in sets]
                 offsets = np.concatenate([[0], np.cumsum(sizes)])
-                yield route(Words(np.concatenate(sets), offsets), np.repeat(spare, sizes), np.array(nodes), parts, 32)
+                yield route(Words(np.concatenate(sets), offsets), np.concatenate(spare), np.array(nodes), parts, 32)
 
     return run
 
@@ -135,7 +140,7 @@ def _shared(parts: int):
         holders = np.repeat(counts, counts)
         several = holders > 1
         shingles, nodes = hashes[several].astype(np.int64) | (part << 32), nodes[several]
-        # Both numbers in one: the upper half is the same for all shingles of a set.
+        # Both numbers in one.
         places = (spare[several] << 32) | holders[several]
         home = ((nodes.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         order = np.lexsort((nodes, home))
@@ -152,15 +157,19 @@ def _shared(parts: int):
 
 
 def _leading(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    """Each set's leading shingles, less those that no other set has."""
+    """Each set's leading shingles that others have, with the number of leading ones from their place on."""
     shingles, nodes, places = received(rows, 64)
-    order = np.lexsort((shingles, -(places & 0xFFFFFFFF), nodes))
-    nodes = nodes[order]
+    spare = places >> 32
+    placed = spare < -(_PLACED >> 1)
+    order = np.lexsort((shingles, -(places & 0xFFFFFFFF), placed, nodes))
+    nodes, spare, placed = nodes[order], spare[order], placed[order]
     first = np.flatnonzero(np.diff(nodes, prepend=~nodes[:1]))
     rank = np.arange(len(nodes)) - np.repeat(first, np.diff(np.append(first, len(nodes))))
-    keep = rank >= places[order] >> 32
+    tail = np.where(placed, spare + _PLACED, rank + 1 - spare)
+    keep = tail > 0
     yield pa.RecordBatch.from_arrays(
-        [pa.array(shingles[order][keep].view(np.int64)), pa.array(nodes[keep])], ["shingle", "node"])
+        [pa.array(shingles[order][keep].view(np.int64)), pa.array(nodes[keep]), pa.array(tail[keep])],
+        ["shingle", "node", "tail"])
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -216,7 +225,7 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     frequent = spark.sparkContext.broadcast((known.view(np.uint64)[order], times[order]))
 
     counted = exchange(docs.mapInArrow(_routed(size, percent, parts, frequent), ROUTED), parts, _shared(parts), ROUTED)
-    shared = stored(exchange(counted, parts, _leading, "shingle long, node long"), "shared")
+    shared = stored(exchange(counted, parts, _leading, "shingle long, node long, tail long"), "shared")
     sizes = nodes.select("node", "n")
 
     # What a pair's overlap must be at least, less what sets of these sizes can share beyond their leading shingles.
@@ -239,25 +248,33 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
 
     group = components(links)
     grouped = sizes.join(group, "node", "left").select("node", "n", F.coalesce("component", "node").alias("grp"))
-    spans = grouped.groupBy("grp").agg(F.count("*").alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))
-    grouped = stored(grouped.join(spans, "grp").select(
-        "node", "n", F.struct("members", "grp").alias("grp"), "low", "high"), "groups")
-    placed = shared.join(grouped, "node")
+    members = grouped.groupBy("grp").agg(F.count("*").alias("members"))
+    grouped = stored(grouped.join(members, "grp").select("node", "n", F.struct("members", "grp").alias("grp")), "groups")
+    # The largest set that can be alike if this is the first shingle in common.
+    top = F.floor((_lead(n, percent) - 1 + F.col("tail")) * (100 + percent) / percent) - n
+    placed = shared.join(grouped, "node").select("shingle", "node", "n", "grp", top.alias("top"))
     several = placed.groupBy("shingle").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).filter("x != y")
     rows = stored(placed.join(several.select("shingle"), "shingle"), "placed")
-    matrix = rows.select("shingle", F.col("grp").alias("other"), "low", "high").distinct()
-    low = F.greatest("low", F.ceil(n * percent / 100))
-    high = F.least("high", F.floor(n * 100 / percent))
-    opened = (rows.drop("low", "high").join(matrix, "shingle").filter("grp < other")
-              .groupBy("node", "n", "other", "low", "high").agg(F.count("*").alias("both"))
-              .filter((low <= high) & (F.col("both") >= F.least(needed(n, low), needed(n, high)))))
+    matrix = stored(rows.groupBy("shingle", "grp").agg(
+        F.min("n").alias("low"), F.max("top").alias("top"), F.max(F.expr("top >= n")).alias("wide")), "matrix")
+    held = matrix.toDF("shingle", "held_grp", "held_low", "held_top", "held_wide")
+    met = (matrix.filter("wide").join(held, "shingle")
+           .filter("grp != held_grp and (grp < held_grp or not held_wide) and low <= held_top and held_low <= top")
+           .select("shingle", F.least("grp", "held_grp").alias("grp"), F.greatest("grp", "held_grp").alias("other"),
+                   F.when(F.expr("grp < held_grp"), F.col("held_low")).otherwise(F.col("low")).alias("low"),
+                   F.when(F.expr("grp < held_grp"), F.col("held_top")).otherwise(F.col("top")).alias("most")))
+    opened = (rows.join(met, ["shingle", "grp"]).filter("low <= top and n <= most")
+              .groupBy("node", "n", "other").agg(F.max("top").alias("top")))
     # No two sets share more than their smaller counts in each part.
-    most = F.aggregate(F.zip_with("spread", "other_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    common = F.aggregate(F.zip_with("spread", "other_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
     spreads = nodes.select("node", "spread")
-    members = grouped.join(spreads, "node").select(
-        F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("other"), F.col("spread").alias("other_spread"))
+    # What a member's own first shared shingle allows.
+    reach = rows.groupBy("node").agg(F.max("top").alias("most"))
+    members = grouped.join(reach, "node").join(spreads, "node").select(
+        F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("other"), "most", F.col("spread").alias("other_spread"))
     more = (opened.join(spreads, "node").join(members, "other")
-            .filter(allowed(n, m) & (F.col("both") >= needed(n, m)) & (most >= F.ceil((n + m) * percent / (100 + percent))))
+            .filter(allowed(n, m) & (m <= F.col("top")) & (n <= F.col("most"))
+                    & (common >= F.ceil((n + m) * percent / (100 + percent))))
             .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
     links = links.union(_compared(more, docs, nodes, size, percent))
 
