@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.session import checkpoint_root
+
 # A side is broadcast only when it has at most this many rows.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -22,17 +24,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` so later jobs start from it rather than its whole plan.
 
-    Uses a reliable checkpoint in the session's shared checkpoint folder when one
-    is configured (it survives executor loss); otherwise the rows are persisted
-    in memory and on disk, and rebuilt from lineage if an executor is lost.
+    The rows go to the session's shared checkpoint folder, so they survive the loss of
+    an executor.  On a cluster that names no such folder this raises.
     """
-    from pyspark import StorageLevel
-    from tidemark.session import checkpoint_root
-    try:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    except RuntimeError:
-        pass
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    context = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
