@@ -223,3 +223,10 @@ def test_languages_are_told_apart_on_held_out_rows(spark, empty, sf001):
     assert [got[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and got[4].lang_pred != "und"
     assert {r.lang_pred for r in identify(odd, empty).collect()} == {"und"}
     assert identify(empty, docs).count() == 0
+
+
+def test_the_only_language_of_a_family_is_named(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang in ('en', 'de', 'fr')")
+    found = identify(docs.filter("doc_id % 4 = 1"), docs.filter("doc_id % 4 != 1")).collect()
+    assert {r.lang_pred for r in found} == {"en", "de", "fr"}
+    assert sum(r.lang == r.lang_pred for r in found) > 0.97 * len(found)

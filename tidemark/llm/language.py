@@ -7,6 +7,7 @@ sample of labelled documents; prediction reads every text whole.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -79,7 +80,9 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> dict[tuple[st
     """
     labelled = labelled.filter("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    family = {x: FAMILIES.get(x, x) for x in counts}
+    held = Counter(FAMILIES.get(x, x) for x in counts)
+    # The only labelled language of a family stands for itself, as there is no second step that would name it.
+    family = {x: f if held[f := FAMILIES.get(x, x)] > 1 else x for x in counts}
     tasks = [("", a, b) for a, b in combinations(sorted(set(family.values())), 2)] + [
         (family[a], a, b) for a, b in combinations(sorted(counts), 2) if family[a] == family[b]]
     if not tasks:
