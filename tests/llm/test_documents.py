@@ -175,6 +175,21 @@ def test_prefix_hashes_answer_spans():
     assert 0.4 < likeness(fingerprint("a" * 100), fingerprint("a" * 50 + "b" * 50)) <= 0.5
 
 
+def test_likeness_counts_equal_spans_wherever_they_lie():
+    for middle in (" ".join(passage(7, 300)), "the quick brown fox jumps over it " * 60):
+        text = "begin " + middle + " end"
+        near = "started with " + middle + " stop"
+        assert likeness(fingerprint(text), fingerprint(near)) > 0.9
+    first, second, other = (" ".join(passage(seed, 200)) for seed in (8, 9, 10))
+    assert 0.9 < likeness(fingerprint(f"{first} {second}"), fingerprint(f"{second} {first}")) < 1
+    # A span counts only as often as both texts have it, and different texts hold next to nothing in common.
+    assert likeness(fingerprint(f"{other} {first} {other}"), fingerprint(f"{first} {first} {first}")) < 0.4
+    assert likeness(fingerprint(first), fingerprint(other)) < 0.05
+    words = passage(11, 4000)
+    changed = " ".join("new" if i % 40 == 0 else x for i, x in enumerate(words))
+    assert likeness(fingerprint(" ".join(words)), fingerprint(changed)) > 0.5
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts(docs, texts, empty, spark):
     rows = shard_documents(docs, 3).collect()
     assert {r.doc_id: r["size"] for r in rows} == {d: len((t or "").encode()) + 1 for d, t in texts.items()}

@@ -1,8 +1,10 @@
 """Fingerprints from prefix polynomial hashes.
 
 The prefix hashes of a text answer whether any two spans are equal, in constant time, and find the longest common
-extension of two places by binary search.  A fingerprint keeps the hash of the whole text and those of evenly spaced
-prefixes and suffixes; two fingerprints alone tell how much of their texts' beginnings and ends is equal.
+extension of two places by binary search.  A fingerprint keeps the hash of the whole text, those of evenly spaced
+prefixes and suffixes, and those of the prefixes that end at *cuts*: places chosen by the few characters after them, so
+that an equal passage is cut alike wherever it lies.  Two fingerprints alone tell how much of their texts' beginnings
+and ends is equal, and which spans between cuts both texts hold.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_812_433_253)
 # A fingerprint holds from this many prefixes to twice as many, if the text is that long.
 MARKS = 16
+# A cut is chosen by the hash of this many characters.  A fingerprint has one cut for each SPAN characters, up to CUTS,
+# and more only where a chosen passage repeats.
+WINDOW, SPAN, CUTS = 8, 32, 1024
 
 
 class _Powers:
@@ -70,9 +75,25 @@ class PrefixHashes:
                 high = half - 1
         return low
 
+    def cuts(self) -> np.ndarray:
+        """Rows of a cut's key, place and prefix hash: all places whose key is not below the smallest one chosen."""
+        p, sums, places = np.uint64(PRIME), self.sums[0], max(self.n - WINDOW + 1, 0)
+        keys = ((sums[WINDOW:] - sums[:places]) % p * self.inverse[0][:places] % p).astype(np.uint32)
+        fresh = np.ones(places, bool)
+        for back in range(1, min(WINDOW, places)):
+            # Inside a run such as a ruled line, every place looks like the one before.
+            fresh[back:] &= keys[back:] != keys[:-back]
+        fresh[:1] = False
+        at = np.flatnonzero(fresh)
+        most = min(1 + self.n // SPAN, CUTS)
+        if len(at) > most:
+            own = keys[at]
+            at = at[own >= np.partition(own, len(own) - most)[len(own) - most]]
+        return np.stack([keys[at], at, sums[at] % p], axis=1).astype(">u4")
+
 
 def fingerprint(text: str | None) -> str:
-    """Length, whole hash and marks in hexadecimal digits: equal texts have equal ones (null as empty)."""
+    """Length, whole hash, marks and cuts in hexadecimal digits: equal texts have equal ones (null as empty)."""
     hashes = PrefixHashes(text or "")
     n, step = hashes.n, 1
     while n // step >= 2 * MARKS:
@@ -80,23 +101,44 @@ def fingerprint(text: str | None) -> str:
     at = np.arange(step, n + 1, step)
     marks = np.concatenate([hashes.spans(np.zeros_like(at), at), hashes.spans(n - at, np.full_like(at, n))])
     short = (marks & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
-    return f"{n:x}-{int(hashes.spans(0, n)):016x}-{short}"
+    return f"{n:x}-{int(hashes.spans(0, n)):016x}-{short}-{hashes.cuts().tobytes().hex()}"
 
 
-def _parts(mark: str) -> tuple[int, str, int, str]:
-    n, whole, marks = mark.split("-")
+def _parts(mark: str) -> tuple[int, int, int, str, np.ndarray]:
+    n, whole, marks, cuts = mark.split("-")
     n, step = int(n, 16), 1
     while n // step >= 2 * MARKS:
         step *= 2
-    return n, whole, step, marks
+    return n, int(whole, 16), step, marks, np.frombuffer(bytes.fromhex(cuts), ">u4").reshape(-1, 3).astype(np.int64)
+
+
+def _held(n: int, whole: int, cuts: np.ndarray, least: int, begin: int, end: int) -> dict[int, int]:
+    """Characters from ``begin`` to ``end`` places before the text's end, by the span that holds them.
+
+    Spans lie between cuts whose keys are at least ``least``; equal ones have the same hash and length.
+    """
+    cuts = cuts[cuts[:, 0] >= least]
+    at, sums = np.zeros((2, len(cuts) + 2), np.int64)
+    at[1:-1], sums[1:-1], at[-1], sums[-1] = cuts[:, 1], cuts[:, 2], n, whole >> 31
+    hashes = (sums[1:] - sums[:-1]) % PRIME * _POWERS[0].upto(n)[1][at[:-1]].astype(np.int64) % PRIME
+    spans = hashes << 32 | at[1:] - at[:-1]
+    inside = np.minimum(np.maximum(at, begin), max(n - end, begin))
+    out: dict[int, int] = {}
+    for span, size in zip(spans.tolist(), (inside[1:] - inside[:-1]).tolist(), strict=True):
+        out[span] = out.get(span, 0) + size
+    return out
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text, 0 to 1, that the common beginning and end make up, from two fingerprints."""
+    """Share of the longer text, 0 to 1, that both texts hold, from two fingerprints; only equal texts reach 1.
+
+    It counts the common beginning and end and, between them, equal spans wherever they lie, each as often as both
+    texts have it.
+    """
     if a == b:
         return 1.0
-    (n, _, s, x), (m, _, t, y) = _parts(a), _parts(b)
-    step, total = max(s, t), 0
+    (n, whole, s, x, own_cuts), (m, other, t, y, other_cuts) = _parts(a), _parts(b)
+    step, ends = max(s, t), []
     for half in (0, 1):
         own = [v[half * len(v) // 2:(half + 1) * len(v) // 2] for v in (x, y)]
         mark = [lambda k, v=v, by=by: v[8 * (k * step // by - 1):8 * (k * step // by)] for v, by in zip(own, (s, t), strict=True)]
@@ -104,8 +146,11 @@ def likeness(a: str, b: str) -> float:
         while low < high:
             mid = (low + high + 1) // 2
             low, high = (mid, high) if mark[0](mid) == mark[1](mid) else (low, mid - 1)
-        total += low * step
-    return min(total, min(n, m)) / max(n, m, 1)
+        ends.append(low * step)
+    least = max(int(cuts[:, 0].min()) if len(cuts) else 0 for cuts in (own_cuts, other_cuts))
+    own, others = _held(n, whole, own_cuts, least, *ends), _held(m, other, other_cuts, least, *ends)
+    shared = sum(min(own[span], others[span]) for span in own.keys() & others.keys())
+    return min(sum(ends) + shared, n, m, max(n, m) - 1) / max(n, m)
 
 
 def with_next(docs: DataFrame, work, schema: str) -> DataFrame:
