@@ -21,10 +21,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letters; fill in ``lang`` where it is missing."""
+    """Drop documents without any letters; fill in ``lang`` where it is missing.
+
+    Where no document has a ``lang`` to learn from, it stays missing.
+    """
     apply_required_conf(spark)
-    found = identify(docs, docs.select("doc_id", "text", "lang")).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    known = F.col("lang_pred") != UNKNOWN
+    found = identify(docs, docs.select("doc_id", "text", "lang")).filter(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -71,3 +71,10 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
     none = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, root).count() == 0
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "plain words", None, "a", 11), (2, "12 !?", None, "a", 5), (3, None, "en", "a", 0), (4, "\u65e5\u672c", None, "a", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (4, None)]
