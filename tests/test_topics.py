@@ -76,3 +76,14 @@ def test_score_messages_format(spark):
                                "product_id string, price double, prediction string, prob_up double, prob_not_up double")
     msg = json.loads(topics.score_messages(df).first().value)
     assert msg["text"] == "A 3000.46 -> UP (up 0.612, not up 0.388)"
+
+
+def test_json_lines_replay_sends_each_line(spark, workdir):
+    from tidemark.plans import storage
+    folder, target = os.path.join(workdir, "archive"), os.path.join(workdir, "topics")
+    # Made-up lines: padded, blank and not JSON.
+    lines = ['{"product_id":"A-USD","price":1.0}', '  {"product_id":"B-USD","price":null}\t', " \t ", "", "ping"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(folder)
+    out = storage.replay_archive_jsonl(spark, folder, publish_to=target)
+    sent = sorted(r.value for r in topics.read_topic(spark, target, "ticker").collect())
+    assert sent == sorted(r.value for r in out.collect()) == sorted(x.strip() for x in lines if x.strip())

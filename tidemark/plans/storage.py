@@ -19,6 +19,16 @@ def replay_archive_parquet(spark: SparkSession, root: str, publish_to: str | Non
     return out
 
 
+def replay_archive_jsonl(spark: SparkSession, folder: str, publish_to: str | None = None,
+                         topic: str = "ticker", kafka_options: dict | None = None) -> DataFrame:
+    """Every non-blank line of the JSON-lines archive in ``folder``, unparsed; with
+    ``publish_to`` (or ``kafka_options``) all are sent to the ticker topic."""
+    out = ar.jsonl_lines(spark, folder)
+    if publish_to or kafka_options:
+        write_topic(out, publish_to, topic, kafka_options)
+    return out
+
+
 def preview_archive(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The first 100 archive rows as JSON lines with the total row count."""
     return ar.preview(read_table(spark, root, "ticker_archive"), n)
