@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tidemark.llm.graph import components
+from tidemark.llm.jobs import commit_history
 from tidemark.llm.rollups import TokenTotals, signed_changes
 from tidemark.llm.vectors import link_vectors
 
@@ -59,6 +60,21 @@ def test_token_totals_follow_changes_once(spark, workdir):
         ("a", "en", "v1", 1, 12), ("b", "fr", "v1", 1, 7), ("a", "en", "v2", 1, 1)}
 
 
+def test_token_totals_of_a_changing_corpus_equal_the_full_count(spark, workdir):
+    rows = [(i, "ab"[i % 2], ["en", "fr", None][i % 3], "v1", i % 50) for i in range(400)]
+    counts = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokenizer string, n_tokens long")
+    store = TokenTotals(spark, f"{workdir}/totals")
+    commit_history(store, counts)
+    want = {}
+    for _, *key, n in rows:
+        documents, tokens = want.get(tuple(key), (0, 0))
+        want[tuple(key)] = documents + 1, tokens + n
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in store.totals().collect()} == want
+    # Deletes take documents away, so that a batch on its own has totals below zero.
+    assert store.table.versions() == [1, 2, 3]
+    assert spark.read.parquet(store.table.version_path(2)).filter("documents < 0").count() > 0
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -68,15 +68,33 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Token totals of all documents by source, language and tokenizer, built from a first batch of changes."""
+    """Token totals of all documents by source, language and tokenizer, built from several batches of changes."""
     path = tokenizer or tokenizer_file(WORD_TOKENIZER)
-    counts = count_tokens(read(spark, root, "documents", "doc_id", "text", "source", "lang"), path,
-                          os.path.basename(path))
+    counted = scratch_path(spark, "counts")
+    count_tokens(read(spark, root, "documents", "doc_id", "text", "source", "lang"), path,
+                 os.path.basename(path)).write.parquet(counted)
     store = TokenTotals(spark, scratch_path(spark, "totals"))
-    store.commit(1, signed_changes(None, counts))
+    commit_history(store, spark.read.parquet(counted))
     return store.totals()
 
 
+def commit_history(store: TokenTotals, counts: DataFrame) -> None:
+    """Lead an empty ``store`` to the totals of ``counts`` as a corpus that changes would, by fourths of its documents.
+
+    The first fourth comes with the second batch.  The second is counted before its texts are whole, and revised.  The
+    third is deleted and comes back.  The last has no language at first.  The second batch is also sent once more.
+    """
+    fourth = F.pmod(F.xxhash64("doc_id"), F.lit(4))
+    early = counts.filter(fourth != 0).withColumns({
+        "n_tokens": F.when(fourth == 1, F.floor(F.col("n_tokens") / 2)).otherwise(F.col("n_tokens")),
+        "lang": F.when(fourth != 3, F.col("lang"))})
+    later = counts.filter(fourth != 2)
+    store.commit(1, signed_changes(None, early))
+    store.commit(2, signed_changes(early, later))
+    store.commit(3, signed_changes(later, counts))
+    store.commit(2, signed_changes(early, later))
+
+
 def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's number of five-word shingles and the smallest document it is linked with."""
     return link_documents(read(spark, root, "documents", "doc_id", "text"))
