@@ -45,6 +45,12 @@ def test_distributed_fit_matches_numpy(spark):
         assert abs(model[k].intercept - b) < 1e-7
 
 
+def test_unfinished_fit_names_its_symbols(spark):
+    df, *_ = _rows(spark)
+    with pytest.raises(ArithmeticError, match="2 passes for: A; B"):
+        ml.fit_logistic(df, features="features", max_iter=2)
+
+
 def test_single_label_symbol_gives_no_model(spark):
     df = spark.createDataFrame([(1, "A", [1.0, 0.0, 0.0, 0.0, 0.0], 1), (2, "A", [0.0, 1.0, 0.0, 0.0, 0.0], 1)],
                                "frame_id bigint, product_id string, features array<double>, label int")

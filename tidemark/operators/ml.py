@@ -163,7 +163,8 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
     weight ``n / (2 n_label)`` and ``s`` = +1 for label 1, -1 for 0.  Keys with
     one label give no row.  Output: keys, coefficients, intercept, n_rows.
     Newton steps converge quadratically, so stopping once a step is below
-    ``tol`` leaves an error of order ``tol**2``.
+    ``tol`` leaves an error of order ``tol**2``.  Raises ``ArithmeticError``
+    with the keys that have not come so far after ``max_iter`` passes.
     """
     spark = rows.sparkSession
     keys = list(keys)
@@ -221,6 +222,10 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
                 if s.get("iterated") and moved < tol:
                     s["done"] = True
                 s["iterated"] = True
+        unfinished = [", ".join(map(str, k)) for k, s in state.items() if not s["done"]]
+        if unfinished:
+            raise ArithmeticError(f"the logistic fit has not converged after {max_iter} passes for: "
+                                  + "; ".join(sorted(unfinished)))
         out = [(*k, [float(v) for v in s["theta"][:-1]], float(s["theta"][-1]), int(s["n"]))
                for k, s in state.items()]
         return spark.createDataFrame(out, _model_schema(rows, keys))
