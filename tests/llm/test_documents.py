@@ -14,7 +14,7 @@ from tidemark.llm.language import identify
 from tidemark.llm.mixing import mix, mixed_documents
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.sharding import shard_documents
-from tidemark.llm.token_files import EliasFano, read_tokens, write_tokens
+from tidemark.llm.token_files import EliasFano, find_tokens, read_tokens, write_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bucket string, part int, node string"
@@ -152,8 +152,12 @@ def test_token_files_match_the_tokenizer(spark, docs, texts, empty, workdir):
         ids = [*plain.encode(texts[d] or "", add_special_tokens=False).ids, 1]
         assert (got[d].start, bytes(got[d].ids)) == (at, np.array(ids, "<u4").tobytes())
         at += len(ids)
+    some = [*sorted(texts)[::3], max(texts), min(texts) - 1, min(texts) + 1, max(texts) + 1]
+    found = find_tokens(spark, f"{workdir}/tokens", some).collect()
+    assert sorted(found) == sorted(got[d] for d in set(some) & set(texts))
+    assert find_tokens(spark, f"{workdir}/tokens", []).count() == 0
     write_tokens(empty, path, f"{workdir}/none")
-    assert read_tokens(spark, f"{workdir}/none").count() == 0
+    assert read_tokens(spark, f"{workdir}/none").count() == find_tokens(spark, f"{workdir}/none", [1]).count() == 0
 
 
 def test_fingerprints(docs, texts, empty):

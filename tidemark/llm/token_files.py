@@ -18,7 +18,8 @@ from __future__ import annotations
 import json
 import re
 import struct
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -192,11 +193,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
      .write.parquet(path))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document in a token table.
-
-    ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned 32-bit integers.
-    """
+def _segments(spark: SparkSession, path: str) -> DataFrame:
+    """A token table's segments, each with the number of ids before it as ``base``."""
     table = spark.read.parquet(path)
     sizes = table.select("part", "seq", "n_tokens")
     before = Window.unboundedPreceding
@@ -204,7 +202,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         F.sum("n").over(Window.orderBy("part").rowsBetween(before, -1)), F.lit(0)).alias("base"))
     bases = (sizes.join(parts, "part").select("part", "seq", (F.col("base") + F.coalesce(F.sum("n_tokens").over(
         Window.partitionBy("part").orderBy("seq").rowsBetween(before, -1)), F.lit(0))).alias("base")))
+    return table.join(bases, ["part", "seq"]).select("first_doc", "width", "docs", "ends", "ids", "base")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, ids`` of every document in a token table.
 
+    ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned 32-bit integers.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             ends = EliasFano(row["ends"]).values()
@@ -215,5 +220,28 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                  pa.array([ids[4 * a:4 * b] for a, b in zip(starts, ends, strict=True)], pa.binary())],
                 ["doc_id", "start", "ids"])
 
-    return table.join(bases, ["part", "seq"]).select("first_doc", "width", "docs", "ends", "ids", "base").mapInArrow(
-        run, "doc_id long, start long, ids binary")
+    return _segments(spark, path).mapInArrow(run, "doc_id long, start long, ids binary")
+
+
+def find_tokens(spark: SparkSession, path: str, doc_ids: Iterable[int]) -> DataFrame:
+    """The rows of :func:`read_tokens` for the given documents alone; ids that the table does not hold give none.
+
+    Each document's place is looked up in its segment, whose other boundaries are not decoded.
+    """
+    wanted = sorted(set(doc_ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            docs, ends, first, width = EliasFano(row["docs"]), EliasFano(row["ends"]), row["first_doc"], row["width"]
+            last, found = first + docs.select(docs.n - 1), []
+            for doc in wanted[bisect_left(wanted, first):bisect_left(wanted, last + 1)]:
+                i = bisect_left(range(docs.n), doc - first, key=docs.select)
+                if docs.select(i) == doc - first:
+                    a, b = ends.select(i - 1) if i else 0, ends.select(i)
+                    ids = np.frombuffer(row["ids"], f"<u{width}", b - a, a * width).astype("<u4").tobytes()
+                    found.append({"doc_id": doc, "start": row["base"] + a, "ids": ids})
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    held = _segments(spark, path).filter(F.col("first_doc") <= (wanted[-1] if wanted else None))
+    return held.mapInArrow(run, "doc_id long, start long, ids binary")
