@@ -1,4 +1,4 @@
-"""Jobs over the landed ``documents`` and ``embeddings`` tables in folder ``root``.
+"""Jobs over the landed ``documents``, ``embeddings`` and ``pages`` tables in folder ``root``.
 
 Each applies one operator to its whole table and returns one narrow row per document or vector, so that a run can
 be audited and compared with another one without moving texts.  Tokenizer files are read from the folder that the
@@ -8,10 +8,14 @@ environment variable ``TOKENIZER_DIR`` names, unless a path is given.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.llm.alignment import compare_tokenizers
 from tidemark.llm.bpe import decode_tokens, encode_texts
+from tidemark.llm.centroids import cluster
+from tidemark.llm.extraction import extract_texts
 from tidemark.llm.fingerprints import compare_edits
 from tidemark.llm.jaccard import link_documents
 from tidemark.llm.language import identify
@@ -25,6 +29,8 @@ from tidemark.llm.vectors import link_vectors
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -124,3 +130,28 @@ def shard_by_bytes(spark: SparkSession, root: str) -> DataFrame:
     placed = shard_documents(read(spark, root, "documents", "doc_id", "text"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster and squared distance, beside its cluster's centroid and the sums of distances."""
+    found, centroids = cluster(read(spark, root, "embeddings", "vec_id", "embedding"))
+    sums = {r.cluster: int(r.total) for r in found.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38, 0)")).alias("total")).collect()}
+    # One row for each centroid.
+    rows = [(c, n, sum(sums.values()), sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest())
+            for c, n in sums.items()]
+    table = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(table), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def align_tokenizers(spark: SparkSession, root: str, byte_level: str | None = None,
+                     pieces: str | None = None) -> DataFrame:
+    """How each document's tokens of a byte-level and of a piece tokenizer line up, and how common its links are."""
+    return compare_tokenizers(read(spark, root, "documents", "doc_id", "text"),
+                              byte_level or tokenizer_file(BYTE_TOKENIZER), pieces or tokenizer_file(PIECE_TOKENIZER))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_texts(read(spark, root, "pages", "page_id", "url", "html"))
