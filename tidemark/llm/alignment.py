@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from tidemark.llm.words import blocks
 # Single spaces between other characters.  No token of either tokenizer reaches over one from the left, so what lies
 # between two of them is encoded on its own, and only once where it repeats.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN, _LONGEST = 300_000, 64
+_KNOWN, _LONGEST = 200_000, 64
 
 
 def groups(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -75,32 +75,44 @@ class Pair:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
-        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
-
-    def learn(self, parts: list[str]) -> dict[str, tuple[list[int], list[int]] | None]:
+        # Ids of a part as 32-bit numbers, by each tokenizer.
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _byte_level(self, parts: list[str]) -> Iterator[list[int]]:
+        """Ids of a space and each part.  The tokenizer merges a run of letters as a whole, without cutting it first."""
+        mixed = iter(self.a.encode_batch_fast([" " + p for p in parts if not p.isalpha()], add_special_tokens=False))
+        for part in parts:
+            if part.isalpha():
+                signs = "".join([_BYTE_SIGNS[b] for b in (" " + part).encode()])
+                yield [t.id for t in self.a.model.tokenize(signs)]
+            else:
+                yield next(mixed).ids
+
+    def learn(self, parts: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
         """Both tokenizers' ids of a space and each part; None where their bytes aren't that text."""
         found = {}
-        encoded = zip(parts, self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False),
-                      self.b.encode(parts, num_threads=1))
-        for part, a, b in encoded:
-            want, a = (" " + part).encode(), a.ids
-            same = (b"".join(map(self.a_bytes.__getitem__, a)) == want
-                    and b"".join(map(self.b_bytes.__getitem__, b)) == want)
-            found[part] = (a, b) if same else None
+        for k in range(0, len(parts), 2000):
+            some = parts[k:k + 2000]
+            for part, a, b in zip(some, self._byte_level(some), self.b.encode(some, num_threads=1), strict=True):
+                want = (" " + part).encode()
+                same = (b"".join([self.a_bytes[t] for t in a]) == want and b"".join([self.b_bytes[t] for t in b]) == want)
+                found[part] = (pack(f"{len(a)}i", *a), pack(f"{len(b)}i", *b)) if same else None
         return found
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of a space and each text by both tokenizers; none for an empty text or one that they don't keep."""
         parts = [_CUT.split(t) if t else [] for t in texts]
-        new = self.learn(list({p for x in parts for p in x if p not in self.known}))
+        new = self.learn(list(set().union(*parts).difference(self.known)))
+        self.known.update(new)
         for x in parts:
-            ids = [self.known[p] if p in self.known else new[p] for p in x]
+            ids = [self.known[p] for p in x]
             if None in ids:
                 ids = []
-            yield tuple(np.fromiter(chain.from_iterable(i[side] for i in ids), np.int32) for side in (0, 1))
+            yield tuple(np.frombuffer(b"".join([i[side] for i in ids]), np.int32) for side in (0, 1))
         if len(self.known) > _KNOWN:
             self.known.clear()
-        self.known.update((p, i) for p, i in new.items() if len(p) <= _LONGEST)
+        for part in filter(lambda p: len(p) > _LONGEST, new):
+            self.known.pop(part, None)
 
 
 _PAIRS: dict[int, Pair] = {}
@@ -166,13 +178,25 @@ def count_links(aligned: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def written(a: list[str], b: list[str], a_sizes: list[int], b_sizes: list[int]) -> str:
-    """Groups as text: ids of ``a`` with commas, a bar, ids of ``b``; groups are parted by semicolons."""
-    out, i, j = [], 0, 0
-    for m, n in zip(a_sizes, b_sizes):
-        out.append(f"{a[i]}|{b[j]}" if m == n == 1 else f"{','.join(a[i:i + m])}|{','.join(b[j:j + n])}")
-        i, j = i + m, j + n
-    return ";".join(out)
+class Writer(dict):
+    """Writes groups as text: ids of ``a`` with commas, a bar, ids of ``b``; groups are parted by semicolons.
+
+    Remembers each id with the sign that follows it, under three times the id plus the sign's place.
+    """
+
+    def __missing__(self, code: int) -> bytes:
+        self[code] = f"{code // 3}{',|;'[code % 3]}".encode()
+        return self[code]
+
+    def write(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+        last_a, last_b = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
+        codes = np.empty(len(a) + len(b), np.int64)
+        first, second = 3 * a.astype(np.int64), 3 * b.astype(np.int64)
+        first[last_a] += 1
+        second[last_b] += 2
+        codes[np.arange(len(a)) + np.repeat(last_b + 1 - b_sizes, a_sizes)] = first
+        codes[np.arange(len(b)) + np.repeat(last_a + 1, b_sizes)] = second
+        return b"".join([self[c] for c in codes.tolist()])[:-1]
 
 
 def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -194,7 +218,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n, best = known.value
-        text: Callable[[np.ndarray], list[str]] = lambda ids: list(map(str, ids.tolist()))
+        writer = Writer()
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 part = batch.slice(k, 200)
@@ -203,8 +227,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 sums, bests = (np.concatenate([[0], np.cumsum(x[at])]) for x in (n, best))
                 sizes = [np.asarray(part[c].value_lengths()).astype(np.int64) for c in ("a", "b", "a_sizes")]
                 rows = zip(*(part[c] for c in ("a", "b", "a_sizes", "b_sizes")))
-                digests = [sha256(written(*(text(np.asarray(x.values)) for x in row[:2]),
-                                          *(np.asarray(x.values).tolist() for x in row[2:])).encode()).hexdigest()
+                digests = [sha256(writer.write(*(np.asarray(x.values) for x in row))).hexdigest()
                            if len(row[0]) else "" for row in rows]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *(pa.array(x) for x in (*sizes, sizes[2], bests[bounds[1:]] - bests[bounds[:-1]],
