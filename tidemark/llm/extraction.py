@@ -150,10 +150,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """
     keyed = pages.filter("host is not null and html is not null").select(
         "host", "html", F.xxhash64("html").alias("digest")).withColumn("slice", F.pmod("digest", F.lit(REFERENCES)))
-    least = keyed.groupBy("host", "slice").agg(F.min("digest").alias("digest"))
-    chosen = keyed.join(least, ["host", "slice", "digest"]).select("host", "slice", "html")
-    trees = chosen.mapInArrow(_skeletons, "host string, slice long, tree string").groupBy("host", "slice").agg(
-        F.min("tree").alias("tree"))
+    # Each task keeps one page for a host and slice, so no more than these are shuffled.
+    chosen = keyed.groupBy("host", "slice").agg(F.min_by("html", "digest").alias("html"))
+    trees = chosen.mapInArrow(_skeletons, "host string, slice long, tree string")
     references = stored(trees.groupBy("host").agg(F.sort_array(F.collect_set("tree")).alias("trees")), "references")
     seen = pages.filter("html is not null").join(references, "host").select("host", "html", "trees").mapInArrow(
         _evidence, "host string, reference int, container int, same boolean")
