@@ -38,8 +38,8 @@ MAX_FREQUENT = 1 << 20
 _SPREAD = 128
 # Marks places that are known when a set is sent; others follow from the counts over all documents.
 _PLACED = 1 << 31
-# Shingles counted together in one task before their counts are passed on.
-_COUNTED = 1 << 21
+# Shingles that a task counts at once, and different ones whose counts it holds.
+_COUNTED, _HELD = 1 << 17, 1 << 19
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -56,20 +56,26 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     return out
 
 
+def _added(values: np.ndarray, times: np.ndarray, held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of different values after those in ``held`` are counted too."""
+    every, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+    merged, at = np.unique(np.concatenate([values, every]), return_inverse=True)
+    return merged, np.bincount(at, np.concatenate([times, counts]), len(merged)).astype(np.int64)
+
+
 def _describe(size: int):
     """Per document its set's size and hash; beside them, counts of shingles that a task saw again."""
     schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_shingles", "node", "shingle", "times")]
                        + [("spread", pa.list_(pa.int32()))])
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, times = np.unique(np.concatenate(held), return_counts=True)
+    def passed_on(values: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         values, times = values[times > 1], times[times > 1]
         none = pa.nulls(len(values), pa.int64())
         return pa.RecordBatch.from_arrays([none, none, none, pa.array(values.view(np.int64)), pa.array(times),
                                            pa.nulls(len(values), schema.field("spread").type)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held, values, times = [], np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in blocks(batches):
             sets = shingle_sets(batch.column("text"), size)
             nodes = [int(mix(x).sum().view(np.int64)) if len(x) else None for x in sets]
@@ -80,10 +86,14 @@ def _describe(size: int):
                                       schema.field("spread").type)], schema=schema)
             held += sets
             if sum(map(len, held)) >= _COUNTED:
-                yield counted(held)
+                values, times = _added(values, times, held)
                 held = []
-        if held:
-            yield counted(held)
+                if len(values) > _HELD:  # most were seen once
+                    values, times = values[times > 1], times[times > 1]
+                if len(values) > _HELD:
+                    yield passed_on(values, times)
+                    values, times = values[:0], times[:0]
+        yield passed_on(*_added(values, times, held))
 
     return run
 
