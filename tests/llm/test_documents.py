@@ -249,3 +249,30 @@ def test_the_only_language_of_a_family_is_named(spark, sf001):
     found = identify(docs.filter("doc_id % 4 = 1"), docs.filter("doc_id % 4 != 1")).collect()
     assert {r.lang_pred for r in found} == {"en", "de", "fr"}
     assert sum(r.lang == r.lang_pred for r in found) > 0.97 * len(found)
+
+
+@pytest.mark.parametrize("n", [60, 4000, 160_000])
+def test_likeness_does_not_depend_on_length(n):
+    """Likeness beside the true share of equal words, after one word in a hundred is changed, and after half are."""
+    own, other = passage(11, n), passage(12, n)
+    edited = list(own)
+    for i in range(50, n, 100):
+        edited[i] = "changed"
+    mark = fingerprint(" ".join(own))
+    assert 0.8 < likeness(mark, fingerprint(" ".join(edited))) < 1
+    assert likeness(mark, fingerprint(" ".join(other))) < 0.05
+    # Of a half that moved, the spans across its borders are lost, which only a short text shows.
+    assert abs(likeness(mark, fingerprint(" ".join(other[n // 2:] + own[:n // 2]))) - 0.5) < 0.1 + 8 / n
+    assert len(mark) < 6000
+
+
+def test_frequent_shingles_are_counted_over_many_batches():
+    """Counts that a task passes on for shingles that come back after more others than it counts at once."""
+    import pyarrow as pa
+    from tidemark.llm import jaccard
+    common = " ".join(passage(20, 30))
+    texts = [common if i % 20 == 0 else " ".join(passage(100 + i, 3000)) for i in range(200)]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [t]}) for i, t in enumerate(texts)]
+    rows = [r for b in jaccard._describe(5)(iter(batches)) for r in b.to_pylist()]
+    want = set(jaccard.shingle_sets(pa.array([common]))[0].view(np.int64).tolist())
+    assert {r["shingle"]: r["times"] for r in rows if r["shingle"] is not None and r["shingle"] in want} == dict.fromkeys(want, 10)

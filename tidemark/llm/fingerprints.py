@@ -2,9 +2,10 @@
 
 The prefix hashes of a text answer whether any two spans are equal, in constant time, and find the longest common
 extension of two places by binary search.  A fingerprint keeps the hash of the whole text, those of evenly spaced
-prefixes and suffixes, and those of the prefixes that end at *cuts*: places chosen by the few characters after them, so
-that an equal passage is cut alike wherever it lies.  Two fingerprints alone tell how much of their texts' beginnings
-and ends is equal, and which spans between cuts both texts hold.
+prefixes and suffixes, and a sample of short spans.  Spans lie between *cuts*: places chosen by the few characters after
+them, so that an equal passage is cut alike wherever it lies.  The sample holds the spans with the smallest hashes, so two
+texts sample the same ones.  Two fingerprints alone tell how much of their texts' beginnings and ends is equal, and which
+part of their spans both texts hold.  Both are as exact for a long text as for a short one.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 1_812_433_253)
 # A fingerprint holds from this many prefixes to twice as many, if the text is that long.
 MARKS = 16
-# A cut is chosen by the hash of this many characters.  A fingerprint has one cut for each SPAN characters, up to CUTS,
-# and more only where a chosen passage repeats.
-WINDOW, SPAN, CUTS = 8, 32, 1024
+# A cut is chosen by the hash of WINDOW characters, the smallest of the 2**REACH places before and after it, so that spans
+# are longer than that.  A fingerprint samples this many different spans.
+WINDOW, REACH, SAMPLE = 8, 4, 256
+# Powers for texts of up to this many characters are kept; results are passed on once their texts hold as many.
+_KEPT = 1 << 20
 
 
 class _Powers:
@@ -34,11 +37,14 @@ class _Powers:
         self.tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
     def upto(self, n: int) -> list[np.ndarray]:
-        while len(self.tables[0]) <= n:
-            size = len(self.tables[0])
-            self.tables = [np.concatenate([t, t * np.uint64(pow(b, size, PRIME)) % np.uint64(PRIME)])
-                           for t, b in zip(self.tables, self.bases, strict=True)]
-        return self.tables
+        tables = self.tables
+        while len(tables[0]) <= n:
+            size = len(tables[0])
+            tables = [np.concatenate([t, t * np.uint64(pow(b, size, PRIME)) % np.uint64(PRIME)])
+                      for t, b in zip(tables, self.bases, strict=True)]
+            if size < _KEPT:
+                self.tables = tables
+        return tables
 
 
 _POWERS = [_Powers(b) for b in BASES]
@@ -76,24 +82,25 @@ class PrefixHashes:
         return low
 
     def cuts(self) -> np.ndarray:
-        """Rows of a cut's key, place and prefix hash: all places whose key is not below the smallest one chosen."""
+        """Places that the characters after them choose."""
         p, sums, places = np.uint64(PRIME), self.sums[0], max(self.n - WINDOW + 1, 0)
         keys = ((sums[WINDOW:] - sums[:places]) % p * self.inverse[0][:places] % p).astype(np.uint32)
-        fresh = np.ones(places, bool)
-        for back in range(1, min(WINDOW, places)):
-            # Inside a run such as a ruled line, every place looks like the one before.
-            fresh[back:] &= keys[back:] != keys[:-back]
-        fresh[:1] = False
-        at = np.flatnonzero(fresh)
-        most = min(1 + self.n // SPAN, CUTS)
-        if len(at) > most:
-            own = keys[at]
-            at = at[own >= np.partition(own, len(own) - most)[len(own) - most]]
-        return np.stack([keys[at], at, sums[at] % p], axis=1).astype(">u4")
+        around = np.pad(keys, 1 << REACH, constant_values=PRIME)
+        for step in range(REACH):
+            around = np.minimum(around[:-1 << step], around[1 << step:])
+        # Of equal keys, as in a ruled line, only the first is chosen.
+        return np.flatnonzero((keys < around[:places]) & (keys <= around[(1 << REACH) + 1:][:places]) & (np.arange(places) > 0))
+
+    def sample(self) -> np.ndarray:
+        """Rows of a span's hash and the characters that it holds in all its places, for the smallest hashes."""
+        at = np.concatenate([[0], self.cuts(), [self.n]])
+        hashes, which = np.unique(self.spans(at[:-1], at[1:]) & np.uint64(0xFFFFFFFF), return_inverse=True)
+        held = np.bincount(which, np.diff(at), len(hashes))
+        return np.stack([hashes[:SAMPLE], np.minimum(held[:SAMPLE], 0xFFFFFFFF)], axis=1).astype(">u4")
 
 
 def fingerprint(text: str | None) -> str:
-    """Length, whole hash, marks and cuts in hexadecimal digits: equal texts have equal ones (null as empty)."""
+    """Length, whole hash, marks and sampled spans in hexadecimal digits: equal texts have equal ones (null as empty)."""
     hashes = PrefixHashes(text or "")
     n, step = hashes.n, 1
     while n // step >= 2 * MARKS:
@@ -101,56 +108,42 @@ def fingerprint(text: str | None) -> str:
     at = np.arange(step, n + 1, step)
     marks = np.concatenate([hashes.spans(np.zeros_like(at), at), hashes.spans(n - at, np.full_like(at, n))])
     short = (marks & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
-    return f"{n:x}-{int(hashes.spans(0, n)):016x}-{short}-{hashes.cuts().tobytes().hex()}"
+    return f"{n:x}-{int(hashes.spans(0, n)):016x}-{short}-{hashes.sample().tobytes().hex()}"
 
 
-def _parts(mark: str) -> tuple[int, int, int, str, np.ndarray]:
-    n, whole, marks, cuts = mark.split("-")
+def _parts(mark: str) -> tuple[int, int, str, dict[int, int]]:
+    n, _, marks, spans = mark.split("-")
     n, step = int(n, 16), 1
     while n // step >= 2 * MARKS:
         step *= 2
-    return n, int(whole, 16), step, marks, np.frombuffer(bytes.fromhex(cuts), ">u4").reshape(-1, 3).astype(np.int64)
-
-
-def _held(n: int, whole: int, cuts: np.ndarray, least: int, begin: int, end: int) -> dict[int, int]:
-    """Characters from ``begin`` to ``end`` places before the text's end, by the span that holds them.
-
-    Spans lie between cuts whose keys are at least ``least``; equal ones have the same hash and length.
-    """
-    cuts = cuts[cuts[:, 0] >= least]
-    at, sums = np.zeros((2, len(cuts) + 2), np.int64)
-    at[1:-1], sums[1:-1], at[-1], sums[-1] = cuts[:, 1], cuts[:, 2], n, whole >> 31
-    hashes = (sums[1:] - sums[:-1]) % PRIME * _POWERS[0].upto(n)[1][at[:-1]].astype(np.int64) % PRIME
-    spans = hashes << 32 | at[1:] - at[:-1]
-    inside = np.minimum(np.maximum(at, begin), max(n - end, begin))
-    out: dict[int, int] = {}
-    for span, size in zip(spans.tolist(), (inside[1:] - inside[:-1]).tolist(), strict=True):
-        out[span] = out.get(span, 0) + size
-    return out
+    return n, step, marks, dict(np.frombuffer(bytes.fromhex(spans), ">u4").reshape(-1, 2).tolist())
 
 
 def likeness(a: str, b: str) -> float:
     """Share of the longer text, 0 to 1, that both texts hold, from two fingerprints; only equal texts reach 1.
 
-    It counts the common beginning and end and, between them, equal spans wherever they lie, each as often as both
-    texts have it.
+    It is what equal spans hold, wherever they lie and each as often as both texts have it, or the common beginning and
+    end, if that is more.
     """
     if a == b:
         return 1.0
-    (n, whole, s, x, own_cuts), (m, other, t, y, other_cuts) = _parts(a), _parts(b)
+    (n, s, x, own), (m, t, y, other) = _parts(a), _parts(b)
+    # Beyond the largest hash of a full sample, a span may be missing from it.
+    limit = min(max(spans) if len(spans) == SAMPLE else 1 << 32 for spans in (own, other))
+    shared = sum(min(size, other.get(span, 0)) for span, size in own.items() if span <= limit)
+    of = [sum(size for span, size in spans.items() if span <= limit) for spans in (own, other)]
     step, ends = max(s, t), []
     for half in (0, 1):
-        own = [v[half * len(v) // 2:(half + 1) * len(v) // 2] for v in (x, y)]
-        mark = [lambda k, v=v, by=by: v[8 * (k * step // by - 1):8 * (k * step // by)] for v, by in zip(own, (s, t), strict=True)]
+        halves = [v[half * len(v) // 2:(half + 1) * len(v) // 2] for v in (x, y)]
+        mark = [lambda k, v=v, by=by: v[8 * (k * step // by - 1):8 * (k * step // by)] for v, by in zip(halves, (s, t), strict=True)]
         low, high = 0, min(n, m) // step
         while low < high:
             mid = (low + high + 1) // 2
             low, high = (mid, high) if mark[0](mid) == mark[1](mid) else (low, mid - 1)
         ends.append(low * step)
-    least = max(int(cuts[:, 0].min()) if len(cuts) else 0 for cuts in (own_cuts, other_cuts))
-    own, others = _held(n, whole, own_cuts, least, *ends), _held(m, other, other_cuts, least, *ends)
-    shared = sum(min(own[span], others[span]) for span in own.keys() & others.keys())
-    return min(sum(ends) + shared, n, m, max(n, m) - 1) / max(n, m)
+    longest = max(n, m)
+    part = max(shared / max(*of, 1), min(sum(ends), n, m) / longest)
+    return min(part, (longest - 1) / longest)
 
 
 def with_next(docs: DataFrame, work, schema: str) -> DataFrame:
@@ -177,16 +170,16 @@ def with_next(docs: DataFrame, work, schema: str) -> DataFrame:
                     ["part", "beyond", "doc_id", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, names, out = None, [x.split()[0] for x in schema.split(", ")], []
+        last, names, out, size = None, [x.split()[0] for x in schema.split(", ")], [], 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 now = doc.as_py(), text.as_py()
                 if last:
                     out.append(work(*last, now[1]))
-                last = now
-                if len(out) == 1000:
+                last, size = now, size + len(now[1] or "")
+                if len(out) == 1000 or size > _KEPT:
                     yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in out])
-                    out = []
+                    out, size = [], 0
         if out:
             yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in out])
 
