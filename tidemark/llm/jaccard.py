@@ -76,7 +76,7 @@ def _describe(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, values, times = [], np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in blocks(batches):
+        for batch in blocks(batches, most=1 << 20):
             sets = shingle_sets(batch.column("text"), size)
             nodes = [int(mix(x).sum().view(np.int64)) if len(x) else None for x in sets]
             none = pa.nulls(len(sets), pa.int64())
@@ -111,7 +111,7 @@ def _routed(size: int, percent: int, parts: int, frequent):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times = frequent.value
-        for batch in blocks(batches):
+        for batch in blocks(batches, most=1 << 21):
             sets, nodes, spare, seen = [], [], [], set()
             for x in shingle_sets(batch.column("text"), size):
                 node = int(mix(x).sum().view(np.int64))

@@ -97,10 +97,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> dict[tuple[st
     plan = F.broadcast(spark.createDataFrame(rows, "lang string, share double, task int, side double"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array([x.tobytes() for x in features(batch.column("text"))], pa.binary())],
-                ["lang", "x"])
+        for block in blocks(batches, most=1 << 20):
+            for batch in (block.slice(at, 64) for at in range(0, block.num_rows, 64)):  # 32 KB of features a row
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("lang"), pa.array([x.tobytes() for x in features(batch.column("text"))], pa.binary())],
+                    ["lang", "x"])
 
     def solve(key: tuple, table: pa.Table) -> pa.Table:
         x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float32).reshape(-1, FEATURES)
