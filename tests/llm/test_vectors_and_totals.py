@@ -94,3 +94,16 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (4, None)]
+
+
+def test_repeated_vectors_and_clashing_names(spark):
+    from tidemark.llm.mixing import mixed_documents
+    from tidemark.llm.sharding import shard_documents
+    rows = spark.createDataFrame([(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, None, 1), (2, None, 1)],
+                                 "vec_id long, embedding array<double>, label int")
+    assert sorted(map(tuple, link_vectors(rows).collect())) == [(1, 1, 1, True)] * 2 + [(2, 0, 2, True)] * 2
+    docs = spark.createDataFrame([(i, f"word {i} here", "s", 7, 8, 9) for i in range(9)],
+                                 "doc_id long, text string, source string, size int, _offset int, row int")
+    assert {(r.size, r["row"], r.text[:5]) for r in mixed_documents(docs).collect()} == {(7, 9, "word ")}
+    placed = shard_documents(docs, 2).collect()
+    assert len(placed) == 9 and {(r._offset, r["row"], r.size) for r in placed} == {(8, 9, 12)}

@@ -124,8 +124,11 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     sizes, taken = mix(docs, block_words)
     per_pass = taken.groupBy("doc_id", "pass").agg(
         F.sum("words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans"))
-    every = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    whole = F.col("row")["text"]
+    every = F.regexp_extract_all(whole, F.lit(WORD), F.lit(0))
     part = F.array_join(F.flatten(F.transform("_spans", lambda s: F.slice(every, s.first_word + 1, s.words))), " ")
-    return (docs.join(per_pass, "doc_id").join(sizes.select("doc_id", "size"), "doc_id")
-            .withColumn("text", F.when(F.col("_taken") == F.col("size"), F.col("text")).otherwise(part))
-            .select(*docs.columns))
+    # As one column, so that no name of ``docs`` clashes.
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    text = F.when(F.col("_taken") == F.col("size"), whole).otherwise(part)
+    return (rows.join(per_pass, "doc_id").join(sizes.select("doc_id", "size"), "doc_id")
+            .select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns]))

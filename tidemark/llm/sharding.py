@@ -60,8 +60,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumns({"size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text),
-                              "_key": F.xxhash64(text)})
+    # Other columns travel as one, so that no name of theirs clashes.
+    kept = [c for c in docs.columns if c not in ("size", "text_crc32", "shard", "slot")]
+    keyed = docs.select("doc_id", F.struct(*kept).alias("row"), (F.octet_length(text).cast("long") + 1).alias("size"),
+                        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("_key"))
     sized = stored(keyed.select("doc_id", "size", F.col("_key").alias("key")), "sized")
     bounds = splitters(sized, shards)
     bins = max(1, 4 * shuffle_partitions(spark) // shards)
@@ -75,7 +77,6 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     offsets = (placed(sized, "key").groupBy("shard", "_bin").agg(F.count("*").alias("n"))
                .select("shard", "_bin", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset")))
     rank = F.row_number().over(Window.partitionBy("shard", "_bin").orderBy("doc_id"))
-    return (placed(keyed.drop("shard", "slot"), "_key").withColumn("_rank", rank).join(offsets, ["shard", "_bin"])
+    return (placed(keyed, "_key").withColumn("_rank", rank).join(offsets, ["shard", "_bin"])
             .withColumn("slot", F.col("_offset") + F.col("_rank") - 1)
-            .select(*[c for c in docs.columns if c not in ("size", "text_crc32", "shard", "slot")],
-                    "size", "text_crc32", "shard", "slot"))
+            .select(*[F.col("row")[c].alias(c) for c in kept], "size", "text_crc32", "shard", "slot"))

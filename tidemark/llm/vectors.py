@@ -96,17 +96,17 @@ def forest(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Link vectors of equal label with a cosine of at least ``threshold``.
 
-    ``vectors`` has ``vec_id`` (whole number, unique), ``embedding`` (array) and ``label``; other columns are ignored.
-    Returns one row per vector: ``vec_id, n_links, component_id, kept``.  Vectors that are null, empty or zero, that
+    ``vectors`` has ``vec_id`` (whole number), ``embedding`` (array) and ``label``; other columns are ignored.
+    Returns one row for each of its rows, also repeated ones: ``vec_id, n_links, component_id, kept``.  Vectors that are null, empty or zero, that
     hold null or a component that isn't finite, or whose label is null link with nothing, and so do vectors of
     different lengths.  An empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
                           F.col("embedding").cast("array<double>").alias("vector"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    usable = rows.filter("label is not null and size(vector) > 0").filter(
-        F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    hashed = usable.withColumn("same", F.xxhash64("vector"))
+    usable = F.coalesce(F.expr("label is not null and size(vector) > 0") & F.forall("vector", finite)
+                        & F.exists("vector", lambda x: x != 0), F.lit(False))
+    hashed = rows.filter(usable).withColumn("same", F.xxhash64("vector"))
     nodes = stored(hashed.groupBy("label", "same", "vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("dims", F.size("vector")), "nodes")
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(nodes))
@@ -152,7 +152,6 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_rows: in
              .select("label", "same", "vector", (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
     named = hashed.join(found, ["label", "same", "vector"]).select("vec_id", "n_links", "component_id")
-    return rows.select("vec_id").join(named, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))
+    alone = rows.filter(~usable).select("vec_id", F.lit(0), "vec_id")
+    return named.union(alone).select("vec_id", F.col("n_links").cast("long").alias("n_links"), "component_id",
+                                     (F.col("component_id") == F.col("vec_id")).alias("kept"))
