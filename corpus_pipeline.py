@@ -32,9 +32,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and blank texts have no duplicates and stay, and so does every row of a repeated ``doc_id``.
+    """
     apply_required_conf(spark)
-    kept = link_documents(docs).filter("doc_id = component_id").select("doc_id")
+    kept = link_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id").select(*COLUMNS)
 
 
@@ -50,13 +53,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each source's share of words; a document has one row for each pass that takes words of it."""
+    """Take each source's share of words; a document has one row for each pass that takes words of it.
+
+    Null and blank texts have no words and are left out.
+    """
     apply_required_conf(spark)
     return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids' number and digests for every row."""
+    """Token ids' number and digests for every row; a null or empty text has no ids."""
     apply_required_conf(spark)
     ranks = tokenizer_file(BYTE_RANKS)
     return digest_tokens(encode_texts(docs, ranks), ranks)

@@ -9,13 +9,17 @@ from pyspark.sql import Column, functions as F
 ISO_DATETIME = ("^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
                 "(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
 
+_NO_SECONDS = "([T ][0-9]{2}:[0-9]{2})(Z|[+-].*)?$"
+
 
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text to a UTC TIMESTAMP cut to microseconds; null when unreadable.
 
-    Text without a zone is read as UTC (the session zone).
+    Text without a zone is read as UTC (the session zone).  What Spark's cast does not read as it is gets its seconds,
+    a point before the fraction and a capital ``Z`` first.
     """
-    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
+    full = F.regexp_replace(F.translate(text, ",z", ".Z"), _NO_SECONDS, "$1:00$2")
+    return F.when(text.rlike(ISO_DATETIME), F.coalesce(text.try_cast("timestamp"), full.try_cast("timestamp")))
 
 
 def epoch_millis(ts: Column) -> Column:
@@ -31,4 +35,6 @@ def epoch_seconds(ts: Column) -> Column:
 def sql_iso_timestamp(text: str) -> str:
     """:func:`iso_timestamp` as SQL text."""
     pattern = ISO_DATETIME.replace("\\", "\\\\").replace("'", "\\'")
-    return f"(CASE WHEN {text} RLIKE '{pattern}' THEN try_cast({text} AS TIMESTAMP) END)"
+    full = f"regexp_replace(translate({text}, ',z', '.Z'), '{_NO_SECONDS}', '$1:00$2')"
+    return (f"(CASE WHEN {text} RLIKE '{pattern}' THEN coalesce(try_cast({text} AS TIMESTAMP), "
+            f"try_cast({full} AS TIMESTAMP)) END)")

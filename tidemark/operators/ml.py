@@ -311,7 +311,8 @@ def classification_report(pairs: DataFrame, keys: Sequence[str] = (),
     denominator are 0."""
     y, p = F.col(label), F.col(prediction)
     counts = pairs.groupBy(*keys).agg(
-        *[F.sum(((y == a) & (p == b)).cast("long")).alias(f"c{a}{b}") for a in (0, 1) for b in (0, 1)])
+        *[F.coalesce(F.sum(((y == a) & (p == b)).cast("long")), F.lit(0)).alias(f"c{a}{b}")
+          for a in (0, 1) for b in (0, 1)])
 
     def ratio(num, den):
         return F.when(den == 0, F.lit(0.0)).otherwise(num / den)

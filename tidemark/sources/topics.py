@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.sources.versioned import VersionedTable
 
 
+def topic_folder(target: str, topic: str) -> str:
+    """Where folder topics keep ``topic``: named as Spark names the folder of a partition value."""
+    name = "".join(f"%{ord(c):02X}" if c in "\"#%'*/:=?\\{[]^\x7f" or c < " " else c for c in topic)
+    return f"{target.rstrip('/')}/topic={name}"
+
+
 def compact_json(df: DataFrame, cols) -> F.Column:
     """Compact JSON text of the given columns (nulls kept)."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
@@ -60,13 +66,13 @@ def write_topic_batch(messages: DataFrame, topic: str, checkpoint: str, batch_id
         return
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     messages.select(*[c for c in ("key", "value") if c in messages.columns]).write.mode("overwrite").parquet(
-        f"{target.rstrip('/')}/topic={topic}/{stream}-{batch_id:012d}")
+        f"{topic_folder(target, topic)}/{stream}-{batch_id:012d}")
 
 
 def read_topic(spark: SparkSession, target: str, topic: str) -> DataFrame:
     """All messages (``key``, ``value``) of one folder topic."""
     return (spark.read.schema("key STRING, value STRING").option("recursiveFileLookup", "true")
-            .parquet(f"{target.rstrip('/')}/topic={topic}"))
+            .parquet(topic_folder(target, topic)))
 
 
 # --------------------------------------------------------------------------- message builders
@@ -148,7 +154,7 @@ def topic_stream(spark: SparkSession, topic: str, target: str | None = None,
     r = spark.readStream.schema("key STRING, value STRING").option("recursiveFileLookup", "true")
     if max_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_per_trigger))
-    return (r.parquet(f"{target.rstrip('/')}/topic={topic}")
+    return (r.parquet(topic_folder(target, topic))
             .select("key", "value", F.lit(topic).alias("topic"),
                     F.lit(0).alias("partition"), F.lit(None).cast("bigint").alias("offset"),
                     F.current_timestamp().alias("timestamp")))
