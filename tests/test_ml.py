@@ -148,3 +148,19 @@ def test_train_direction_model_matches_numpy(spark, sf001):
         assert np.allclose(m.coefficients, w, atol=1e-7) and abs(m.intercept - b) < 1e-7
         fitted += 1
     assert fitted == len(model) > 0
+
+
+def test_fit_takes_many_symbols_and_names_unfinished_ones(spark):
+    """Made-up rows: 300 symbols with few rows each, one of them with a single label, against NumPy."""
+    rng = np.random.default_rng(5)
+    rows = [(f"S{s}", rng.normal(size=5).tolist(), int(i % 3 == 0 and s != 7)) for s in range(300) for i in range(12)]
+    df = spark.createDataFrame(rows, "product_id string, scaled array<double>, label int")
+    got = {r.product_id: r for r in ml.fit_logistic(df).collect()}
+    assert len(got) == 299 and "S7" not in got
+    for s in ("S0", "S150", "S299"):
+        own = [r for r in rows if r[0] == s]
+        w, b = ml.fit_balanced_logistic_numpy(np.array([r[1] for r in own]), np.array([r[2] for r in own]))
+        assert np.allclose(got[s].coefficients, w, atol=1e-7) and abs(got[s].intercept - b) < 1e-7 and got[s].n_rows == 12
+    with pytest.raises(ArithmeticError, match="S0"):
+        ml.fit_logistic(df.filter("product_id in ('S0', 'S1')"), max_iter=2)
+    assert ml.fit_logistic(df.filter("label = 5")).count() == 0

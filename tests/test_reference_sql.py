@@ -6,6 +6,7 @@ from tidemark.plans import (firehose, firehose_sql, frames, learning, learning_s
 
 JOBS = [
     (firehose, firehose_sql, "classify_repo_ops"), (firehose, firehose_sql, "created_posts"),
+    (firehose, firehose_sql, "live_posts"),
     (firehose, firehose_sql, "resume_cursor"), (firehose, firehose_sql, "key_github_events"),
     (learning, learning_sql, "delta_features"), (learning, learning_sql, "next_tick_labels"),
     (learning, learning_sql, "label_distribution"), (learning, learning_sql, "training_sample"),

@@ -53,7 +53,7 @@ def test_perceptron_stream_restart_equals_one_run(spark, workdir):
 
 def test_ingest_posts_replay_leaves_tables_unchanged(spark, workdir):
     from test_posts import STATUS, landed, variant
-    from tidemark.sources.versioned import VersionedTable
+    from tidemark.sources.buckets import BucketedTable
     statuses = [STATUS, variant(id="102", favourites_count=7), variant(content=None),
                 variant(id="102", favourites_count=9)]
     df = landed(spark, statuses)
@@ -61,7 +61,7 @@ def test_ingest_posts_replay_leaves_tables_unchanged(spark, workdir):
     dirs = [os.path.join(workdir, d) for d in ("posts", "accounts", "quarantine", "topic", "ck")]
     append_landing(df, landing)
     jobs.run_ingest_posts(spark, landing, *dirs)
-    posts, accounts = VersionedTable(spark, dirs[0]), VersionedTable(spark, dirs[1])
+    posts, accounts = (BucketedTable(spark, d, ["id"]) for d in dirs[:2])
     before = (sorted(posts.current().collect()), sorted(accounts.current().collect()))
     append_landing(df.filter("fetch_id <= 2"), landing)   # a replay of part of the input
     jobs.run_ingest_posts(spark, landing, *dirs)

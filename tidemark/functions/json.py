@@ -45,6 +45,13 @@ def json_object(text: Column) -> Column:
     return F.transform(F.array(pair), whole)[0]
 
 
+def parsed_frames(frames, *keep: str):
+    """Columns ``keep`` and the VARIANT ``_v`` of each frame's text; frames that come with ``_v`` aren't parsed again."""
+    if "_v" in frames.columns:
+        return frames.select(*keep, "_v")
+    return evaluate_once(frames, *[F.col(k) for k in keep], json_object(F.col("frame")).alias("_v"))
+
+
 def json_value(text: Column) -> Column:
     """The VARIANT of any complete JSON text, else null."""
     return F.try_parse_json(text)

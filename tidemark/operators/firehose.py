@@ -17,6 +17,8 @@ COLLECTION_KINDS = {
     "app.bsky.graph.follow": "follow",
 }
 
+POSTS = "app.bsky.feed.post"
+
 # Every RESUME_EVERY sequence numbers the firehose position is recorded.
 RESUME_EVERY = 20
 
@@ -65,3 +67,28 @@ def resume_cursor(commits: DataFrame, every: int = RESUME_EVERY) -> DataFrame:
     """The latest seq divisible by ``every`` over all commits (blocks or not);
     null when there is none.  One row."""
     return commits.agg(F.max(F.when(F.col("seq") % every == 0, F.col("seq"))).alias("cursor"))
+
+
+def post_changes(commits: DataFrame) -> DataFrame:
+    """Creations and deletions of posts, in order of ``seq, position``: also uri, author, deleted, text and langs.
+
+    Creations are those of :func:`created_posts`.  A deletion counts in any commit, as it brings no block.
+    """
+    ops = commits.select("seq", "repo", "blocks", F.posexplode("ops").alias("position", "op"))
+    ops = ops.filter(F.split_part(F.col("op.path"), F.lit("/"), F.lit(1)) == POSTS)
+    block = F.when(F.col("op.cid").isNotNull(), F.try_element_at(F.col("blocks"), F.col("op.cid")))
+    found = ops.withColumn("block", block).withColumn("deleted", F.col("op.action") == "delete")
+    created = (F.col("op.action") == "create") & (F.col("block.record_type") == POSTS)
+    return found.filter(F.col("deleted") | created).select(
+        "seq", "position", F.concat(F.lit("at://"), "repo", F.lit("/"), "op.path").alias("uri"),
+        F.col("repo").alias("author"), "deleted", *[F.when(~F.col("deleted"), F.col(f"block.{c}")).alias(c) for c in ("text", "langs")])
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each post."""
+    return changes.groupBy("uri").agg(F.max_by(F.struct(*changes.columns), F.struct("seq", "position")).alias("r")).select("r.*")
+
+
+def live_posts(changes: DataFrame) -> DataFrame:
+    """Posts whose last change is a creation: uri, author, seq, text, langs."""
+    return last_changes(changes).filter(~F.col("deleted")).select("uri", "author", "seq", "text", "langs")

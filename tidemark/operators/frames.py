@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.json import (as_nonempty_string, as_string, evaluate_once, json_object,
-                                     node, sql_integer, sql_is_array, sql_node, sql_number,
+                                     node, parsed_frames, sql_integer, sql_is_array, sql_node, sql_number,
                                      sql_string)
 from tidemark.functions.time import iso_timestamp
 
@@ -48,7 +48,7 @@ def validate_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     events (array of VARIANT, when valid), timestamp text and sequence number.
     """
     base = [F.col("frame_id"), *[F.col(k) for k in keep]]
-    parsed = evaluate_once(frames, *base, json_object(F.col("frame")).alias("_v"))
+    parsed = parsed_frames(frames, "frame_id", *keep)
     events = "try_variant_get(_v, '$.events', 'array<variant>')"
     valid = (f"coalesce(_v IS NOT NULL AND {_is_str(sql_node('_v', '$.channel'))} "
              f"AND {_is_str(sql_node('_v', '$.timestamp'))} AND {sql_is_array(sql_node('_v', '$.events'))} "
@@ -119,9 +119,8 @@ def quality_report(frames_with_source: DataFrame) -> DataFrame:
 def route_by_symbol(distinct_frames: DataFrame) -> DataFrame:
     """Each frame unchanged, with the topic named by its first ticker's product id
     (or ``unknown-ticker``)."""
-    parsed = evaluate_once(distinct_frames, F.col("frame_id"), F.col("frame"),
-                           as_nonempty_string(node(json_object(F.col("frame")),
-                                                   "$.events[0].tickers[0].product_id")).alias("_p"))
+    parsed = evaluate_once(parsed_frames(distinct_frames, "frame_id", "frame"), F.col("frame_id"), F.col("frame"),
+                           as_nonempty_string(node(F.col("_v"), "$.events[0].tickers[0].product_id")).alias("_p"))
     return parsed.select("frame_id", F.coalesce("_p", F.lit(UNKNOWN_TOPIC)).alias("topic"),
                          F.col("frame").alias("value"))
 

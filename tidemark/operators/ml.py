@@ -2,30 +2,28 @@
 
 The logistic regression is fitted per symbol with Newton's method, where each
 iteration is one distributed aggregation: every task sums gradient and Hessian
-terms of its rows per symbol, and only the per-symbol 6x6 systems come back to
-the driver.  Row counts per symbol never limit it.  Blocks small enough for one
-task (windowed retraining) use the same solver in NumPy inside ``applyInPandas``.
+terms of its rows per symbol, and the per-symbol 6x6 systems are solved in
+parallel.  Models stay in tables, so neither rows per symbol nor the number of
+symbols limits it.  Blocks small enough for one task (windowed retraining) use
+the same solver in NumPy inside ``applyInPandas``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tidemark.operators.ordered import number_rows
-from tidemark.operators.sizing import cut_lineage
+from tidemark.operators.sizing import written_once
 
 N_FEATURES = 5
 KEY = "product_id"
 LABEL_NAMES = ("NOT UP", "UP")
 
-# Models are broadcast to the scoring tasks only below this many rows.
-MAX_BROADCAST_MODELS = 100_000
-
 
 # --------------------------------------------------------------------------- labels
 
@@ -166,127 +164,82 @@ def fit_logistic(rows: DataFrame, features: str = "scaled", keys: Sequence[str]
     ``tol`` leaves an error of order ``tol**2``.  Raises ``ArithmeticError``
     with the keys that have not come so far after ``max_iter`` passes.
     """
-    spark = rows.sparkSession
     keys = list(keys)
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                      F.sum("label").alias("_n1"))
     counts = counts.filter((F.col("_n1") > 0) & (F.col("_n1") < F.col("_n")))
     weight = F.when(F.col("label") == 1, F.col("_n") / (2.0 * F.col("_n1"))) \
         .otherwise(F.col("_n") / (2.0 * (F.col("_n") - F.col("_n1"))))
-    data = (rows.join(counts, keys)
-            .select(*keys, *[F.col(features)[i].alias(f"x{i}") for i in range(N_FEATURES)],
-                    F.col("label").cast("double").alias("y"), (c * weight).alias("cw"), "_n"))
-    data = cut_lineage(data)
-    try:
-        # The first pass, at all-zero parameters, also finds the keys and counts.
-        zero = data.selectExpr("*", *[f"0.0D AS w{i}" for i in range(N_FEATURES)], "0.0D AS b")
-        first = {tuple(r[k] for k in keys): r for r in _newton_sums(zero, keys).collect()}
-        state = {k: {"theta": np.zeros(N_FEATURES + 1), "n": r["_n"], "loss": math.inf,
-                     "step": None, "t": 1.0, "done": False} for k, r in first.items()}
-        if not state:
-            return spark.createDataFrame([], _model_schema(rows, keys))
-        key_schema = rows.select(*keys).schema
-        param_schema = T.StructType(list(key_schema.fields) + [
-            T.StructField(f"w{i}", T.DoubleType()) for i in range(N_FEATURES)] + [
-            T.StructField("b", T.DoubleType())])
-        for _ in range(max_iter):
-            live = {k: s for k, s in state.items() if not s["done"]}
-            if not live:
-                break
-            trial = {k: (s["theta"] if s["step"] is None else s["base"] + s["t"] * s["step"])
-                     for k, s in live.items()}
-            if first is not None:
-                sums, first = first, None
-            else:
-                sums = {tuple(r[k] for k in keys): r for r in _newton_sums(
-                    _with_params(spark, data, keys, trial, param_schema), keys).collect()}
-            for k, s in live.items():
-                r = sums[k]
-                th = trial[k]
-                w = th[:-1]
-                loss = 0.5 * float(w @ w) + r["loss"]
-                grad = np.array([r[f"g{i}"] for i in range(N_FEATURES)] + [r["gb"]]) + np.append(w, 0.0)
-                hess = np.zeros((N_FEATURES + 1, N_FEATURES + 1))
-                for i, j in _pairs():
-                    hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
-                for i in range(N_FEATURES):
-                    hess[i, N_FEATURES] = hess[N_FEATURES, i] = r[f"hb{i}"]
-                hess[N_FEATURES, N_FEATURES] = r["hbb"]
-                hess += np.diag([1.0] * N_FEATURES + [0.0])
-                if s["step"] is not None and loss > s["loss"] + 1e-12 * abs(s["loss"]) and s["t"] > 1e-8:
-                    s["t"] /= 2  # backtrack: retry a shorter step from the same base
-                    continue
-                moved = 0.0 if s["step"] is None else float(np.max(np.abs(s["t"] * s["step"])))
-                s.update(theta=th, loss=loss, base=th, t=1.0,
-                         step=newton_direction(grad, hess))
-                if s.get("iterated") and moved < tol:
-                    s["done"] = True
-                s["iterated"] = True
-        unfinished = [", ".join(map(str, k)) for k, s in state.items() if not s["done"]]
-        if unfinished:
-            raise ArithmeticError(f"the logistic fit has not converged after {max_iter} passes for: "
-                                  + "; ".join(sorted(unfinished)))
-        out = [(*k, [float(v) for v in s["theta"][:-1]], float(s["theta"][-1]), int(s["n"]))
-               for k, s in state.items()]
-        return spark.createDataFrame(out, _model_schema(rows, keys))
-    finally:
-        data.unpersist()
-
-
-# Up to this many keys the parameters travel inside the query as a literal map.
-MAX_LITERAL_KEYS = 10_000
-
-
-def _with_params(spark, data: DataFrame, keys, trial: dict, param_schema) -> DataFrame:
-    """Attach each key's trial parameters (w0..w4, b) to its rows."""
-    if len(keys) == 1 and len(trial) <= MAX_LITERAL_KEYS:
-        entries = ", ".join(f"{_sql_literal(k[0])}, array({', '.join(_double_literal(v) for v in th)})"
-                            for k, th in trial.items())
-        theta = f"element_at(map({entries}), `{keys[0]}`)"
-        return data.selectExpr("*", *[f"{theta}[{i}] AS w{i}" for i in range(N_FEATURES)],
-                               f"{theta}[{N_FEATURES}] AS b")
-    params = spark.createDataFrame([(*k, *map(float, th)) for k, th in trial.items()], param_schema)
-    if len(trial) <= MAX_BROADCAST_MODELS:
-        params = F.broadcast(params)
-    return data.join(params, list(keys))
-
-
-def _double_literal(v) -> str:
-    v = float(v)
-    if not math.isfinite(v):
-        raise ArithmeticError("the logistic fit diverged (non-finite parameter)")
-    return f"{v!r}D"
-
-
-def _sql_literal(v) -> str:
-    if v is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _model_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
-    return T.StructType(list(rows.select(*keys).schema.fields) + [
-        T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("n_rows", T.LongType())])
+    data = written_once(rows.join(counts, keys).select(
+        *keys, *[F.col(features)[i].alias(f"x{i}") for i in range(N_FEATURES)],
+        F.col("label").cast("double").alias("y"), (c * weight).alias("cw"), "_n"))
+    zero = F.array(*[F.lit(0.0)] * (N_FEATURES + 1))
+    fits = data.groupBy(*keys).agg(F.max("_n").alias("n_rows")).select(
+        *keys, "n_rows", zero.alias("base"), F.lit(None).cast("array<double>").alias("step"), zero.alias("trial"),
+        F.lit(1.0).alias("t"), F.lit(float("inf")).alias("loss"), F.lit(False).alias("done"))
+    schema, passes = fits.schema, []
+    for _ in range(max_iter):
+        # Written, so that the planner knows how large the models are and broadcasts them only if they are small.
+        fits = written_once(_newton_sums(data.join(fits.filter("not done").select(
+            *keys, F.struct("n_rows", "base", "step", "trial", "t", "loss").alias("fit")), keys), keys)
+            .mapInPandas(_newton_step(keys, tol), schema))
+        passes.append(fits.filter("done"))
+        left = fits.filter("not done")
+        if left.isEmpty():
+            break
+    else:
+        named = left.select(F.concat_ws(", ", *keys).alias("k")).orderBy("k").limit(20).collect()
+        raise ArithmeticError(f"the logistic fit has not converged after {max_iter} passes for: "
+                              + "; ".join(r["k"] for r in named))
+    return reduce(DataFrame.union, passes).select(
+        *keys, F.slice("base", 1, N_FEATURES).alias("coefficients"), F.col("base")[N_FEATURES].alias("intercept"), "n_rows")
+
+
+def _newton_step(keys: Sequence[str], tol: float):
+    """For each key, from the sums at its trial parameters: the next trial, or that the fit is done."""
+    def advance(r) -> tuple:
+        trial, base, t = np.array(r.trial), np.array(r.base), r.t
+        w = trial[:-1]
+        loss = 0.5 * float(w @ w) + r.total
+        if r.step is not None and loss > r.loss + 1e-12 * abs(r.loss) and t > 1e-8:
+            t /= 2  # a shorter step from the same base
+            return base, r.step, base + t * np.array(r.step), t, r.loss, False
+        grad = np.array([getattr(r, f"g{i}") for i in range(N_FEATURES)] + [r.gb]) + np.append(w, 0.0)
+        hess = np.diag([1.0] * N_FEATURES + [0.0])
+        for i, j in _pairs():
+            hess[i, j] += getattr(r, f"h{i}_{j}")
+            hess[j, i] = hess[i, j]
+        hess[:-1, -1] = hess[-1, :-1] = [getattr(r, f"hb{i}") for i in range(N_FEATURES)]
+        hess[-1, -1] = r.hbb
+        done = r.step is not None and float(np.max(np.abs(t * np.array(r.step)))) < tol
+        step = newton_direction(grad, hess)
+        return trial, step, trial + step, 1.0, loss, done
+
+    def run(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in pdfs:
+            found = [advance(r) for r in pdf.itertuples()]
+            yield pdf[[*keys, "n_rows"]].assign(**{
+                name: [x[i] for x in found] for i, name in enumerate(("base", "step", "trial", "t", "loss", "done"))})
+
+    return run
 
 
 def _newton_sums(data: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: weighted loss, gradient and Hessian sums at the joined parameters.
+    """Per key: its ``fit``, and weighted loss, gradient and Hessian sums at the fit's trial parameters.
 
     Written as SQL expressions so the plan is built with a handful of calls.
     """
-    z = " + ".join(f"x{i} * w{i}" for i in range(N_FEATURES)) + " + b"
+    z = " + ".join(f"x{i} * fit.trial[{i}]" for i in range(N_FEATURES)) + f" + fit.trial[{N_FEATURES}]"
     d = data.selectExpr("*", f"{z} AS _z").selectExpr(
         "*", "1.0 / (1.0 + exp(-_z)) AS _p",
         # log(1 + exp(-s z)) with s = 2y - 1, computed stably
         "greatest(-(2.0 * y - 1.0) * _z, 0.0) + log1p(exp(-abs(_z))) AS _sp")
     d = d.selectExpr("*", "cw * (_p - y) AS _r", "cw * _p * (1.0 - _p) AS _q")
-    aggs = ["sum(cw * _sp) AS loss", "sum(_r) AS gb", "sum(_q) AS hbb", "max(_n) AS _n"]
+    aggs = ["first(fit) AS fit", "sum(cw * _sp) AS total", "sum(_r) AS gb", "sum(_q) AS hbb"]
     aggs += [f"sum(_r * x{i}) AS g{i}" for i in range(N_FEATURES)]
     aggs += [f"sum(_q * x{i}) AS hb{i}" for i in range(N_FEATURES)]
     aggs += [f"sum(_q * x{i} * x{j}) AS h{i}_{j}" for i, j in _pairs()]
-    return d.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+    return d.groupBy(*keys).agg(*[F.expr(a) for a in aggs]).select("*", "fit.*").drop("fit")
 
 
 # --------------------------------------------------------------------------- scoring & reports

@@ -17,7 +17,6 @@ from tidemark.functions.json import (evaluate_once, is_array, is_object, json_ob
                                      sql_object, sql_string)
 from tidemark.functions.time import sql_iso_timestamp
 from tidemark.operators.ordered import number_rows
-from tidemark.operators.sizing import broadcast_if_small
 
 # Account fields of a status, in the account table's column order.
 ACCOUNT_FIELDS = ("id", "username", "acct", "display_name", "locked", "created_at",
@@ -353,7 +352,7 @@ def incremental_posts(valid: DataFrame, cursors: DataFrame) -> tuple[DataFrame,
     """
     cur = cursors.select("server", "last_id")
     taken = (valid.select("fetch_id", "server", F.col("post.id").alias("id"))
-             .join(broadcast_if_small(cur), "server", "left")
+             .join(cur, "server", "left")
              .filter(F.col("last_id").isNull() | (_id_number("id") > _id_number("last_id")))
              .select("fetch_id", "server", "id"))
     best = taken.groupBy("server").agg(F.max_by("id", _id_number("id")).alias("_new"))
@@ -403,7 +402,7 @@ def lookup_posts(stored: DataFrame, pairs) -> DataFrame:
         # An IN filter on the partition key reaches the Parquet scan and skips
         # row groups; the semi join then matches exact pairs.
         stored = stored.filter(F.col("account_id").isin(accounts))
-    keys = broadcast_if_small(pairs.select("account_id", "id").distinct())
+    keys = pairs.select("account_id", "id").distinct()
     return stored.join(keys, ["account_id", "id"], "left_semi").select(
         "account_id", "id", "created_at", "content", "favourites_count")
 

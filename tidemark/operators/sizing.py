@@ -1,34 +1,19 @@
-"""Size checks before broadcasting a side of a join."""
+"""Cutting the lineage of jobs that read their rows several times."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-from tidemark.session import checkpoint_root
-
-# A side is broadcast only when it has at most this many rows.
-MAX_BROADCAST_ROWS = 100_000
+import uuid
 
+from pyspark.sql import DataFrame
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count stops early: at most ``max_rows + 1`` rows are read.  Larger sides
-    are left to the planner, which shuffles both sides instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from tidemark.session import checkpoint_root
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` so later jobs start from it rather than its whole plan.
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared folder and read back, so the planner knows its size.
 
-    The rows go to the session's shared checkpoint folder, so they survive the loss of
-    an executor.  On a cluster that names no such folder this raises.
+    Later jobs start from the written rows, also after the loss of an executor.
     """
-    context = df.sparkSession.sparkContext
-    root = checkpoint_root(df.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

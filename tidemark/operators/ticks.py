@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.json import (as_nonempty_string, as_number, as_string,
-                                     evaluate_once, json_object, node)
+                                     evaluate_once, json_object, node, parsed_frames)
 from tidemark.functions.json import sql_node, sql_nonempty_string, sql_number, sql_string
 from tidemark.functions.time import iso_timestamp, sql_iso_timestamp
 
@@ -41,10 +41,8 @@ def parse_frames(frames: DataFrame, fields: set[str]) -> DataFrame:
     ``time``) and the snapshot fields.  Only those are computed and carried, so
     the scan reads ``received_at`` only when it is asked for.
     """
-    keep = [F.col("frame_id")] + ([F.col("received_at")] if "received_at" in fields else [])
     names = ["frame_id"] + (["received_at"] if "received_at" in fields else [])
-    parsed = evaluate_once(frames, *keep, json_object(F.col("frame")).alias("_v"))
-    parsed = evaluate_once(parsed, *[F.col(n) for n in names], F.col("_v"),
+    parsed = evaluate_once(parsed_frames(frames, *names), *[F.col(n) for n in names], F.col("_v"),
                            node(F.col("_v"), FIRST_TICKER).alias("_t"))
     v, t = "_v", "_t"
     exprs = {

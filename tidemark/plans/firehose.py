@@ -23,6 +23,11 @@ def created_posts(spark: SparkSession, root: str) -> DataFrame:
     return fh.created_posts(classify_repo_ops(spark, root))
 
 
+def live_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts that exist after all commits: created, and not deleted since."""
+    return fh.live_posts(fh.post_changes(_commits(spark, root)))
+
+
 def resume_cursor(spark: SparkSession, root: str) -> DataFrame:
     """The firehose position to resume from."""
     return fh.resume_cursor(read_table(spark, root, "repo_commits", ["seq"]))

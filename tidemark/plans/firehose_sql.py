@@ -38,6 +38,21 @@ CREATED_POSTS_SQL = "WITH " + _CLASSIFIED + """
 SELECT seq, uri, repo AS author, text, langs FROM classified WHERE kind = 'post' AND action = 'created'
 """
 
+LIVE_POSTS_SQL = """
+WITH commits AS (SELECT DISTINCT ON (seq) seq, repo, ops, blocks FROM repo_commits),
+ops AS (SELECT seq, repo, blocks, unnest(ops) AS op, generate_subscripts(ops, 1) AS position FROM commits),
+changes AS (
+  SELECT seq, position, repo, 'at://' || repo || '/' || op.path AS uri, op.action = 'delete' AS deleted,
+         CASE WHEN op.cid IS NOT NULL AND blocks IS NOT NULL THEN map_extract(blocks, op.cid)[1] END AS block, op
+  FROM ops WHERE split_part(op.path, '/', 1) = 'app.bsky.feed.post' AND op.action IN ('create', 'delete')
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uri ORDER BY seq DESC, position DESC) AS back FROM changes
+  WHERE deleted OR block.record_type = 'app.bsky.feed.post'
+)
+SELECT uri, repo AS author, seq, block.text AS text, block.langs AS langs FROM ranked WHERE back = 1 AND NOT deleted
+"""
+
 RESUME_CURSOR_SQL = """
 SELECT max(CASE WHEN seq % 20 = 0 THEN seq END) AS cursor FROM repo_commits
 """

@@ -11,7 +11,7 @@ from tidemark.operators import indicators as ind
 from tidemark.operators import ml
 from tidemark.operators import ticks as tk
 from tidemark.operators.ordered import DEFAULT_CHUNK_ROWS
-from tidemark.operators.sizing import broadcast_if_small
+from tidemark.operators.sizing import written_once
 from tidemark.sources.tables import frames
 
 
@@ -100,7 +100,7 @@ def _evaluate(rows: DataFrame, seed: int = 42) -> DataFrame:
 
 def classification_report(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Held-out report over all symbols: each symbol's model scores its own test rows."""
-    return ml.classification_report(_evaluate(next_tick_labels(spark, root), seed))
+    return ml.classification_report(_evaluate(written_once(next_tick_labels(spark, root)), seed))
 
 
 def train_direction_model(spark: SparkSession, root: str, output_dir: str | None = None,
@@ -108,7 +108,7 @@ def train_direction_model(spark: SparkSession, root: str, output_dir: str | None
     """Evaluate per symbol on a stratified split, then refit scaler and model on all
     rows.  With ``output_dir``, writes ``reports`` (per-symbol evaluation) and
     ``model`` (the model table scoring reads) there."""
-    rows = next_tick_labels(spark, root)
+    rows = written_once(next_tick_labels(spark, root))
     stats = ml.feature_stats(rows)
     model = ml.fit_logistic(ml.apply_scaling(rows, stats))
     out = model.join(stats, "product_id").select(
@@ -148,7 +148,6 @@ def score_features(rows: DataFrame, models: DataFrame) -> DataFrame:
 
     A symbol with neither stops the job with an error that names it; no tick is left out."""
     latest, default = choose_models(models)
-    latest = broadcast_if_small(latest, ml.MAX_BROADCAST_MODELS)
     m = F.coalesce(F.col("_m"), default)
     joined = rows.join(latest, "product_id", "left").select(
         *rows.columns, *[m[c].alias(c) for c in

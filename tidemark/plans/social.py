@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import posts as po
+from tidemark.sources.buckets import BucketedTable
 from tidemark.sources.tables import read_table
 
 
@@ -146,10 +147,8 @@ def upsert_posts(spark: SparkSession, root: str, table_dir: str | None = None) -
     With ``table_dir`` the merge goes into that stored table, as a new version."""
     rows = _flat(spark, root, keep=["fetched_at", "fetch_id"])
     if table_dir:
-        from tidemark.sources.versioned import VersionedTable
-        table = VersionedTable(spark, table_dir)
-        merged = po.upsert_posts(rows, table.current())
-        table.commit(merged, sort_by=[F.col("created_at").desc()])
+        table = BucketedTable(spark, table_dir, po.POST_KEY)
+        table.merge(rows, po.upsert_posts, sort_by=[F.col("created_at").desc()])
         return table.current().drop("fetched_at")
     return po.upsert_posts(rows).drop("fetched_at")
 
@@ -160,9 +159,8 @@ def upsert_accounts(spark: SparkSession, root: str, table_dir: str | None = None
     With ``table_dir`` the merge goes into that stored table, as a new version."""
     rows = po.flat_accounts(_valid(spark, root, texts=True), keep=["fetched_at", "fetch_id"])
     if table_dir:
-        from tidemark.sources.versioned import VersionedTable
-        table = VersionedTable(spark, table_dir)
-        table.commit(po.upsert_accounts(rows, table.current()))
+        table = BucketedTable(spark, table_dir, po.ACCOUNT_KEY)
+        table.merge(rows, po.upsert_accounts)
         return table.current().drop("fetched_at")
     return po.upsert_accounts(rows).drop("fetched_at")
 

@@ -54,6 +54,10 @@ def write_topic(messages: DataFrame, target: str | None = None, topic: str | Non
     w.parquet(target)
 
 
+def _stream_name(checkpoint: str) -> str:
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
 def write_topic_batch(messages: DataFrame, topic: str, checkpoint: str, batch_id: int,
                       target: str | None = None, kafka_options: dict | None = None) -> None:
     """Send a micro-batch's messages to ``topic``.
@@ -64,9 +68,28 @@ def write_topic_batch(messages: DataFrame, topic: str, checkpoint: str, batch_id
     if kafka_options:
         write_topic(messages, topic=topic, kafka_options=kafka_options)
         return
-    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     messages.select(*[c for c in ("key", "value") if c in messages.columns]).write.mode("overwrite").parquet(
-        f"{topic_folder(target, topic)}/{stream}-{batch_id:012d}")
+        f"{topic_folder(target, topic)}/{_stream_name(checkpoint)}-{batch_id:012d}")
+
+
+def write_routed_batch(messages: DataFrame, checkpoint: str, batch_id: int, target: str | None = None,
+                       kafka_options: dict | None = None) -> None:
+    """Send a micro-batch's ``key, value`` rows to the topics that their ``topic`` column names.
+
+    In folder topics a retried batch of the same checkpoint replaces its own messages, in all topics that it writes to.
+    """
+    if kafka_options:
+        write_topic(messages, kafka_options=kafka_options)
+        return
+    batch = f"{_stream_name(checkpoint)}-{batch_id:012d}"
+    (messages.select("key", "value", "topic", F.lit(batch).alias("batch")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch").parquet(target))
+
+
+def read_topics(spark: SparkSession, target: str) -> DataFrame:
+    """``key, value, topic`` of all messages that :func:`write_routed_batch` sent to folder topics."""
+    return (spark.read.schema("key STRING, value STRING, topic STRING, batch STRING").parquet(target)
+            .select("key", "value", "topic"))
 
 
 def read_topic(spark: SparkSession, target: str, topic: str) -> DataFrame:

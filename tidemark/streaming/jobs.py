@@ -5,12 +5,11 @@ the query.  Outputs are folders of Parquet (or JSON) files."""
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.operators import features as fe
 from tidemark.operators import frames as fr
@@ -20,9 +19,10 @@ from tidemark.operators import posts as po
 from tidemark.operators import firehose as fh
 from tidemark.operators import ticks as tk
 from tidemark.sources import topics
+from tidemark.sources.buckets import BucketedTable
 from tidemark.sources.versioned import VersionedTable
-from tidemark.streaming.landing import (COMMITS_SCHEMA, FRAMES_SCHEMA, POSTS_SCHEMA,
-                                        landing_stream, without_redeliveries)
+from tidemark.streaming.landing import COMMITS_SCHEMA, FRAMES_SCHEMA, POSTS_SCHEMA, landing_stream
+from tidemark.streaming.seen import each_once
 
 
 # State versions a running stream keeps: the latest, plus one to fall back on
@@ -30,7 +30,7 @@ from tidemark.streaming.landing import (COMMITS_SCHEMA, FRAMES_SCHEMA, POSTS_SCH
 STATE_VERSIONS = 2
 
 
-def _start(writer, checkpoint: str, trigger: str | None):
+def start(writer, checkpoint: str, trigger: str | None):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     q = writer.start()
@@ -43,7 +43,7 @@ def batch_path(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"batch_id={batch_id:012d}")
 
 
-def _write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet",
+def write_batch(df: DataFrame, out_dir: str, batch_id: int, fmt: str = "parquet",
                  sort_by=None) -> None:
     """Write one micro-batch's output under its batch id (idempotent on retry)."""
     w = (df.sortWithinPartitions(*sort_by) if sort_by else df).write.mode("overwrite")
@@ -63,9 +63,10 @@ def read_output(spark: SparkSession, out_dir: str, fmt: str = "parquet",
     return df.drop("batch_id")
 
 
-def _frames(spark, landing, max_files):
-    return without_redeliveries(landing_stream(spark, landing, FRAMES_SCHEMA, max_files),
-                                "frame_id")
+def _start_frames(spark, landing, max_files, checkpoint, trigger, each):
+    """Call ``each`` with every micro-batch's frames that the stream has not had before."""
+    stream = landing_stream(spark, landing, FRAMES_SCHEMA, max_files)
+    return start(stream.writeStream.foreachBatch(each_once(spark, "frame_id", checkpoint, each)), checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------- archives
@@ -79,11 +80,11 @@ def run_archive(spark: SparkSession, landing: str, out_dir: str, quarantine_dir:
     def each(batch: DataFrame, batch_id: int):
         validated = fr.validate_frames(batch.dropDuplicates(["frame_id"]), keep=("frame",))
         validated = validated.persist()
-        _write_batch(fr.flatten_tickers(validated).select(*fr.ARCHIVE_COLUMNS), out_dir, batch_id, fmt)
-        _write_batch(validated.filter(~F.col("valid")).select("frame_id", "frame"),
+        write_batch(fr.flatten_tickers(validated).select(*fr.ARCHIVE_COLUMNS), out_dir, batch_id, fmt)
+        write_batch(validated.filter(~F.col("valid")).select("frame_id", "frame"),
                      quarantine_dir, batch_id)
         validated.unpersist()
-    return _start(_frames(spark, landing, max_files).writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_frames(spark, landing, max_files, checkpoint, trigger, each)
 
 
 # --------------------------------------------------------------------------- time windows
@@ -96,7 +97,7 @@ def run_moving_average(spark: SparkSession, landing: str, out_dir: str, checkpoi
     ticks = tk.any_ticks(stream, require_ts=True).withWatermark("ts", delay) \
         .dropDuplicatesWithinWatermark(["frame_id"])
     out = ind.moving_average(ticks)
-    return _start(out.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+    return start(out.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
                   checkpoint, trigger)
 
 
@@ -111,27 +112,43 @@ def run_candles(spark: SparkSession, landing: str, out_dir: str, checkpoint: str
             .agg(F.min_by("price", seq).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", seq).alias("close"))
             .select("product_id", F.col("w.start").alias("bar_start"), "open", "high", "low", "close"))
-    return _start(bars.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+    return start(bars.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
                   checkpoint, trigger)
 
 
 def run_top_posts(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                  n: int = 10, delay: str = "1 minute", trigger: str | None = None):
-    """Ten most favourited statuses per 30-second creation window, emitted as the
-    watermark closes each window."""
-    stream = landing_stream(spark, landing, POSTS_SCHEMA)
-    flat = po.ranking_rows(po.valid_posts(po.normalize(stream)), keep=["fetch_id"]) \
-        .withWatermark("created_at", delay)
-    key = F.struct((-F.col("favourites_count")).alias("f"), F.col("id").try_cast("decimal(38,0)").alias("i"),
-                   F.col("fetch_id").alias("k"), F.col("id").alias("id"),
-                   F.col("favourites_count").alias("favourites_count"))
-    top = (flat.groupBy(F.window("created_at", po.WINDOW).alias("w"))
-           .agg(F.slice(F.sort_array(F.collect_list(key)), 1, n).alias("top"))
-           .select(F.col("w.end").alias("window_end"), F.posexplode("top").alias("_p", "t"))
-           .select("window_end", (F.col("_p") + 1).cast("int").alias("rank"), "t.id",
-                   "t.favourites_count", F.col("t.k").alias("fetch_id")))
-    return _start(top.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
-                  checkpoint, trigger)
+                  n: int = 10, delay: str = "1 minute", trigger: str | None = None, max_files: int | None = None):
+    """Ten most favourited statuses per 30-second creation window, written once the window is closed.
+
+    A window closes when a status created ``delay`` after its end has come; later ones of that window are dropped.
+    Between micro-batches only the ``n`` best statuses of each open window are kept, as no other can come among them.
+    """
+    best = VersionedTable(spark, os.path.join(checkpoint, "best"), keep=STATE_VERSIONS)
+    clock = VersionedTable(spark, os.path.join(checkpoint, "clock"), keep=STATE_VERSIONS)
+
+    def each(batch: DataFrame, batch_id: int):
+        rows = po.ranking_rows(po.valid_posts(po.normalize(batch)), keep=["fetch_id"]).select(
+            F.window("created_at", po.WINDOW)["end"].alias("window_end"), "created_at", "id", "favourites_count", "fetch_id")
+        rows = rows.persist()
+        before, held = clock.current(before=batch_id), best.current(before=batch_id)
+        closed = before.first()["closed"] if before is not None else None
+        latest = rows.agg((F.max("created_at") - F.expr(f"INTERVAL {delay}")).alias("closed")).first()["closed"]
+        now = max((x for x in (closed, latest) if x is not None), default=None)
+        if closed is not None:
+            rows = rows.filter(F.col("window_end") > F.lit(closed))
+        rows = rows.drop("created_at")
+        order = Window.partitionBy("window_end").orderBy(
+            F.desc("favourites_count"), F.col("id").try_cast("decimal(38,0)"), "fetch_id")
+        ranked = (rows if held is None else rows.unionByName(held)).withColumn(
+            "rank", F.row_number().over(order)).filter(F.col("rank") <= n).persist()
+        done = F.col("window_end") <= F.lit(now) if now is not None else F.lit(False)
+        write_batch(ranked.filter(done).select("window_end", "rank", "id", "favourites_count", "fetch_id"), out_dir, batch_id)
+        best.commit(ranked.filter(~done).drop("rank"), version=batch_id)
+        clock.commit(spark.createDataFrame([(now,)], "closed timestamp"), version=batch_id)
+        ranked.unpersist()
+        rows.unpersist()
+    stream = landing_stream(spark, landing, POSTS_SCHEMA, max_files)
+    return start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
 # --------------------------------------------------------------------------- tail state
@@ -152,29 +169,31 @@ def run_tail_job(spark: SparkSession, landing: str, out_dir: str, state_dir: str
     state = VersionedTable(spark, state_dir, keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
-        prev = state.current(before=batch_id)
-        new = ticks_of(batch).dropDuplicates(["frame_id"])
-        if prev is None:
-            numbered = ind.number_ticks(new).withColumn("_new", F.lit(True))
-        else:
-            base = prev.groupBy("product_id").agg(F.max("rn").alias("_base"))
-            numbered = ind.number_ticks(new.join(base, "product_id", "left"),
-                                        base=F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-            numbered = numbered.withColumn("_new", F.lit(True)).unionByName(
-                prev.withColumn("_new", F.lit(False)))
-        numbered = numbered.persist()
-        seen = numbered.select("frame_id", "_new")
-        out = compute(numbered.drop("_new")).join(seen.filter("_new"), "frame_id", "left_semi")
-        _write_batch(out, out_dir, batch_id)
+        continue_ticks(state, ticks_of(batch), compute, tail, batch_id, lambda rows: write_batch(rows, out_dir, batch_id))
         if publish_to or kafka_options:
             written = spark.read.parquet(batch_path(out_dir, batch_id))
             topics.write_topic_batch(messages(written), topic, checkpoint, batch_id, publish_to, kafka_options)
-        last = Window.partitionBy("product_id").orderBy(F.col("rn").desc())
-        keep = numbered.withColumn("_k", F.row_number().over(last)).filter(F.col("_k") <= tail) \
-            .drop("_k", "_new")
-        state.commit(keep, version=batch_id)
-        numbered.unpersist()
-    return _start(_frames(spark, landing, max_files).writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_frames(spark, landing, max_files, checkpoint, trigger, each)
+
+
+def continue_ticks(state: VersionedTable, new: DataFrame, compute: Callable[[DataFrame], DataFrame], tail: int,
+                   batch_id: int, write: Callable[[DataFrame], None]) -> None:
+    """``write`` what ``compute`` gives for ``new`` ticks, which continue each symbol's last ``tail`` ones in ``state``."""
+    prev = state.current(before=batch_id)
+    if prev is None:
+        numbered = ind.number_ticks(new).withColumn("_new", F.lit(True))
+    else:
+        base = prev.groupBy("product_id").agg(F.max("rn").alias("_base"))
+        numbered = ind.number_ticks(new.join(base, "product_id", "left"),
+                                    base=F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
+        numbered = numbered.withColumn("_new", F.lit(True)).unionByName(prev.withColumn("_new", F.lit(False)))
+    numbered = numbered.persist()
+    seen = numbered.select("frame_id", "_new")
+    write(compute(numbered.drop("_new")).join(seen.filter("_new"), "frame_id", "left_semi"))
+    last = Window.partitionBy("product_id").orderBy(F.col("rn").desc())
+    keep = numbered.withColumn("_k", F.row_number().over(last)).filter(F.col("_k") <= tail).drop("_k", "_new")
+    state.commit(keep, version=batch_id)
+    numbered.unpersist()
 
 
 def run_rsi(spark, landing, out_dir, state_dir, checkpoint, **kw):
@@ -231,7 +250,7 @@ def run_windowed_retrain(spark: SparkSession, landing: str, out_dir: str, state_
         if held is not None:
             numbered = numbered.unionByName(held)
         numbered = numbered.persist()
-        _write_batch(ml.windowed_retrain(numbered, block_size), out_dir, batch_id)
+        write_batch(ml.windowed_retrain(numbered, block_size), out_dir, batch_id)
         totals = numbered.groupBy("product_id").agg(F.max("rn").alias("n"))
         if seen is not None:
             totals = seen.unionByName(totals).groupBy("product_id").agg(F.max("n").alias("n"))
@@ -244,21 +263,15 @@ def run_windowed_retrain(spark: SparkSession, landing: str, out_dir: str, state_
         counts.commit(totals, version=batch_id)
         totals.unpersist()
         numbered.unpersist()
-    return _start(_frames(spark, landing, max_files).writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_frames(spark, landing, max_files, checkpoint, trigger, each)
 
 
 # --------------------------------------------------------------------------- keyed model state
 
-PERCEPTRON_OUT = T.StructType([
-    T.StructField("frame_id", T.LongType()), T.StructField("product_id", T.StringType()),
-    T.StructField("pred", T.IntegerType()), T.StructField("actual", T.IntegerType()),
-    T.StructField("price", T.DoubleType()), T.StructField("ts_ms", T.LongType())])
+PERCEPTRON_OUT = "frame_id long, product_id string, pred int, actual int, price double, ts_ms long"
 
-PERCEPTRON_STATE = T.StructType([
-    T.StructField("w", T.ArrayType(T.DoubleType())), T.StructField("b", T.DoubleType()),
-    T.StructField("tail_ids", T.ArrayType(T.LongType())),
-    T.StructField("tail_prices", T.ArrayType(T.DoubleType())),
-    T.StructField("tail_ts", T.ArrayType(T.LongType()))])
+# Rows between symbols' ticks in the learner's output: what a symbol's model is after its last tick.
+PERCEPTRON_STATE = "w array<double>, b double, tail_ids array<long>, tail_prices array<double>, tail_ts array<long>"
 
 LEARNING_RATE = 0.01
 
@@ -283,40 +296,67 @@ def perceptron_rows(ids, prices, ts, new_from: int, w: np.ndarray, b: float,
     return out, w, b
 
 
-def _perceptron_group(key, pdfs, state: GroupState):
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("frame_id")
-    if state.exists:
-        w_list, b, t_ids, t_prices, t_ts = state.get
-        w = np.array(w_list, dtype=float)
-    else:
-        w, b, t_ids, t_prices, t_ts = np.zeros(fe.N_FEATURES), 0.0, [], [], []
-    ids = list(t_ids) + pdf["frame_id"].tolist()
-    prices = list(t_prices) + pdf["price"].tolist()
-    ts = list(t_ts) + pdf["ts_ms"].tolist()
-    rows, w, b = perceptron_rows(ids, prices, ts, len(t_ids), w, b)
-    n = fe.N_FEATURES
-    state.update(([float(v) for v in w], float(b), ids[-n:], prices[-n:], ts[-n:]))
-    if rows:
-        yield pd.DataFrame([(fid, key[0], pred, y, price, t) for fid, pred, y, price, t in rows],
-                           columns=[f.name for f in PERCEPTRON_OUT.fields])
+def _learn(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Predictions, and each symbol's model after its last tick, from rows sorted by symbol and frame_id.
+
+    A symbol's stored model comes first, marked as ``known``.  Only one piece of the input is held at a time, so a
+    symbol may have any number of ticks.
+    """
+    n, symbol, model = fe.N_FEATURES, None, None
+    names = [c.split()[0] for c in PERCEPTRON_OUT.split(", ")]
+    stored = ["w", "b", "tail_ids", "tail_prices", "tail_ts"]
+
+    def ended() -> pd.DataFrame:
+        w, b, *tail = model
+        return pd.DataFrame([[None, symbol, None, None, None, None, w.tolist(), b, *tail]], columns=names + stored)
+
+    for pdf in pdfs:
+        for product_id, rows in pdf.groupby("product_id", sort=False):
+            if product_id != symbol:
+                if symbol is not None:
+                    yield ended()
+                symbol, model = product_id, (np.zeros(n), 0.0, [], [], [])
+            if rows["known"].iloc[0]:
+                first = rows.iloc[0]
+                model = (np.array(first["w"], float), first["b"], *(list(first[c]) for c in stored[2:]))
+                rows = rows.iloc[1:]
+            w, b, *tail = model
+            ids, prices, ts = (held + rows[c].tolist() for held, c in zip(tail, ("frame_id", "price", "ts_ms")))
+            found, w, b = perceptron_rows(ids, prices, ts, len(tail[0]), w, b)
+            model = w, b, [int(i) for i in ids[-n:]], prices[-n:], [int(t) for t in ts[-n:]]
+            if found:
+                yield pd.DataFrame([(i, symbol, *rest) for i, *rest in found], columns=names).assign(**dict.fromkeys(stored))
+    if symbol is not None:
+        yield ended()
 
 
 def run_perceptron(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                    trigger: str | None = None, max_files: int | None = None, topic: str = "predictions",
                    publish_to: str | None = None, kafka_options: dict | None = None):
     """Online perceptron per symbol; weights, bias and the last five ticks are
-    the keyed state, so a restart continues the same model.  With ``publish_to``
+    kept between micro-batches, so a restart continues the same model.  With ``publish_to``
     (or ``kafka_options``) each prediction also goes to ``topic`` as JSON."""
+    models = VersionedTable(spark, os.path.join(checkpoint, "models"), keep=STATE_VERSIONS)
+    names = [c.split()[0] for c in PERCEPTRON_OUT.split(", ")]
+    none = [F.expr(f"CAST(NULL AS {t}) AS {c}") for c, t in (x.split(" ") for x in PERCEPTRON_STATE.split(", "))]
+
     def each(batch: DataFrame, batch_id: int):
-        _write_batch(batch, out_dir, batch_id)
+        ticks = tk.update_ticks(batch, ticker_time=True).select(
+            "product_id", "frame_id", "price", "ts_ms", F.lit(False).alias("known"), *none)
+        before = models.current(before=batch_id)
+        if before is not None:
+            ticks = ticks.unionByName(before.selectExpr("*", "0L AS frame_id", "0D AS price", "0L AS ts_ms", "true AS known"))
+        learned = (ticks.repartition("product_id").sortWithinPartitions("product_id", F.desc("known"), "frame_id")
+                   .mapInPandas(_learn, f"{PERCEPTRON_OUT}, {PERCEPTRON_STATE}")).persist()
+        write_batch(learned.filter("frame_id is not null").select(*names), out_dir, batch_id)
+        models.commit(learned.filter("frame_id is null").select("product_id", *[x.split()[0] for x in PERCEPTRON_STATE.split(", ")]),
+                      version=batch_id)
+        learned.unpersist()
         if publish_to or kafka_options:
             written = spark.read.parquet(batch_path(out_dir, batch_id))
             topics.write_topic_batch(topics.prediction_messages(written), topic, checkpoint, batch_id,
                                      publish_to, kafka_options)
-    ticks = tk.update_ticks(_frames(spark, landing, max_files), ticker_time=True)
-    out = ticks.groupBy("product_id").applyInPandasWithState(
-        _perceptron_group, PERCEPTRON_OUT, PERCEPTRON_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(out.writeStream.foreachBatch(each).outputMode("append"), checkpoint, trigger)
+    return _start_frames(spark, landing, max_files, checkpoint, trigger, each)
 
 
 # --------------------------------------------------------------------------- tables
@@ -332,7 +372,7 @@ def run_latest_snapshot(spark: SparkSession, landing: str, table_dir: str, check
         merged = fresh if prev is None else po.latest_per_key(prev.unionByName(fresh),
                                                               ["product_id"], ["frame_id"])
         table.commit(merged, version=batch_id)
-    return _start(_frames(spark, landing, max_files).writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_frames(spark, landing, max_files, checkpoint, trigger, each)
 
 
 def run_ingest_posts(spark: SparkSession, landing: str, posts_dir: str, accounts_dir: str,
@@ -341,25 +381,22 @@ def run_ingest_posts(spark: SparkSession, landing: str, posts_dir: str, accounts
     """Validate fetched statuses, quarantine rejects, publish normalized statuses,
     and upsert the post and account tables per micro-batch.  The statuses go to
     the ``posts`` topic under ``topic_dir``."""
-    posts = VersionedTable(spark, posts_dir, keep=STATE_VERSIONS)
-    accounts = VersionedTable(spark, accounts_dir, keep=STATE_VERSIONS)
+    posts = BucketedTable(spark, posts_dir, po.POST_KEY, keep=STATE_VERSIONS)
+    accounts = BucketedTable(spark, accounts_dir, po.ACCOUNT_KEY, keep=STATE_VERSIONS)
 
     def each(batch: DataFrame, batch_id: int):
         norm = po.normalize(batch, texts=True).persist()
-        _write_batch(norm.filter(~F.col("valid")).select("fetch_id").join(batch, "fetch_id"),
+        write_batch(norm.filter(~F.col("valid")).select("fetch_id").join(batch, "fetch_id"),
                      quarantine_dir, batch_id)
         topics.write_topic_batch(po.normalized_rows(norm).filter("valid").select(
             F.col("id").cast("string").alias("key"), "value"), "posts", checkpoint, batch_id, topic_dir)
         valid = po.valid_posts(norm)
-        p = po.upsert_posts(po.flat_posts(valid, ["fetched_at", "fetch_id"]),
-                            posts.current(before=batch_id))
-        posts.commit(p, version=batch_id, sort_by=[F.col("created_at").desc()])
-        a = po.upsert_accounts(po.flat_accounts(valid, ["fetched_at", "fetch_id"]),
-                               accounts.current(before=batch_id))
-        accounts.commit(a, version=batch_id)
+        posts.merge(po.flat_posts(valid, ["fetched_at", "fetch_id"]), po.upsert_posts, batch_id,
+                    [F.col("created_at").desc()])
+        accounts.merge(po.flat_accounts(valid, ["fetched_at", "fetch_id"]), po.upsert_accounts, batch_id)
         norm.unpersist()
     stream = landing_stream(spark, landing, POSTS_SCHEMA, max_files)
-    return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
+    return start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
 def run_materialize_posts(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
@@ -367,10 +404,10 @@ def run_materialize_posts(spark: SparkSession, landing: str, out_dir: str, check
     """Append each micro-batch's flattened posts, sorted by creation time."""
     def each(batch: DataFrame, batch_id: int):
         flat = po.flat_posts(po.valid_posts(po.normalize(batch, texts=True)))
-        _write_batch(flat.repartitionByRange("created_at"), out_dir, batch_id,
+        write_batch(flat.repartitionByRange("created_at"), out_dir, batch_id,
                      sort_by=[F.col("created_at")])
     stream = landing_stream(spark, landing, POSTS_SCHEMA, max_files)
-    return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
+    return start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
 def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_dir: str,
@@ -388,8 +425,8 @@ def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_d
     begun = VersionedTable(spark, os.path.join(checkpoint, "resumed"))
     if begun.current() is None:
         last = cursors.current()
-        start = (0, None) if last is None else (cursors.current_version() + 1, last.first()["cursor"])
-        begun.commit(spark.createDataFrame([start], "first long, after long"))
+        place = (0, None) if last is None else (cursors.current_version() + 1, last.first()["cursor"])
+        begun.commit(spark.createDataFrame([place], "first long, after long"))
     first, after = begun.current().first()
 
     def each(batch: DataFrame, batch_id: int):
@@ -400,7 +437,7 @@ def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_d
         if first:
             earlier = spark.read.parquet(out_dir).filter(F.col("batch_id") < first)
             batch = batch.join(earlier.select("seq").distinct(), "seq", "left_anti")
-        _write_batch(fh.created_posts(fh.classify_repo_ops(batch)), out_dir, version)
+        write_batch(fh.created_posts(fh.classify_repo_ops(batch)), out_dir, version)
         if publish_to or kafka_options:
             written = spark.read.parquet(batch_path(out_dir, version))
             topics.write_topic_batch(topics.post_messages(written), topic, checkpoint, batch_id,
@@ -408,9 +445,23 @@ def run_firehose_posts(spark: SparkSession, landing: str, out_dir: str, cursor_d
         prev = cursors.current(before=version)
         merged = fresh if prev is None else prev.unionByName(fresh).agg(F.max("cursor").alias("cursor"))
         cursors.commit(merged.coalesce(1), version=version)
-    stream = without_redeliveries(landing_stream(spark, landing, COMMITS_SCHEMA, max_files),
-                                  "seq")
-    return _start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
+    stream = landing_stream(spark, landing, COMMITS_SCHEMA, max_files)
+    return start(stream.writeStream.foreachBatch(each_once(spark, "seq", checkpoint, each)), checkpoint, trigger)
+
+
+def run_live_posts(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
+                   trigger: str | None = None, max_files: int | None = None):
+    """Keep a table of the firehose posts that exist: created, and not deleted since.
+
+    The table holds the last change of every post, deletions included, so a change that arrives late, or twice, never
+    undoes a later one.  :func:`tidemark.operators.firehose.live_posts` picks the posts that exist.
+    """
+    table = BucketedTable(spark, table_dir, ["uri"], keep=STATE_VERSIONS)
+
+    def each(batch: DataFrame, batch_id: int):
+        table.merge(fh.last_changes(fh.post_changes(batch)), fh.last_changes, batch_id)
+    stream = landing_stream(spark, landing, COMMITS_SCHEMA, max_files)
+    return start(stream.writeStream.foreachBatch(each), checkpoint, trigger)
 
 
 def run_archive_table(spark: SparkSession, landing: str, url: str, table: str,
@@ -433,10 +484,10 @@ def run_archive_table(spark: SparkSession, landing: str, url: str, table: str,
             *fr.ARCHIVE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
         _delete_batch(spark, url, table, batch_id, properties)
         write_jdbc(rows, url, table, batch_size=100, properties=properties)
-        _write_batch(validated.filter(~F.col("valid")).select("frame_id", "frame"),
+        write_batch(validated.filter(~F.col("valid")).select("frame_id", "frame"),
                      quarantine_dir, batch_id)
         validated.unpersist()
-    return _start(_frames(spark, landing, max_files).writeStream.foreachBatch(each), checkpoint, trigger)
+    return _start_frames(spark, landing, max_files, checkpoint, trigger, each)
 
 
 def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int,

@@ -23,12 +23,3 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
-
-
-def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Drop redelivered copies of a key, however late they or first deliveries come.
-
-    Every key seen stays in the stream's state, so no row is taken for a copy because of its age.  For long-running
-    streams, configure the RocksDB state store, which keeps that state on disk.
-    """
-    return stream.dropDuplicates([key])
