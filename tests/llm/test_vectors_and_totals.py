@@ -107,3 +107,24 @@ def test_repeated_vectors_and_clashing_names(spark):
     assert {(r.size, r["row"], r.text[:5]) for r in mixed_documents(docs).collect()} == {(7, 9, "word ")}
     placed = shard_documents(docs, 2).collect()
     assert len(placed) == 9 and {(r._offset, r["row"], r.size) for r in placed} == {(8, 9, 12)}
+
+
+def test_pipeline_on_small_documents(spark, workdir):
+    """Made-up documents: copies, a passage that two share, a text without letters and null; stages one by one and as run."""
+    import os
+    word = lambda seed, n: " ".join(f"w{x}" for x in np.random.default_rng(seed).integers(0, 9999, n))
+    passage = word(1, 40)
+    texts = [word(2, 60), word(2, 60) + " more", passage + "  " + word(3, 50), word(4, 50) + " " + passage, "1 2 3", None,
+             "two  spaces stay here", ""]
+    rows = [(i, t, ["en", "de", None][i % 3], "s" if i % 2 else None, len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(os.path.join(workdir, "documents.parquet"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, workdir)
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 6}
+    kept = corpus_pipeline.keep_one_of_similar(spark, kept, workdir)
+    assert {r.doc_id for r in kept.collect()} == {0, 2, 3, 6}
+    cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, kept, workdir).collect()}
+    assert {d: r.text for d, r in cut.items()} == {0: texts[0], 2: texts[2], 3: word(4, 50), 6: texts[6]}
+    assert cut[3].n_chars == len(word(4, 50)) and cut[2].source is None and cut[3].source == "s"
+    ids = corpus_pipeline.run(spark, workdir).collect()
+    assert {r.doc_id for r in ids} <= {0, 2, 3, 6} and len(ids) > 0 and all(r.n_tokens > 0 for r in ids)

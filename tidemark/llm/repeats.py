@@ -11,7 +11,7 @@ document; both later steps read that same exchange.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress
 
 import numpy as np
@@ -82,17 +82,21 @@ def _spread(marks: np.ndarray, before: int, after: int, n: int) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, carry: Sequence[str] = ()) -> DataFrame:
     """Remove each word that lies in a window of ``window`` words which also starts in a smaller ``doc_id``.
 
     ``docs`` has ``doc_id`` (whole number, unique) and ``text``; other columns are ignored.  Windows are judged on
     the given texts, not on what is left of them.  Returns ``doc_id, n_words, n_removed, kept_text``: the kept
     words joined by one space.  A null, empty or blank text has no words and an empty kept text; a text shorter
     than the window stays whole; repeats within one document stay.  An empty table gives an empty result.
+
+    With columns to ``carry``, these come along in a struct ``row``, and a text that loses nothing stays as it is.
     """
     spark = docs.sparkSession
     parts = min(shuffle_partitions(spark), 1 << 16)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    own = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    whole_rows = docs.select(*own, *([F.struct(*carry).alias("row")] if carry else []))
+    docs = whole_rows.select("doc_id", "text")
     buckets = max(parts, docs.count() // BUCKET_DOCUMENTS)
     size = (window + 1) // 2
 
@@ -132,14 +136,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             kept = own
             if d in repeats:
                 kept = list(compress(own, ~_spread(repeats[d], 0, window - 1, len(own))))
-            out.append((d, len(own), len(own) - len(kept), b" ".join(kept).decode()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [()] * 4, (
+            same = carry and len(own) == len(kept)
+            out.append((d, len(own), len(own) - len(kept), text.as_py() if same else b" ".join(kept).decode()))
+        found = pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [()] * 4, (
             pa.int64(), pa.int64(), pa.int64(), pa.string()), strict=True)],
             ["doc_id", "n_words", "n_removed", "kept_text"])
+        return found.append_column("row", texts.column("row")) if carry else found
 
-    texts = docs.withColumn("bucket", _bucket_column("doc_id", buckets)).groupBy("bucket")
+    texts = whole_rows.withColumn("bucket", _bucket_column("doc_id", buckets)).groupBy("bucket")
     hits = exchange(docs.mapInArrow(probe, ROUTED), parts, _marked(hit, buckets, 32), _MARKS)
     whole = texts.cogroup(hits.groupBy("bucket")).applyInArrow(extend, ROUTED)
     repeats = exchange(whole, parts, _marked(later, buckets, 64), _MARKS)
     return texts.cogroup(repeats.groupBy("bucket")).applyInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_text string")
+        cut, "doc_id long, n_words long, n_removed long, kept_text string"
+        + (f", row {whole_rows.schema['row'].dataType.simpleString()}" if carry else ""))
