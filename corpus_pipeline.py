@@ -44,12 +44,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out passages that an earlier document holds; texts without any stay as they are."""
     apply_required_conf(spark)
-    cut = remove_repeats(docs).filter("n_removed > 0").select("doc_id", "kept_text")
-    text = F.when(F.col("kept_text").isNull(), F.col("text")).otherwise(F.col("kept_text"))
-    changed = F.col("kept_text").isNotNull()
-    return docs.join(cut, "doc_id", "left").withColumns(
-        {"n_chars": F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("n_chars")),
-         "text": text}).select(*COLUMNS)
+    cut = remove_repeats(docs, carry=("lang", "source", "n_chars"))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("row.n_chars"))
+    return cut.select("doc_id", F.col("kept_text").alias("text"), "row.lang", "row.source", n_chars.alias("n_chars"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
