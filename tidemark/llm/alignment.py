@@ -16,22 +16,31 @@ import json
 import re
 from collections.abc import Iterator
 from hashlib import sha256
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
 
+from tidemark.llm.bpe import SPLIT_PATTERN
 from tidemark.llm.tables import stored
 from tidemark.llm.token_files import _BYTE_SIGNS, read_file
 from tidemark.llm.words import blocks
 
-# Single spaces between other characters.  No token of either tokenizer reaches over one from the left, so what lies
-# between two of them is encoded on its own, and only once where it repeats.
+# Single spaces between other characters.  No token of either tokenizer reaches over one from the left, so long texts are
+# encoded in portions that end at one.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN, _LONGEST = 200_000, 64
+_PORTION = 1 << 15
+
+
+def portions(text: str) -> Iterator[str]:
+    """A text in portions of little more than 2**15 characters, if it has spaces, without the spaces between them."""
+    at = 0
+    while at < len(text):
+        cut = _CUT.search(text, at + _PORTION)
+        yield text[at:cut.start() if cut else None]
+        at = cut.end() if cut else len(text)
 
 
 def groups(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -63,56 +72,39 @@ def groups(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
 
 class Pair:
-    """A byte-level tokenizer and a piece tokenizer that reads a space before the text."""
+    """A byte-level tokenizer and a piece tokenizer that reads a space before the text.
+
+    The byte-level one must have been trained by merges in the order of their ids.  Then merging the pair with the
+    smallest id first, as ``tiktoken`` does, gives the same tokens in half the time.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.a = Tokenizer.from_buffer(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         signs = {sign: bytes([b]) for b, sign in _BYTE_SIGNS.items()}
-        vocabulary = {i: token for token, i in json.loads(byte_level)["model"]["vocab"].items()}
-        self.a_bytes = [b"".join(map(signs.__getitem__, vocabulary.get(i, ""))) for i in range(self.a.get_vocab_size())]
+        model = json.loads(byte_level)["model"]
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(set(merged)):
+            raise ValueError("the byte-level tokenizer's merges are not in the order of its ids")
+        special = {t["id"] for t in json.loads(byte_level).get("added_tokens", [])}
+        ranks = {b"".join(map(signs.__getitem__, token)): i for token, i in model["vocab"].items() if i not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
-        # Ids of a part as 32-bit numbers, by each tokenizer.
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _byte_level(self, parts: list[str]) -> Iterator[list[int]]:
-        """Ids of a space and each part.  The tokenizer merges a run of letters as a whole, without cutting it first."""
-        mixed = iter(self.a.encode_batch_fast([" " + p for p in parts if not p.isalpha()], add_special_tokens=False))
-        for part in parts:
-            if part.isalpha():
-                signs = "".join([_BYTE_SIGNS[b] for b in (" " + part).encode()])
-                yield [t.id for t in self.a.model.tokenize(signs)]
-            else:
-                yield next(mixed).ids
-
-    def learn(self, parts: list[str]) -> dict[str, tuple[bytes, bytes] | None]:
-        """Both tokenizers' ids of a space and each part; None where their bytes aren't that text."""
-        found = {}
-        for k in range(0, len(parts), 2000):
-            some = parts[k:k + 2000]
-            for part, a, b in zip(some, self._byte_level(some), self.b.encode(some, num_threads=1), strict=True):
-                want = (" " + part).encode()
-                same = (b"".join([self.a_bytes[t] for t in a]) == want and b"".join([self.b_bytes[t] for t in b]) == want)
-                found[part] = (pack(f"{len(a)}i", *a), pack(f"{len(b)}i", *b)) if same else None
-        return found
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of a space and each text by both tokenizers; none for an empty text or one that they don't keep."""
-        parts = [_CUT.split(t) if t else [] for t in texts]
-        new = self.learn(list(set().union(*parts).difference(self.known)))
-        self.known.update(new)
-        for x in parts:
-            ids = [self.known[p] for p in x]
-            if None in ids:
-                ids = []
-            yield tuple(np.frombuffer(b"".join([i[side] for i in ids]), np.int32) for side in (0, 1))
-        if len(self.known) > _KNOWN:
-            self.known.clear()
-        for part in filter(lambda p: len(p) > _LONGEST, new):
-            self.known.pop(part, None)
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
+            self.a_sizes[i] = len(token)
+        self.b_sizes = np.array([len(t) for t in self.b_bytes])
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space and the text by both tokenizers; none for an empty text or one whose characters change."""
+        found = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for part in portions(text or ""):
+            b = self.b.encode(part, num_threads=1)
+            if b"".join([self.b_bytes[t] for t in b]) != (" " + part).encode():
+                return found[0][0], found[1][0]
+            found[0].append(self.a.encode_to_numpy(" " + part, disallowed_special=()).astype(np.int32))
+            found[1].append(np.array(b, np.int32))
+        return np.concatenate(found[0]), np.concatenate(found[1])
 
 
 _PAIRS: dict[int, Pair] = {}
@@ -146,9 +138,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _pair(*files.value)
-        for batch in blocks(batches, most=1 << 20):
+        for batch in blocks(batches, most=1 << 19):
             columns = [], [], [], []
-            for a, b in pair.encode(batch["text"].to_pylist()):
+            for a, b in map(pair.encode, batch["text"].to_pylist()):
                 last = groups(np.cumsum(pair.a_sizes[a]).tolist(), np.cumsum(pair.b_sizes[b]).tolist())
                 for column, x in zip(columns, (a, b, *(np.diff(np.array(x, np.int64), prepend=-1) for x in last))):
                     column.append(x)
