@@ -119,16 +119,22 @@ def _pair(byte_level: bytes, pieces: bytes) -> Pair:
     return _PAIRS[key]
 
 
-ALIGNED = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "doc_id long, a binary, b binary, a_sizes binary, b_sizes binary"
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in arrays])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(arrays).astype(np.int32)))
+def _packed(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.array([x.astype("<i4").tobytes() for x in arrays], pa.binary())
+
+
+def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a packed column, and how many each row holds."""
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), "<i4"), np.array([len(x) // 4 for x in rows], np.int64)
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """``doc_id``, the ids ``a`` and ``b`` of both tokenizers, and how many of each lie in every group.
+    """``doc_id``, the ids ``a`` and ``b`` of both tokenizers, and how many of each lie in every group,
+    all packed as little-endian 32-bit numbers.
 
     ``byte_level`` and ``pieces`` are the tokenizers' files.  The text is encoded with a space before it.  A null or
     empty text, and one whose characters a tokenizer changes, has no tokens.  Every row of ``doc_id, text`` gives one,
@@ -144,7 +150,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 last = groups(np.cumsum(pair.a_sizes[a]).tolist(), np.cumsum(pair.b_sizes[b]).tolist())
                 for column, x in zip(columns, (a, b, *(np.diff(np.array(x, np.int64), prepend=-1) for x in last))):
                     column.append(x)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(_lists, columns)],
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(_packed, columns)],
                                              ["doc_id", "a", "b", "a_sizes", "b_sizes"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
@@ -152,10 +158,9 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Linked ids of all rows, as one number each, and where each row's begin."""
-    last = [np.cumsum(np.asarray(batch[c].flatten()), dtype=np.int64) - 1 for c in ("a_sizes", "b_sizes")]
-    a, b = (np.asarray(batch[c].flatten()).astype(np.int64)[at] for c, at in zip("ab", last))
-    counts = np.asarray(batch["a_sizes"].value_lengths())
-    return b << 32 | a, np.concatenate([[0], np.cumsum(counts)])
+    last = [np.cumsum(_numbers(batch[c])[0], dtype=np.int64) - 1 for c in ("a_sizes", "b_sizes")]
+    a, b = (_numbers(batch[c])[0].astype(np.int64)[at] for c, at in zip("ab", last))
+    return b << 32 | a, np.concatenate([[0], np.cumsum(_numbers(batch["a_sizes"])[1])])
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -217,9 +222,9 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 linked, bounds = _links(part)
                 at = np.searchsorted(codes, linked)
                 sums, bests = (np.concatenate([[0], np.cumsum(x[at])]) for x in (n, best))
-                sizes = [np.asarray(part[c].value_lengths()).astype(np.int64) for c in ("a", "b", "a_sizes")]
-                rows = zip(*(part[c] for c in ("a", "b", "a_sizes", "b_sizes")))
-                digests = [sha256(writer.write(*(np.asarray(x.values) for x in row))).hexdigest()
+                sizes = [_numbers(part[c])[1] for c in ("a", "b", "a_sizes")]
+                rows = zip(*(part[c].to_pylist() for c in ("a", "b", "a_sizes", "b_sizes")))
+                digests = [sha256(writer.write(*(np.frombuffer(x, "<i4") for x in row))).hexdigest()
                            if len(row[0]) else "" for row in rows]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *(pa.array(x) for x in (*sizes, sizes[2], bests[bounds[1:]] - bests[bounds[:-1]],
