@@ -203,6 +203,23 @@ def ranking_rows(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
                         F.timestamp_seconds(F.col("post.created_at")).alias("created_at"), *keep)
 
 
+def unify_posts(valid: DataFrame) -> DataFrame:
+    """One row per ``uri``: its latest fetch, the servers it came from and how often it was fetched.
+
+    Content, counts, author and creation time all come from the status fetched last (ties: greatest ``fetch_id``),
+    so counts may fall.
+    """
+    latest = F.struct(
+        "fetch_id", F.col("post.account.username").alias("username"), F.col("post.content").alias("content"),
+        F.timestamp_seconds(F.col("post.created_at")).alias("created_at"),
+        *[F.col(f"post.{k}").cast("bigint").alias(k) for k in _POST_COUNTS])
+    unified = valid.groupBy(F.col("post.uri").alias("uri")).agg(
+        F.max_by(latest, F.struct("fetched_at", "fetch_id")).alias("latest"),
+        F.sort_array(F.collect_set("server")).alias("servers"), F.count("*").alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"))
+    return unified.select("uri", "latest.*", "servers", "fetches", "first_fetched_at")
+
+
 def flat_posts(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 27-column post table: author id and username lifted, creation time a
     UTC timestamp, nested objects and array elements as compact JSON text.  Counts are

@@ -183,7 +183,7 @@ SELECT product_id, ts, frame_id, price,
 FROM kept
 """
 
-_NORMALIZED = FRAMES_CTE + f""",
+NORMALIZED_CTE = FRAMES_CTE + f""",
 norm AS (
   SELECT frame_id, received_at, j,
          coalesce(list_contains(json_keys(j), 'product_id') AND list_contains(json_keys(j), 'price'), false) AS flat,
@@ -199,12 +199,12 @@ nt AS (
   FROM norm WHERE flat OR env
 )"""
 
-NORMALIZE_TICKS_SQL = "WITH " + _NORMALIZED + """
+NORMALIZE_TICKS_SQL = "WITH " + NORMALIZED_CTE + """
 SELECT frame_id, kind, product_id, price, coalesce(fts, received_at) AS ts
 FROM nt WHERE product_id IS NOT NULL
 """
 
-RECENT_POINTS_SQL = "WITH " + _NORMALIZED + """,
+RECENT_POINTS_SQL = "WITH " + NORMALIZED_CTE + """,
 r AS (
   SELECT product_id, frame_id, price, coalesce(fts, received_at) AS ts,
          row_number() OVER (PARTITION BY product_id ORDER BY frame_id DESC) AS recency
@@ -213,7 +213,7 @@ r AS (
 SELECT product_id, frame_id, price, ts, CAST(recency AS INTEGER) AS recency FROM r WHERE recency <= 1000
 """
 
-REPLAY_MOVING_AVERAGE_SQL = "WITH " + _NORMALIZED + """,
+REPLAY_MOVING_AVERAGE_SQL = "WITH " + NORMALIZED_CTE + """,
 win AS (
   SELECT product_id, price, epoch_ms(time_bucket(INTERVAL 1 SECOND, fts)) + 1000 * (k + 1) AS window_end
   FROM nt, range(5) r(k)
@@ -231,3 +231,7 @@ ROUTE_FRAMES_BY_SYMBOL_SQL = "WITH " + FRAMES_CTE + f"""
 SELECT frame_id, coalesce({_nonempty('j', T0 + '.product_id')}, 'unknown-ticker') AS topic, frame AS value
 FROM frames
 """
+
+COMPACT_ARCHIVE_SQL = f"""
+SELECT DISTINCT *, CAST({_ts('parent_timestamp')} AS DATE) AS day FROM ticker_archive
+"""

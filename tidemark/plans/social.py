@@ -124,6 +124,11 @@ def merge_feeds(spark: SparkSession, root: str, publish_to: str | None = None,
     return out
 
 
+def unify_posts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per post of all servers, with its latest content and counts."""
+    return po.unify_posts(_valid(spark, root))
+
+
 def incremental_posts(spark: SparkSession, root: str, cursor_dir: str | None = None) -> DataFrame:
     """Statuses past each server's stored cursor; with ``cursor_dir`` the advanced
     cursor table is written there."""

@@ -66,7 +66,7 @@ landed AS (
 ),
 valid AS (
   SELECT fetch_id, server, fetched_at,
-         json_extract_string(s, '$.id') AS id,
+         json_extract_string(s, '$.id') AS id, json_extract_string(s, '$.uri') AS uri,
          json_extract_string(s, '$.content') AS content,
          {_int('$.favourites_count')} AS favourites_count,
          {_time('$.created_at')} AS created_at,
@@ -160,3 +160,19 @@ SELECT id, account_id, username, content, CAST(epoch(created_at) AS BIGINT) * 10
        muted, spoiler_text, visibility, language
 FROM valid
 """
+
+UNIFIED_CTE = VALID_CTE + """,
+unified AS (
+  SELECT uri, fetch_id, username, content, created_at, CAST(replies_count AS BIGINT) AS replies_count,
+         CAST(reblogs_count AS BIGINT) AS reblogs_count, CAST(favourites_count AS BIGINT) AS favourites_count,
+         list_sort(list_distinct(list(server) OVER w)) AS servers, count(*) OVER w AS fetches,
+         min(fetched_at) OVER w AS first_fetched_at,
+         row_number() OVER (PARTITION BY uri ORDER BY fetched_at DESC, fetch_id DESC) AS k
+  FROM valid WINDOW w AS (PARTITION BY uri)
+)"""
+
+UNIFY_POSTS_SQL = "WITH " + UNIFIED_CTE + """
+SELECT uri, fetch_id, username, content, created_at, replies_count, reblogs_count, favourites_count,
+       servers, fetches, first_fetched_at
+FROM unified WHERE k = 1
+"""
