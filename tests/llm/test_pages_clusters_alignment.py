@@ -103,8 +103,8 @@ def test_groups_match_common_ends():
         if n % 3 == 0:
             b = a[:]
         common = sorted(set(a) & set(b))
-        assert groups(a, b) == ([a.index(x) for x in common], [b.index(x) for x in common])
-    assert groups([], []) == ([], [])
+        assert [x.tolist() for x in groups(a, b)] == [[a.index(x) for x in common], [b.index(x) for x in common]]
+    assert [x.tolist() for x in groups([], [])] == [[], []]
 
 
 def files():

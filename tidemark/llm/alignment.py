@@ -32,6 +32,8 @@ from tidemark.llm.words import blocks
 # encoded in portions that end at one.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _PORTION = 1 << 15
+# Tokens in the shortest slice that is compared at once.
+_PROBE = 4
 
 
 def portions(text: str) -> Iterator[str]:
@@ -43,32 +45,35 @@ def portions(text: str) -> Iterator[str]:
         at = cut.end() if cut else len(text)
 
 
-def groups(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def groups(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Index of the last token of each group in ``a`` and in ``b``, ascending byte ends with the same last one."""
-    last_a, last_b, at, shift = [], [], 0, 0
+    inner_a, inner_b, at, shift = [], [], 0, 0  # tokens that end within a group
     while at < len(a):
-        start, step = at, 1
+        step = _PROBE
         while at < len(a) and a[at:at + step] == b[at + shift:at + shift + step]:
-            at = min(at + step, len(a))
+            at += step
             step *= 2
-        while step > 1 and at < len(a):
+        if at >= len(a):
+            break
+        while step > _PROBE:
             step //= 2
             if a[at:at + step] == b[at + shift:at + shift + step]:
                 at += step
-        at = min(at, len(a))
-        last_a += range(start, at)
-        last_b += range(start + shift, at + shift)
-        if at < len(a):
-            i, j = at, at + shift
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            last_a.append(i)
-            last_b.append(j)
-            at, shift = i + 1, j - i
-    return last_a, last_b
+        i, j = at, at + shift
+        while a[i] == b[j]:  # fewer than _PROBE times
+            i, j = i + 1, j + 1
+        x, y = a[i], b[j]
+        while x != y:
+            if x < y:
+                inner_a.append(i)
+                i += 1
+                x = a[i]
+            else:
+                inner_b.append(j)
+                j += 1
+                y = b[j]
+        at, shift = i + 1, j - i
+    return np.delete(np.arange(len(a)), inner_a), np.delete(np.arange(len(b)), inner_b)
 
 
 class Pair:
@@ -148,7 +153,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             columns = [], [], [], []
             for a, b in map(pair.encode, batch["text"].to_pylist()):
                 last = groups(np.cumsum(pair.a_sizes[a]).tolist(), np.cumsum(pair.b_sizes[b]).tolist())
-                for column, x in zip(columns, (a, b, *(np.diff(np.array(x, np.int64), prepend=-1) for x in last))):
+                for column, x in zip(columns, (a, b, *(np.diff(x, prepend=-1) for x in last))):
                     column.append(x)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(_packed, columns)],
                                              ["doc_id", "a", "b", "a_sizes", "b_sizes"])
