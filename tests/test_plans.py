@@ -36,3 +36,11 @@ def test_lookup_filter_reaches_scan(spark, workdir):
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "account_id" in pushed
     assert [r.id for r in out.collect()] == ["1"]
+
+
+def test_frames_are_validated_once(spark):
+    from conftest import envelope, frames_df
+    from tidemark.operators import frames as fr
+    validated = fr.validate_frames(frames_df(spark, [envelope()]))
+    plan = validated._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("forall(") == 2  # of a frame's events, and of an event's tickers

@@ -87,3 +87,13 @@ def test_json_lines_replay_sends_each_line(spark, workdir):
     out = storage.replay_archive_jsonl(spark, folder, publish_to=target)
     sent = sorted(r.value for r in topics.read_topic(spark, target, "ticker").collect())
     assert sent == sorted(r.value for r in out.collect()) == sorted(x.strip() for x in lines if x.strip())
+
+
+def test_routed_batch_writes_few_files_whatever_the_number_of_tasks(spark, workdir):
+    messages = spark.range(0, 1200, 1, 12).selectExpr("cast(id as string) key", "'m' || id value", "'t' || id % 5 topic")
+    target = os.path.join(workdir, "topics")
+    topics.write_routed_batch(messages, os.path.join(workdir, "ck"), 0, target)
+    files = [f for _, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 12
+    rows = lambda df: sorted(map(tuple, df.select("key", "value", "topic").collect()))
+    assert rows(topics.read_topics(spark, target)) == rows(messages)

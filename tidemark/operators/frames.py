@@ -22,6 +22,9 @@ ARCHIVE_COLUMNS = ("type", "product_id", "price", "volume_24_h", "low_24_h", "hi
                    "best_bid_quantity", "best_ask_quantity", "last_size", "volume_3d", "open_24h",
                    "parent_timestamp", "parent_sequence_num")
 
+# What is found out about a frame as a whole.
+JUDGED = ("readable", "valid", "channel", "parent_timestamp", "parent_sequence_num")
+
 UNKNOWN_TOPIC = "unknown-ticker"
 
 
@@ -29,16 +32,32 @@ def _is_str(n: str) -> str:
     return f"coalesce(schema_of_variant({n}) = 'STRING', false)"
 
 
+def _fields(names: tuple[str, ...]) -> str:
+    """The type of an object whose ``names`` are read all at once; fields it lacks are null."""
+    return f"struct<{', '.join(f'{k}: variant' for k in names)}>"
+
+
 def _ticker_ok(t: str) -> str:
-    checks = [_is_str(sql_node(t, f"$.{k}")) for k in REQUIRED_STRINGS]
-    checks += [f"{sql_number(sql_node(t, f'$.{k}'))} IS NOT NULL" for k in REQUIRED_NUMBERS]
+    checks = [_is_str(f"{t}.{k}") for k in REQUIRED_STRINGS]
+    checks += [f"{sql_number(f'{t}.{k}')} IS NOT NULL" for k in REQUIRED_NUMBERS]
     return " AND ".join(checks)
 
 
-def _event_ok(e: str) -> str:
-    tickers = f"try_variant_get({e}, '$.tickers', 'array<variant>')"
-    return (f"{_is_str(sql_node(e, '$.type'))} AND {sql_is_array(sql_node(e, '$.tickers'))} "
-            f"AND coalesce(forall({tickers}, t -> {_ticker_ok('t')}), false)")
+def judge_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """frame_id, ``keep`` columns, the parsed frame ``_v``, and readable, valid, channel, timestamp text and sequence
+    number as :func:`validate_frames` returns them.  Frames that come with them aren't judged again."""
+    if "valid" in frames.columns:
+        return frames.select("frame_id", *keep, "_v", *JUDGED)
+    tickers = f"array<{_fields((*REQUIRED_STRINGS, *REQUIRED_NUMBERS))}>"
+    events = f"try_variant_get(_v, '$.events', 'array<struct<type: variant, tickers: {tickers}>>')"
+    valid = (f"coalesce({_is_str(sql_node('_v', '$.channel'))} AND {_is_str(sql_node('_v', '$.timestamp'))} "
+             f"AND forall({events}, e -> {_is_str('e.type')} AND forall(e.tickers, t -> {_ticker_ok('t')})), false)")
+    return evaluate_once(parsed_frames(frames, "frame_id", *keep), F.col("frame_id"), *[F.col(k) for k in keep], F.col("_v"),
+                         F.col("_v").isNotNull().alias("readable"),
+                         F.expr(valid).alias("valid"),
+                         F.expr(sql_string(sql_node("_v", "$.channel"))).alias("channel"),
+                         F.expr(sql_string(sql_node("_v", "$.timestamp"))).alias("parent_timestamp"),
+                         F.expr(sql_integer(sql_node("_v", "$.sequence_num"))).alias("parent_sequence_num"))
 
 
 def validate_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -47,32 +66,25 @@ def validate_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Output: frame_id, ``keep`` columns, readable (a JSON object), valid, channel,
     events (array of VARIANT, when valid), timestamp text and sequence number.
     """
-    base = [F.col("frame_id"), *[F.col(k) for k in keep]]
-    parsed = parsed_frames(frames, "frame_id", *keep)
-    events = "try_variant_get(_v, '$.events', 'array<variant>')"
-    valid = (f"coalesce(_v IS NOT NULL AND {_is_str(sql_node('_v', '$.channel'))} "
-             f"AND {_is_str(sql_node('_v', '$.timestamp'))} AND {sql_is_array(sql_node('_v', '$.events'))} "
-             f"AND coalesce(forall({events}, e -> {_event_ok('e')}), false), false)")
-    return evaluate_once(parsed, *base, F.col("_v").isNotNull().alias("readable"),
-                         F.expr(valid).alias("valid"),
-                         F.expr(sql_string(sql_node("_v", "$.channel"))).alias("channel"),
-                         F.expr(f"CASE WHEN {valid} THEN {events} END").alias("events"),
-                         F.expr(sql_string(sql_node("_v", "$.timestamp"))).alias("parent_timestamp"),
-                         F.expr(sql_integer(sql_node("_v", "$.sequence_num"))).alias("parent_sequence_num"))
+    events = F.expr("CASE WHEN valid THEN try_variant_get(_v, '$.events', 'array<variant>') END")
+    return evaluate_once(judge_frames(frames, keep), F.col("frame_id"), *[F.col(k) for k in keep], F.col("readable"),
+                         F.col("valid"), F.col("channel"), events.alias("events"), F.col("parent_timestamp"),
+                         F.col("parent_sequence_num"))
 
 
 def flatten_tickers(validated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 18-column archive rows: one per ticker of each update event of each
     valid ticker-channel frame."""
+    fields = (*REQUIRED_STRINGS, *REQUIRED_NUMBERS, *OPTIONAL_NUMBERS)
     ev = (validated.filter(F.col("valid") & (F.col("channel") == "ticker"))
           .select("frame_id", *keep, "parent_timestamp", "parent_sequence_num",
                   F.posexplode("events").alias("_e", "event"))
           .filter(F.expr(sql_string(sql_node("event", "$.type"))) == "update")
           .select("frame_id", *keep, "parent_timestamp", "parent_sequence_num", "_e",
-                  F.posexplode(F.try_variant_get("event", "$.tickers", "array<variant>"))
+                  F.posexplode(F.try_variant_get("event", "$.tickers", f"array<{_fields(fields)}>"))
                   .alias("_t", "t")))
-    cols = {k: sql_string(sql_node("t", f"$.{k}")) for k in REQUIRED_STRINGS}
-    cols.update({k: sql_number(sql_node("t", f"$.{k}")) for k in (*REQUIRED_NUMBERS, *OPTIONAL_NUMBERS)})
+    cols = {k: sql_string(f"t.{k}") for k in REQUIRED_STRINGS}
+    cols.update({k: sql_number(f"t.{k}") for k in (*REQUIRED_NUMBERS, *OPTIONAL_NUMBERS)})
     cols["parent_timestamp"] = "parent_timestamp"
     cols["parent_sequence_num"] = "parent_sequence_num"
     return evaluate_once(ev, F.col("frame_id"), *[F.col(k) for k in keep], F.col("_e"), F.col("_t"),

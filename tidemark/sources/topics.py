@@ -77,12 +77,15 @@ def write_routed_batch(messages: DataFrame, checkpoint: str, batch_id: int, targ
     """Send a micro-batch's ``key, value`` rows to the topics that their ``topic`` column names.
 
     In folder topics a retried batch of the same checkpoint replaces its own messages, in all topics that it writes to.
+    A topic's messages are brought together first, so the number of files follows their size and not the number of
+    tasks times topics; a large topic is still written by several tasks.
     """
     if kafka_options:
         write_topic(messages, kafka_options=kafka_options)
         return
     batch = f"{_stream_name(checkpoint)}-{batch_id:012d}"
-    (messages.select("key", "value", "topic", F.lit(batch).alias("batch")).write.mode("overwrite")
+    (messages.select("key", "value", "topic", F.lit(batch).alias("batch")).hint("rebalance", "topic")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch").parquet(target))
 
 

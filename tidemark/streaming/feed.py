@@ -1,8 +1,8 @@
 """One stream of raw ticker frames into everything that is fed by them.
 
-Every frame is parsed once, whatever the number of outputs, and one checkpoint covers them all.  Each output of a
-micro-batch lies under the batch's id; a batch that is run again after a stop replaces what it had written, so every
-output gets every frame once, also if the stop came between two outputs.
+Every frame is parsed and validated once, whatever the number of outputs, and one checkpoint covers them all.  Each
+output of a micro-batch lies under the batch's id; a batch that is run again after a stop replaces what it had written,
+so every output gets every frame once, also if the stop came between two outputs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.functions.json import parsed_frames
 from tidemark.operators import frames as fr
 from tidemark.operators import indicators as ind
 from tidemark.operators import ticks as tk
@@ -52,7 +51,7 @@ def run_ticker_feed(spark: SparkSession, landing: str, out_dir: str, checkpoint:
                     for name in ("rsi-ticks", "signal-ticks"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_frames(batch, "frame_id", "received_at", "frame").persist()
+        parsed = fr.judge_frames(batch, keep=("received_at", "frame")).persist()
         topics.write_routed_batch(_routed(parsed), checkpoint, batch_id, os.path.join(place["topics"], "symbols"))
         validated = fr.validate_frames(parsed, keep=("frame",))
         jobs.write_batch(fr.flatten_tickers(validated).select(*fr.ARCHIVE_COLUMNS), place["archive"], batch_id)

@@ -179,7 +179,7 @@ def run_tail_job(spark: SparkSession, landing: str, out_dir: str, state_dir: str
 def continue_ticks(state: VersionedTable, new: DataFrame, compute: Callable[[DataFrame], DataFrame], tail: int,
                    batch_id: int, write: Callable[[DataFrame], None]) -> None:
     """``write`` what ``compute`` gives for ``new`` ticks, which continue each symbol's last ``tail`` ones in ``state``."""
-    prev = state.current(before=batch_id)
+    prev, new = state.current(before=batch_id), new.persist()  # numbering reads them twice
     if prev is None:
         numbered = ind.number_ticks(new).withColumn("_new", F.lit(True))
     else:
@@ -194,6 +194,7 @@ def continue_ticks(state: VersionedTable, new: DataFrame, compute: Callable[[Dat
     keep = numbered.withColumn("_k", F.row_number().over(last)).filter(F.col("_k") <= tail).drop("_k", "_new")
     state.commit(keep, version=batch_id)
     numbered.unpersist()
+    new.unpersist()
 
 
 def run_rsi(spark, landing, out_dir, state_dir, checkpoint, **kw):
