@@ -276,3 +276,25 @@ def test_frequent_shingles_are_counted_over_many_batches():
     rows = [r for b in jaccard._describe(5)(iter(batches)) for r in b.to_pylist()]
     want = set(jaccard.shingle_sets(pa.array([common]))[0].view(np.int64).tolist())
     assert {r["shingle"]: r["times"] for r in rows if r["shingle"] is not None and r["shingle"] in want} == dict.fromkeys(want, 10)
+
+
+def test_shared_shingles_are_found_in_little_memory():
+    """Sorting all shingles of a range at once took more than twice the memory that they take themselves."""
+    import tracemalloc
+    from tidemark.llm import exchange, jaccard
+    from tidemark.llm.words import Words
+    rng, n, rows = np.random.default_rng(3), 20_000, []
+    common = rng.integers(0, 2**63, 50, dtype=np.uint64)
+    for doc in range(40):
+        hashes = np.concatenate([common, rng.integers(0, 2**63, n - 50, dtype=np.uint64)])
+        rows += exchange.route(Words(hashes, np.array([0, n])), np.full(n, 7), np.array([doc]), 1, 32).to_pylist()
+    tracemalloc.start()
+    out = [r for b in jaccard._shared(1)(rows) for r in b.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    hashes, nodes, places = exchange.received(out, 64)
+    assert not rows
+    found = set(zip((hashes & np.uint64(0xFFFFFFFF)).tolist(), nodes.tolist(), places.tolist(), strict=True))
+    want = {(int(h) & 0xFFFFFFFF, doc, 7 << 32 | 40) for h in common for doc in range(40)}
+    assert want <= found and len(found) < len(want) + 400  # 32 bits of different hashes may be equal
+    assert peak < 40 * 40 * n

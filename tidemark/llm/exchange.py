@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.words import Words
+from tidemark.llm.words import Words, frugal
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -54,11 +54,17 @@ def route(found: Words, places: np.ndarray, docs: np.ndarray, parts: int, bits:
 
 
 def received(rows: list[dict], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, documents and places of all rows sent to one range; empties ``rows``."""
-    hashes = np.concatenate([np.frombuffer(r["hashes"], f"u{bits // 8}") for r in rows])
-    docs = np.concatenate([np.repeat(unpack(r["docs"]), unpack(r["counts"])) for r in rows])
-    places = np.concatenate([unpack(r["places"]) for r in rows])
-    rows.clear()
+    """Hashes, documents and places of all rows sent to one range; empties ``rows``, to hold no value twice."""
+    kind = np.dtype(f"u{bits // 8}")
+    end = sum(len(r["hashes"]) for r in rows) // kind.itemsize
+    hashes, docs, places = np.empty(end, kind), np.empty(end, np.int64), np.empty(end, np.int64)
+    while rows:
+        row = rows.pop()
+        begin = end - len(row["hashes"]) // kind.itemsize
+        hashes[begin:end] = np.frombuffer(row["hashes"], kind)
+        docs[begin:end] = np.repeat(unpack(row["docs"]), unpack(row["counts"]))
+        places[begin:end] = unpack(row["places"])
+        end = begin
     return hashes, docs, places
 
 
@@ -70,4 +76,4 @@ def exchange(rows: DataFrame, parts: int, work: Callable[[list[dict]], Iterator[
         if got:
             yield from work(got)
 
-    return rows.repartitionById(parts, F.col("part")).mapInArrow(run, schema)
+    return rows.repartitionById(parts, F.col("part")).mapInArrow(frugal(run), schema)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 from tidemark.llm.exchange import ROUTED, ROUTED_SCHEMA, exchange, pack, received, route
 from tidemark.llm.graph import components
 from tidemark.llm.tables import shuffle_partitions, stored
-from tidemark.llm.words import Words, blocks, mix, windows, words
+from tidemark.llm.words import Words, blocks, frugal, mix, windows, words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -40,6 +40,8 @@ _SPREAD = 128
 _PLACED = 1 << 31
 # Shingles that a task counts at once, and different ones whose counts it holds.
 _COUNTED, _HELD = 1 << 17, 1 << 19
+# Portions in which a task looks for the shingles that several sets have.
+_PORTIONS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -135,23 +137,31 @@ def _routed(size: int, percent: int, parts: int, frequent):
     return run
 
 
+def _several(hashes: np.ndarray, nodes: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes that several different sets have, their sets, and in one number ``spare`` and how many sets there are."""
+    order = np.lexsort((nodes, hashes))
+    hashes, nodes, spare = hashes[order], nodes[order], spare[order]
+    once = np.ones(len(hashes), bool)
+    once[1:] = (hashes[1:] != hashes[:-1]) | (nodes[1:] != nodes[:-1])
+    hashes, nodes, spare = hashes[once], nodes[once], spare[once]
+    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    counts = np.diff(np.append(first, len(hashes)))
+    holders = np.repeat(counts, counts)
+    several = holders > 1
+    return hashes[several], nodes[several], (spare[several] << 32) | holders[several]
+
+
 def _shared(parts: int):
     """Send the shingles that several different sets have back to these sets, with the number of sets."""
     def work(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         part = rows[0]["part"]
         hashes, nodes, spare = received(rows, 32)
-        order = np.lexsort((nodes, hashes))
-        hashes, nodes, spare = hashes[order], nodes[order], spare[order]
-        once = np.ones(len(hashes), bool)
-        once[1:] = (hashes[1:] != hashes[:-1]) | (nodes[1:] != nodes[:-1])
-        hashes, nodes, spare = hashes[once], nodes[once], spare[once]
-        first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-        counts = np.diff(np.append(first, len(hashes)))
-        holders = np.repeat(counts, counts)
-        several = holders > 1
-        shingles, nodes = hashes[several].astype(np.int64) | (part << 32), nodes[several]
-        # Both numbers in one.
-        places = (spare[several] << 32) | holders[several]
+        # Sorted in portions, as sorting takes several times the memory of what it sorts.
+        portion = (hashes % _PORTIONS).astype(np.uint8)
+        found = [_several(hashes[at], nodes[at], spare[at]) for at in (portion == p for p in range(_PORTIONS))]
+        hashes, nodes, places = (np.concatenate(x) for x in zip(*found, strict=True))
+        found.clear()
+        shingles = hashes.astype(np.int64) | (part << 32)
         home = ((nodes.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         order = np.lexsort((nodes, home))
         bounds = np.concatenate([[0], np.cumsum(np.bincount(home, minlength=parts))])
@@ -203,10 +213,10 @@ def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, pe
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
                     .select("node", "doc_id"), "wanted")
     found = stored(docs.join(wanted, "doc_id").select("node", "text")
-                   .mapInArrow(sets, "node long, shingles binary"), "sets")
+                   .mapInArrow(frugal(sets), "node long, shingles binary"), "sets")
     return (pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(alike, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(frugal(alike), "a long, b long"))
 
 
 def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -221,8 +231,8 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     spark = docs.sparkSession
     parts = min(shuffle_partitions(spark), 1 << 16)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, node long, shingle long, times long, "
-                                                      "spread array<int>"), "described")
+    seen = stored(docs.mapInArrow(frugal(_describe(size)), "doc_id long, n_shingles long, node long, shingle long, "
+                                                           "times long, spread array<int>"), "described")
     described = seen.filter("doc_id is not null").select("doc_id", "n_shingles", "node")
     nodes = stored(seen.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("spread").alias("spread")), "nodes")
@@ -234,7 +244,8 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SI
     order = np.argsort(known.view(np.uint64))
     frequent = spark.sparkContext.broadcast((known.view(np.uint64)[order], times[order]))
 
-    counted = exchange(docs.mapInArrow(_routed(size, percent, parts, frequent), ROUTED), parts, _shared(parts), ROUTED)
+    sent = docs.mapInArrow(frugal(_routed(size, percent, parts, frequent)), ROUTED)
+    counted = exchange(sent, parts, _shared(parts), ROUTED)
     shared = stored(exchange(counted, parts, _leading, "shingle long, node long, tail long"), "shared")
     sizes = nodes.select("node", "n")
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.words import blocks, buffer_of
+from tidemark.llm.words import blocks, buffer_of, frugal
 
 # Families of common languages by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -111,7 +111,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> dict[tuple[st
     chance = (F.xxhash64("doc_id") / 2.0**64 + 0.5)
     shares = plan.select("lang", "share").distinct()
     chosen = labelled.join(shares, "lang").filter(chance < F.col("share")).select("lang", "text")
-    solved = (chosen.mapInArrow(describe, "lang string, x binary").join(plan, "lang").select("task", "side", "x")
+    solved = (chosen.mapInArrow(frugal(describe), "lang string, x binary").join(plan, "lang").select("task", "side", "x")
               .groupBy("task").applyInArrow(solve, "task int, weights binary"))
     return {tasks[r["task"]]: np.frombuffer(r["weights"]) for r in solved.collect()}
 
@@ -175,4 +175,4 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_PER_LANG
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema)
-    return docs.select(*kept).mapInArrow(run, fields + ", lang_pred string, score double")
+    return docs.select(*kept).mapInArrow(frugal(run), fields + ", lang_pred string, score double")

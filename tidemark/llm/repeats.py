@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.exchange import ROUTED, ROUTED_SCHEMA, exchange, pack, received, route, unpack
 from tidemark.llm.tables import shuffle_partitions
-from tidemark.llm.words import Words, blocks, windows, words
+from tidemark.llm.words import Words, blocks, frugal, windows, words
 
 WINDOW_WORDS = 13
 # Documents whose texts meet their marks in one call.
@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, carry: Sequence[
         return found.append_column("row", texts.column("row")) if carry else found
 
     texts = whole_rows.withColumn("bucket", _bucket_column("doc_id", buckets)).groupBy("bucket")
-    hits = exchange(docs.mapInArrow(probe, ROUTED), parts, _marked(hit, buckets, 32), _MARKS)
+    hits = exchange(docs.mapInArrow(frugal(probe), ROUTED), parts, _marked(hit, buckets, 32), _MARKS)
     whole = texts.cogroup(hits.groupBy("bucket")).applyInArrow(extend, ROUTED)
     repeats = exchange(whole, parts, _marked(later, buckets, 64), _MARKS)
     return texts.cogroup(repeats.groupBy("bucket")).applyInArrow(

@@ -6,7 +6,8 @@ the text column's buffer with a polynomial prefix sum modulo 2**64, so no Python
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -141,3 +142,18 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = max(int(np.searchsorted(bounds, bounds[at] + most, "right")) - 1, at + 1)
             yield batch.slice(at, end - at)
             at = end
+
+
+def frugal(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``work``, a map over record batches, after which its worker gives back the memory that it holds in reserve.
+
+    Spark keeps workers for later tasks, and several may wait beside those at work.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+        if trim:
+            trim(0)
+
+    return run
